@@ -79,9 +79,11 @@ def end_index_spine(lo: Column, hi: Column, bounds: DataFrame) -> DataFrame:
     Built lazily in two explodes (blocks, then ends within a block), so no action runs at plan
     time and no array grows with the span.
     """
-    b = bounds.select(lo.alias("lo"), hi.alias("hi")).where(F.col("lo").isNotNull())
+    b = (bounds.select(lo.cast("long").alias("lo"), hi.cast("long").alias("hi"))
+         .where(F.col("lo").isNotNull()))
     blocks = b.select("lo", "hi", F.explode(F.sequence(
-        F.floor(F.col("lo") / SPINE_BLOCK), F.floor(F.col("hi") / SPINE_BLOCK))).alias("block"))
+        F.floor(F.col("lo") / SPINE_BLOCK).cast("long"),
+        F.floor(F.col("hi") / SPINE_BLOCK).cast("long"))).alias("block"))
     return (blocks.repartition("block")
             .select(F.explode(F.sequence(
                 F.greatest(F.col("lo"), F.col("block") * SPINE_BLOCK),
