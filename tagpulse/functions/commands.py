@@ -31,8 +31,9 @@ ROUTES: dict[str, list[tuple[str, str, int]]] = {
     ],
 }
 
-# The sentence of a trend announcement: one or more ASCII digits, then this text, nothing else.
-ANNOUNCEMENT_PATTERN = r"^([0-9]+)tweets analyzed in 10 seconds window$"
+# The sentence of a trend announcement: one or more ASCII digits, then this text, nothing else
+# (\A and \z anchor the whole text, so a trailing line break does not match).
+ANNOUNCEMENT_PATTERN = r"\A([0-9]+)tweets analyzed in 10 seconds window\z"
 
 
 def decoded_text(payload: Column | str = "payload") -> Column:
