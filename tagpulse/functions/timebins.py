@@ -23,7 +23,11 @@ def micros(ts: Column | str) -> Column:
 
 
 def bin_index(us: Column, width_us: int) -> Column:
-    """Index ``k`` of the bin ``[k*w, (k+1)*w)`` holding ``us`` (floor division, exact on longs)."""
+    """Index ``k`` of the bin ``[k*w, (k+1)*w)`` holding ``us``.
+
+    ``us - pmod(us, w)`` is an exact multiple of ``w``, so the quotient is exact for every time
+    whose microseconds fit a double exactly (until about the year 2255).
+    """
     return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 

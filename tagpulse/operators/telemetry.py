@@ -14,8 +14,14 @@ DECODED_COLUMNS = ["event_id", "ts", "device_id", "code", "family", "name", "val
 
 
 def distinct_events(telemetry: DataFrame) -> DataFrame:
-    """One row per ``event_id``; rows sharing an event id are copies of one delivery."""
-    return telemetry.dropDuplicates(["event_id"])
+    """One row per ``event_id``; rows sharing an event id are copies of one delivery.
+
+    Written as an aggregate on ``event_id`` (combined map-side) that keeps the smallest copy, so
+    the choice is deterministic even if copies were ever to differ.
+    """
+    first = F.min(F.struct("ts", "device_id", "code")).alias("r")
+    return telemetry.groupBy("event_id").agg(first).select(
+        "event_id", "r.ts", "r.device_id", "r.code")
 
 
 def decode(telemetry: DataFrame) -> DataFrame:
