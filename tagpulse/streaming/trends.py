@@ -96,12 +96,18 @@ class TrendBatchWriter:
         return prior.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        if closed.isEmpty():
-            return
-        spark = closed.sparkSession
-        filled = fill_gaps(closed, self._last_end(spark, batch_id))
-        (filled.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.summary_path))
+        # Every action on the micro-batch would run its stateful plan again; keep it once.
+        closed = closed.persist()
+        try:
+            if closed.isEmpty():
+                return
+            spark = closed.sparkSession
+            filled = fill_gaps(closed, self._last_end(spark, batch_id))
+            (filled.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(self.summary_path))
+        finally:
+            closed.unpersist()
         written = spark.read.parquet(self.summary_path).where(F.col("batch_id") == batch_id)
         if self.send is not None and self.deliveries_path is not None:
             deliver(written, self.send, self.deliveries_path, batch_id)
