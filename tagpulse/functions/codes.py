@@ -104,3 +104,23 @@ def flag_on(code: Column | str, bit: int) -> Column:
 def sensor_flags(code: Column | str = "code") -> list[Column]:
     """The four sensor indicators of a sensor code, as named boolean columns."""
     return [flag_on(code, bit).alias(name) for bit, name in enumerate(SENSOR_FLAGS)]
+
+
+def code_hex(code: Column | str = "code") -> Column:
+    """Two-digit upper-case hex of a byte code (``0x2B`` -> ``2B``); null outside 0..255."""
+    code = _c(code)
+    return F.when(code.between(0, 255), F.lpad(F.hex(code), 2, "0"))
+
+
+def code_bits(code: Column | str = "code") -> Column:
+    """Eight-digit binary of a byte code (``0x85`` -> ``10000101``); null outside 0..255."""
+    code = _c(code)
+    return F.when(code.between(0, 255), F.lpad(F.bin(code), 8, "0"))
+
+
+def parse_hex_code(text: Column | str) -> Column:
+    """Code logged as hex text (``"0x2B"``, ``"2b"``, blanks around) as an int; null when the text
+    is not one to eight hex digits."""
+    text = F.col(text) if isinstance(text, str) else text
+    digits = F.regexp_replace(F.lower(F.trim(text)), r"^0x", "")
+    return F.when(digits.rlike(r"^[0-9a-f]{1,8}$"), F.conv(digits, 16, 10).cast("long").cast("int"))

@@ -175,3 +175,14 @@ def test_ordered_scans_do_not_depend_on_bucket_width(spark, data_dir, bucket_sec
     monkeypatch.setattr(ordered, "BUCKET_US", bucket_seconds * SECOND_US)
     monkeypatch.setattr(ordered.with_bucket, "__defaults__", (bucket_seconds * SECOND_US,))
     assert sorted(map(tuple, sessions.idle_sessions(m).collect())) == sorted(map(tuple, base))
+
+
+def test_code_renderings_and_parsing(spark):
+    from tagpulse.functions.codes import code_bits, code_hex, parse_hex_code
+    df = spark.createDataFrame([(0x2B, "0x2B"), (0x05, " 5 "), (0x85, "85"), (256, "zz"), (None, None)],
+                               "code int, txt string")
+    got = df.select(code_hex("code").alias("h"), code_bits("code").alias("b"),
+                    parse_hex_code("txt").alias("p")).collect()
+    assert [(r.h, r.b, r.p) for r in got] == [
+        ("2B", "00101011", 0x2B), ("05", "00000101", 5), ("85", "10000101", 0x85),
+        (None, None, None), (None, None, None)]
