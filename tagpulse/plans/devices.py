@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import commands, connections, links, sessions, telemetry
+from tagpulse.plans.output import write_table
 from tagpulse.sources import read_table
 
 
@@ -12,8 +13,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def route_commands(spark: SparkSession, root: str) -> DataFrame:
-    return commands.route_commands(_t(spark, root, "messages"))
+def route_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The command log; written to ``out`` (Parquet) when given."""
+    log = commands.route_commands(_t(spark, root, "messages"))
+    return write_table(log, out) if out else log
 
 
 def unrouted_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -24,16 +27,20 @@ def device_command_counts(spark: SparkSession, root: str) -> DataFrame:
     return commands.device_command_counts(_t(spark, root, "messages"))
 
 
-def invalid_messages(spark: SparkSession, root: str) -> DataFrame:
-    return commands.invalid_messages(_t(spark, root, "messages"))
+def invalid_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The quarantine of unreadable messages; written to ``out`` (Parquet) when given."""
+    bad = commands.invalid_messages(_t(spark, root, "messages"))
+    return write_table(bad, out) if out else bad
 
 
 def received_announcements(spark: SparkSession, root: str) -> DataFrame:
     return commands.received_announcements(_t(spark, root, "messages"))
 
 
-def decode_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.decode_telemetry(_t(spark, root, "telemetry"))
+def decode_telemetry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The decoded telemetry log, one row per event; written to ``out`` (Parquet) when given."""
+    decoded = telemetry.decode_telemetry(_t(spark, root, "telemetry"))
+    return write_table(decoded, out) if out else decoded
 
 
 def status_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.operators import approx, feed, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
-from tagpulse.sources import read_table
+from tagpulse.plans.output import write_table
+from tagpulse.sources import check_landed_schema, read_table
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +54,18 @@ def announcements(spark: SparkSession, root: str) -> DataFrame:
     return trends.announcements(trends.trend_summary(_posts(spark, root)))
 
 
-def trend_report(spark: SparkSession, root: str) -> DataFrame:
-    return trends.report_lines(trends.trend_summary(_posts(spark, root)))
+def trend_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The printed report lines; with ``out``, also written as text files in window order."""
+    lines = trends.report_lines(trends.trend_summary(_posts(spark, root)))
+    if out:
+        # A blank line opens each window, as printed by the live job; range partitioning keeps
+        # the files in window order without a single-task sort.
+        text = (lines.withColumn("text", F.when(F.col("line_no") == 1, F.concat(F.lit("\n"), "line"))
+                                 .otherwise(F.col("line")))
+                .repartitionByRange("window_end", "line_no")
+                .sortWithinPartitions("window_end", "line_no").select("text"))
+        text.write.mode("overwrite").text(out)
+    return lines
 
 
 def keyword_trend_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -107,13 +119,40 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return feed.duplicate_deliveries(_posts(spark, root))
 
 
-def invalid_posts(spark: SparkSession, root: str) -> DataFrame:
-    return feed.invalid_posts(_posts(spark, root))
-
-
-def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The clean posts table built from the landed rows (see ``feed.ingest_posts``)."""
-    return feed.ingest_posts(_posts(spark, root))
+def invalid_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantined landed rows with their reason; written to ``out`` (Parquet) when given."""
+    bad = feed.invalid_posts(_posts(spark, root))
+    return write_table(bad, out) if out else bad
+
+
+def ingest_posts(spark: SparkSession, root: str, table: str | None = None,
+                 quarantine: str | None = None) -> DataFrame:
+    """The clean posts table built from the landed rows (see ``feed.ingest_posts``).
+
+    Landed files must carry the fixed posts schema. With ``table``, the landed rows are merged
+    into the posts table at that path: the merge result is written as a new version folder
+    ``<table>/version=<n+1>`` next to the current one, so a rerun leaves the content unchanged and
+    readers of the current version are never disturbed. With ``quarantine``, invalid rows are
+    written there with their reason.
+    """
+    check_landed_schema(spark, root, "posts")
+    landed = _posts(spark, root)
+    if quarantine:
+        write_table(feed.invalid_posts(landed), quarantine)
+    if not table:
+        return feed.ingest_posts(landed)
+    current, version = _current_version(spark, table)
+    merged = feed.ingest_posts(landed, current)
+    return write_table(merged, f"{table}/version={version + 1}")
+
+
+def _current_version(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    try:
+        versions = spark.read.parquet(table).select("version").distinct().collect()
+    except Exception:  # no version written yet
+        return None, 0
+    latest = max(r["version"] for r in versions)
+    return spark.read.parquet(f"{table}/version={latest}"), latest
 
 
 def approx_window_distinct_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Table schemas and readers."""
 
-from tagpulse.sources.tables import SCHEMAS, read_table, read_landed_stream, table_path
+from tagpulse.sources.tables import (SCHEMAS, check_landed_schema, read_landed_stream, read_table,
+                                     table_path)
 
-__all__ = ["SCHEMAS", "read_table", "read_landed_stream", "table_path"]
+__all__ = ["SCHEMAS", "check_landed_schema", "read_landed_stream", "read_table", "table_path"]

@@ -64,6 +64,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def check_landed_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Reject a landed table whose files do not carry the fixed schema (names and types).
+
+    Only Parquet footers are read. Raises ``ValueError`` naming the differing columns.
+    """
+    found = spark.read.parquet(table_path(root, name)).schema
+    want = SCHEMAS[name]
+    have = {f.name: f.dataType for f in found.fields}
+    bad = [f.name for f in want.fields if have.get(f.name) != f.dataType]
+    extra = [n for n in have if n not in want.fieldNames()]
+    if bad or extra:
+        raise ValueError(f"landed {name} does not match its schema: wrong or missing {bad}, "
+                         f"unexpected {extra}")
+
+
 def read_landed_stream(spark: SparkSession, folder: str, name: str,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land in ``folder``.

@@ -182,3 +182,30 @@ def test_timestamps_are_utc_independent(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ends[0].astimezone(timezone.utc).replace(tzinfo=None) == _end(2)
     assert isinstance(ends[0], datetime)
+
+
+def test_ingest_merge_is_idempotent_and_rejects_foreign_files(spark, data_dir, scratch):
+    import os
+    import pytest
+    from tagpulse.plans import trends as jobs
+    root = os.path.join(data_dir, "sf0.001")
+    table_dir = os.path.join(scratch, "posts_table")
+    first = jobs.ingest_posts(spark, root, table=table_dir, quarantine=os.path.join(scratch, "q"))
+    again = jobs.ingest_posts(spark, root, table=table_dir)
+    assert first.count() == again.count() == first.select("post_id").distinct().count()
+    assert first.exceptAll(again).count() == 0
+    assert spark.read.parquet(os.path.join(scratch, "q")).count() > 0
+    foreign = os.path.join(scratch, "foreign")
+    spark.range(3).withColumnRenamed("id", "post_id").write.parquet(os.path.join(foreign, "posts.parquet"))
+    with pytest.raises(ValueError):
+        jobs.ingest_posts(spark, foreign)
+
+
+def test_report_is_written_in_window_order(spark, data_dir, scratch):
+    import os
+    from tagpulse.plans import trends as jobs
+    out = os.path.join(scratch, "report")
+    lines = jobs.trend_report(spark, os.path.join(data_dir, "sf0.001"), out=out)
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    headers = [ln for ln in text.split("\n") if ln.startswith("Popular topics")]
+    assert len(headers) == lines.where("line_no = 1").count()
