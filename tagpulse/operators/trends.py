@@ -217,9 +217,29 @@ def arrival_batch_sizes(posts: DataFrame, time_col: str = "received_at") -> Data
                       for c in ("n_rows", "n_tags", "text_bytes")]))
 
 
+def rising_tags(posts: DataFrame, k: int = 10, time_col: str = "ts") -> DataFrame:
+    """``(window_end, rnk, tag, n, prev_n, delta)``: per window, the ``k`` tags whose count grew
+    most since the window one slide earlier (``prev_n`` is 0 for a tag new to the window).
+
+    The previous window's counts are the same counts shifted by one slide and joined on
+    ``(e, tag)``; only growing tags are ranked, and the rank limit is applied per window before
+    the final shuffle.
+    """
+    counts = window_tag_counts_by_end(posts, time_col)
+    prev = counts.select((F.col("e") + 1).alias("e"), "tag", F.col("n").alias("prev_n"))
+    grown = (counts.join(prev, ["e", "tag"], "left")
+             .withColumn("prev_n", F.coalesce(F.col("prev_n"), F.lit(0)).cast("long"))
+             .withColumn("delta", F.col("n") - F.col("prev_n"))
+             .where(F.col("delta") > 0))
+    order = Window.partitionBy("e").orderBy(F.col("delta").desc(), F.col("tag"))
+    return (grown.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
+            .select(end_ts("e").alias("window_end"), F.col("rnk").cast("int"), "tag",
+                    F.col("n").cast("long"), "prev_n", F.col("delta").cast("long")))
+
+
 __all__ = [
     "ANNOUNCEMENT_TEXT", "PANES_PER_WINDOW", "announcement", "announcements", "arrival_batch_sizes",
-    "arrival_vs_event_top_tags", "batch_preview", "rank_tags", "report_lines", "tag_case_variants",
+    "arrival_vs_event_top_tags", "batch_preview", "rank_tags", "report_lines", "rising_tags", "tag_case_variants",
     "tag_first_seen", "tied_top_windows", "top_tag_streaks", "top_tags", "trend_summary",
     "tumbling_tag_counts", "window_distinct_tags", "window_post_counts", "window_tag_counts",
 ]

@@ -91,6 +91,11 @@ def top_tag_streaks(spark: SparkSession, root: str) -> DataFrame:
     return trends.top_tag_streaks(_posts(spark, root))
 
 
+def rising_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Per window, the ten tags that grew most since the window one slide earlier."""
+    return trends.rising_tags(_posts(spark, root))
+
+
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return trends.tag_first_seen(_posts(spark, root))
 

@@ -122,6 +122,15 @@ SELECT make_timestamp(min(e) * 2000000) AS first_end, make_timestamp(max(e) * 20
        tag, count(*) AS n_windows, max(n) AS peak_n
 FROM runs GROUP BY tag, grp"""
 
+RISING_TAGS_SQL = "WITH " + _WC + """,
+grown AS (
+  SELECT c.e, c.tag, c.n, coalesce(p.n, 0) AS prev_n, c.n - coalesce(p.n, 0) AS delta
+  FROM wc c LEFT JOIN wc p ON p.e = c.e - 1 AND p.tag = c.tag
+  WHERE c.n - coalesce(p.n, 0) > 0)
+SELECT make_timestamp(e * 2000000) AS window_end, rnk::INTEGER AS rnk, tag, n, prev_n, delta
+FROM (SELECT *, row_number() OVER (PARTITION BY e ORDER BY delta DESC, tag) AS rnk FROM grown)
+WHERE rnk <= 10"""
+
 TAG_FIRST_SEEN_SQL = "WITH " + _TAGS + """,
 t AS (SELECT * FROM tags WHERE ts IS NOT NULL),
 firsts AS (SELECT tag, min(ts) AS first_ts FROM t GROUP BY tag)

@@ -209,3 +209,18 @@ def test_report_is_written_in_window_order(spark, data_dir, scratch):
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     headers = [ln for ln in text.split("\n") if ln.startswith("Popular topics")]
     assert len(headers) == lines.where("line_no = 1").count()
+
+
+def test_rising_tags_against_previous_window(spark):
+    df = posts(spark, [(0, "#a"), (2, "#a #b"), (4, "#b #b"), (12, "#a")])
+    got = trends.rising_tags(df).collect()
+    rows = {(naive_end(r.window_end), r.tag): (r.n, r.prev_n, r.delta, r.rnk) for r in got}
+    assert rows[(_end(2), "#a")] == (1, 0, 1, 1)
+    assert rows[(_end(4), "#b")] == (1, 0, 1, 2) and rows[(_end(4), "#a")] == (2, 1, 1, 1)
+    assert rows[(_end(6), "#b")] == (3, 1, 2, 1)
+    assert (_end(14), "#a") not in rows  # 1 occurrence after 1 is no growth
+    assert all(r.delta > 0 for r in got)
+
+
+def naive_end(ts):
+    return ts.replace(tzinfo=None)
