@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import WORD_SEPARATOR, words
+from tagpulse.functions.tags import words
 
 # Largest term list compiled into a filter expression; longer lists are joined instead.
 MAX_INLINE_TERMS = 1000
@@ -83,6 +83,3 @@ def blank_unmatched(posts: DataFrame, word_sets: list[list[str]] | None) -> Data
         return posts
     return posts.withColumn("text", F.when(matches_any(word_sets), F.col("text")))
 
-
-__all__ = ["MAX_INLINE_TERMS", "WORD_SEPARATOR", "blank_unmatched", "keyword_filter",
-           "keyword_filter_join", "load_terms", "matches_any", "term_words"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.timebins import SECOND_US, micros, to_ts
-from tagpulse.operators.ordered import BUCKET, carry_last, carry_next, with_bucket
+from tagpulse.operators.ordered import carry_last, carry_next, with_bucket
 
 IDLE_WARN_US = 15 * SECOND_US
 IDLE_GAP_US = 25 * SECOND_US
@@ -86,6 +86,3 @@ def idle_alerts(messages: DataFrame, warn_us: int = IDLE_WARN_US,
     return (nxt.select("device_id", F.explode(alerts).alias("a"))
             .select("device_id", "a.alert_ts", "a.kind"))
 
-
-__all__ = ["BUCKET", "IDLE_GAP_US", "IDLE_WARN_US", "approx_session_length_quantiles",
-           "device_session_summary", "idle_alerts", "idle_sessions", "session_rows"]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.codes import (
-    BUTTONS, FLAG_LAYOUT, SENSOR_FLAGS, battery_percent, button_name, event_name, event_value,
+    FLAG_LAYOUT, battery_percent, button_name, event_name, event_value,
     family, flag_on, is_battery, is_button, is_sensor, known, sensor_flags)
-from tagpulse.operators.ordered import BUCKET, carry_last, with_bucket
+from tagpulse.operators.ordered import carry_last, with_bucket
 
 DECODED_COLUMNS = ["event_id", "ts", "device_id", "code", "family", "name", "value"]
 
@@ -54,10 +54,6 @@ def status_flags(telemetry: DataFrame) -> DataFrame:
             .select("event_id", "ts", "device_id", "family", "f.flag", "f.is_on"))
 
 
-def _latest(df: DataFrame, keep: str) -> F.Column:
-    return F.max(F.struct("ts", "event_id", keep)).alias("latest")
-
-
 def latest_sensor_state(telemetry: DataFrame) -> DataFrame:
     """Per device, the flags of its latest sensor report (latest ``ts``, then larger event id).
 
@@ -118,8 +114,3 @@ def sensor_state_changes(telemetry: DataFrame) -> DataFrame:
     return changed.select("event_id", "device_id", "ts", *sensor_flags("code")).select(
         "event_id", "device_id", "ts", "edge", "chest_20cm", "chest_50cm", "chest_100cm")
 
-
-__all__ = ["BUCKET", "BUTTONS", "DECODED_COLUMNS", "SENSOR_FLAGS", "button_presses", "decode",
-           "decode_telemetry", "distinct_events", "latest_battery_level", "latest_sensor_state",
-           "sensor_state_changes", "status_flags", "telemetry_family_counts",
-           "unknown_telemetry_codes"]

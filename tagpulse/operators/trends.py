@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SLIDE_US, bin_index, micros
 from tagpulse.operators.windows import (
-    PANES_PER_WINDOW, end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences,
-    window_spine, window_summary, window_summary_by_end, window_tag_counts_by_end)
+    end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences,
+    tumbling_spine, window_spine, window_summary, window_summary_by_end, window_tag_counts_by_end)
 
 # Texts of the live job: the announcement sent to the robot's phone (the number is written
 # directly before the text, with no space) and the two lines printed per window.
@@ -201,7 +201,6 @@ def batch_preview(posts: DataFrame, n: int = 10, time_col: str = "received_at")
 
 def arrival_batch_sizes(posts: DataFrame, time_col: str = "received_at") -> DataFrame:
     """``(batch_end, n_rows, n_tags, text_bytes)`` for every 2-second arrival batch, empty included."""
-    from tagpulse.operators.windows import tumbling_spine
     b = bin_index(micros(time_col), SLIDE_US)
     per = (posts.where(F.col(time_col).isNotNull())
            .select((b + 1).alias("e"),
@@ -236,10 +235,3 @@ def rising_tags(posts: DataFrame, k: int = 10, time_col: str = "ts") -> DataFram
             .select(end_ts("e").alias("window_end"), F.col("rnk").cast("int"), "tag",
                     F.col("n").cast("long"), "prev_n", F.col("delta").cast("long")))
 
-
-__all__ = [
-    "ANNOUNCEMENT_TEXT", "PANES_PER_WINDOW", "announcement", "announcements", "arrival_batch_sizes",
-    "arrival_vs_event_top_tags", "batch_preview", "rank_tags", "report_lines", "rising_tags", "tag_case_variants",
-    "tag_first_seen", "tied_top_windows", "top_tag_streaks", "top_tags", "trend_summary",
-    "tumbling_tag_counts", "window_distinct_tags", "window_post_counts", "window_tag_counts",
-]

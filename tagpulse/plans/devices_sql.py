@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the device-log jobs, over tables registered as views under
+"""Cross-check SQL (DuckDB dialect) for the device-log jobs, over tables registered as views under
 their names. Plain windowed SQL over whole devices: an independent statement of what each job
 returns, without the bucketed scans the Spark jobs use. Timestamps come back as UTC
 ``TIMESTAMP`` values.

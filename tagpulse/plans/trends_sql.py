@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the hashtag trend jobs, over tables registered as views
+"""Cross-check SQL (DuckDB dialect) for the hashtag trend jobs, over tables registered as views
 under their names. Each statement states what its job returns in plain set-based SQL, without
 the pane and sketch strategies the Spark jobs use, and serves as an independent check of them.
 Timestamps are returned as UTC ``TIMESTAMP`` values.

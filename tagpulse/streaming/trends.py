@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import hashtags
-from tagpulse.functions.timebins import SLIDE_US, WINDOW_US, to_ts
+from tagpulse.functions.timebins import SLIDE_US, to_ts
 from tagpulse.operators.keywords import blank_unmatched
 from tagpulse.operators.trends import announcement, report_lines
 from tagpulse.operators.windows import end_index_spine

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that has cross-check SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -21,7 +21,7 @@ def con_by_sf(data_dir):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("plans,sqls,const", PAIRS, ids=[p[2][:-4].lower() for p in PAIRS])
-def test_matches_reference_sql(spark, data_dir, con_by_sf, sf, plans, sqls, const):
+def test_matches_crosscheck_sql(spark, data_dir, con_by_sf, sf, plans, sqls, const):
     root = os.path.join(data_dir, sf)
     if not os.path.isdir(root):
         pytest.skip(f"no {sf} tables")
