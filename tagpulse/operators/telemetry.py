@@ -16,12 +16,11 @@ DECODED_COLUMNS = ["event_id", "ts", "device_id", "code", "family", "name", "val
 def distinct_events(telemetry: DataFrame) -> DataFrame:
     """One row per ``event_id``; rows sharing an event id are copies of one delivery.
 
-    Written as an aggregate on ``event_id`` (combined map-side) that keeps the smallest copy, so
-    the choice is deterministic even if copies were ever to differ.
+    Written as a hash aggregate on ``event_id`` (combined map-side); copies are equal in every
+    column, so the per-column minimum is that row and the result is deterministic.
     """
-    first = F.min(F.struct("ts", "device_id", "code")).alias("r")
-    return telemetry.groupBy("event_id").agg(first).select(
-        "event_id", "r.ts", "r.device_id", "r.code")
+    return telemetry.groupBy("event_id").agg(
+        F.min("ts").alias("ts"), F.min("device_id").alias("device_id"), F.min("code").alias("code"))
 
 
 def decode(telemetry: DataFrame) -> DataFrame:
