@@ -44,8 +44,8 @@ def peak_connections(connections: DataFrame) -> DataFrame:
     event that reached it."""
     act = _active(connections)
     first_peak = F.min(F.struct((-F.col("active")).alias("neg"), "ts", "cls", "conn_id"))
-    peaks = act.groupBy("device_id").agg(first_peak.alias("p"))
-    counts = connections.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_connections"))
-    return (peaks.join(counts, "device_id")
+    # Every connection has exactly one accept event, so counting accepts counts connections.
+    return (act.groupBy("device_id")
+            .agg(first_peak.alias("p"), F.count(F.when(F.col("delta") == 1, 1)).alias("n_connections"))
             .select("device_id", (-F.col("p.neg")).alias("peak"), F.col("p.ts").alias("peak_ts"),
                     "n_connections"))

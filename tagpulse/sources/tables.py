@@ -1,7 +1,7 @@
 """Fixed schemas of the landed logs and readers for them.
 
 Every table lands as Parquet named ``<table>.parquet`` (a file or a folder of files) under a root
-folder. Readers always pass the fixed schema, so a file with other columns or types is rejected
+folder; posts may also land as JSON lines. Readers always pass the fixed schema, so a file with other columns or types is rejected
 instead of silently widening the table, and a stream never needs schema inference.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -54,14 +55,29 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``."""
-    return os.path.join(root, f"{name}.parquet")
+    return os.path.join(root, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one landed table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Batch read of one landed table with its fixed schema (Parquet or JSON lines)."""
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
+
+
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
+               stamp_arrival: bool = False) -> DataFrame:
+    """Posts landed at ``path`` (a file or folder) as a batch or streaming DataFrame.
+
+    Feeds that deliver no arrival time can have ``received_at`` stamped with the time the row is
+    read (``stamp_arrival``), which is the clock the live trend job windows by.
+    """
+    schema = SCHEMAS["posts"]
+    reader = (spark.readStream if streaming else spark.read).schema(schema).format(fmt)
+    posts = reader.load(path)
+    if stamp_arrival:
+        posts = posts.withColumn("received_at", F.coalesce(F.col("received_at"), F.current_timestamp()))
+    return posts
 
 
 def check_landed_schema(spark: SparkSession, root: str, name: str) -> None:

@@ -224,3 +224,19 @@ def test_rising_tags_against_previous_window(spark):
 
 def naive_end(ts):
     return ts.replace(tzinfo=None)
+
+
+def test_posts_from_json_lines_with_arrival_stamp(spark, scratch):
+    import json
+    import os
+    from tagpulse.sources import read_posts
+    path = os.path.join(scratch, "posts.json")
+    with open(path, "w") as fh:
+        fh.write(json.dumps({"post_id": 1, "ts": "2026-03-02T00:00:01Z", "text": "#a #b"}) + "\n")
+        fh.write(json.dumps({"post_id": 2, "ts": "2026-03-02T00:00:03Z", "received_at": "2026-03-02T00:00:04Z",
+                             "text": "#a"}) + "\n")
+    df = read_posts(spark, path, fmt="json", stamp_arrival=True)
+    rows = {r.post_id: r for r in df.collect()}
+    assert rows[1].received_at is not None and naive_end(rows[2].received_at) == _end(4)
+    counts = {(naive_end(r.window_end), r.tag): r.n for r in trends.window_tag_counts(df).collect()}
+    assert counts[(_end(4), "#a")] == 2
