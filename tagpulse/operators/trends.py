@@ -38,8 +38,7 @@ def _ranked(counts_by_end: DataFrame) -> DataFrame:
 def rank_tags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
     """``(window_end, tag, n, rnk)``: every tag of every window, ranked by descending count.
 
-    Ties go to the smaller tag in code-point order, so ranks are unique. The counts arrive
-    partitioned by window, so ranking adds no shuffle.
+    Ties go to the smaller tag in code-point order, so ranks are unique.
     """
     return (_ranked(window_tag_counts_by_end(posts, time_col))
             .select(end_ts("e").alias("window_end"), "tag", "n", F.col("rnk").cast("int")))
@@ -48,8 +47,9 @@ def rank_tags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
 def top_tags(posts: DataFrame, k: int = 1, time_col: str = "ts") -> DataFrame:
     """``(window_end, tag, n, rnk)``: the ``k`` leading tags of each window with tags.
 
-    ``k = 1`` is a plain aggregate (minimum of ``(-n, tag)``), with no sort; larger ``k`` ranks
-    and keeps ``rnk <= k``, which Spark plans as a window group limit.
+    ``k = 1`` is a plain aggregate (minimum of ``(-n, tag)``) reduced map-side; larger ``k`` ranks
+    and keeps ``rnk <= k``, which Spark plans as a window group limit applied in each task
+    before the shuffle by window.
     """
     counts = window_tag_counts_by_end(posts, time_col)
     if k == 1:

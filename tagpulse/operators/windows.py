@@ -5,8 +5,9 @@ A window is named by its end. With a 10-second window sliding by 2 seconds, the
 ``p + 1 .. p + 5``. Instead of copying every tag occurrence into five windows before aggregating,
 occurrences are first counted per pane (partial aggregation absorbs hot tags map-side), and only
 the much smaller pane counts are copied into their five windows and summed ("no pane, no gain").
-The second step is hash-partitioned on the window end alone, so a per-window summary or ranking
-that follows needs no further shuffle.
+The window counts are shuffled by ``(window, tag)``, never by window alone: one window of a large
+feed holds millions of distinct tags, so per-window results (distinct count, leader) are reduced
+map-side first and top-k rankings are limited per task before their shuffle by window.
 """
 
 from __future__ import annotations
@@ -52,13 +53,9 @@ def spread_to_windows(panes: DataFrame, panes_per_window: int = PANES_PER_WINDOW
 
 
 def window_tag_counts_by_end(posts: DataFrame, time_col: str = "ts") -> DataFrame:
-    """``(e, tag, n)`` for every sliding window end index ``e`` and tag with ``n >= 1``.
-
-    The result is hash-partitioned on ``e``.
-    """
+    """``(e, tag, n)`` for every sliding window end index ``e`` and tag with ``n >= 1``."""
     per_window = spread_to_windows(pane_tag_counts(posts, time_col))
-    return (per_window.repartition("e")
-            .groupBy("e", "tag").agg(F.sum("n").alias("n")))
+    return per_window.groupBy("e", "tag").agg(F.sum("n").alias("n"))
 
 
 def window_summary_by_end(counts: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ def test_lookups_need_no_join(spark, data_dir):
         assert "Join" not in plan
 
 
-def test_window_counts_shuffle_twice(spark, data_dir):
-    plan = plan_text(trends.top_tags(spark, os.path.join(data_dir, "sf0.001")))
-    assert plan.count("Exchange hashpartitioning") <= 2, plan
+def test_per_window_results_are_reduced_before_shuffling_by_window(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for df in (trends.top_tags(spark, root), trends.top_tags_k10(spark, root)):
+        lines = plan_text(df).splitlines()
+        by_window = [i for i, line in enumerate(lines)
+                     if "Exchange hashpartitioning(e#" in line and "tag#" not in line]
+        assert by_window, "\n".join(lines)
+        for i in by_window:
+            below = lines[i + 1]
+            assert "partial_" in below or "WindowGroupLimit" in below or "Sort" in below, "\n".join(lines)
