@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.tags import hashtags
+from tagpulse.functions.tags import TAG_PREFIX, TAG_SEPARATOR
 from tagpulse.functions.timebins import SLIDE_US, WINDOW_US, bin_index, micros, to_ts
 
 # Number of slide-sized panes in one window.
@@ -28,11 +28,13 @@ def tag_occurrences(posts: DataFrame, time_col: str = "ts", keep: tuple[str, ...
     """One row per hashtag occurrence: ``(*keep, <time_col>, tag)``.
 
     Rows with a null time or null text give nothing; repeats, redeliveries and duplicate rows all
-    repeat. The token filter runs inside the explode, before any row is multiplied.
+    repeat. Tokens are exploded and then filtered on their first character, so the filter runs in
+    generated code in the same stage as the scan.
     """
     cols = [F.col(c) for c in keep if c != time_col] + [F.col(time_col)]
     return (posts.where(F.col(time_col).isNotNull() & F.col("text").isNotNull())
-            .select(*cols, F.explode(hashtags("text")).alias("tag")))
+            .select(*cols, F.explode(F.split("text", TAG_SEPARATOR, -1)).alias("tag"))
+            .where(F.col("tag").startswith(TAG_PREFIX)))
 
 
 def pane_of(time_col: str, pane_us: int = SLIDE_US) -> Column:
