@@ -74,70 +74,105 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 TIMER_STATE = T.StructType([
-    T.StructField("last_us", T.LongType()),      # last final message time
-    T.StructField("warned", T.BooleanType()),    # warn already raised for the current silence
-    T.StructField("pending", T.ArrayType(T.LongType())),  # message times above the watermark
+    T.StructField("last_us", T.LongType()),      # latest message time the watermark has passed
+    T.StructField("warned", T.BooleanType()),    # warn already raised for the silence after it
+    T.StructField("starts", T.ArrayType(T.LongType())),  # pending intervals above the watermark
+    T.StructField("ends", T.ArrayType(T.LongType())),
 ])
 
 
-def _alerts(device_id, last_us, warned, finals, watermark_us):
-    """Alerts for the silences after ``last_us`` closed by the sorted final times ``finals``,
-    and for the open silence after the last one as far as the watermark proves it."""
+def _intervals(segments: list[list[int]]) -> list[list[int]]:
+    """Message times and already merged intervals as intervals whose inner gaps are at most the
+    warning limit (a single time ``t`` is the segment ``[t, t]``).
+
+    Only gaps longer than that limit raise alerts, and later messages only shorten gaps, so an
+    interval's two ends carry all it can contribute; a device that keeps talking keeps one.
+    """
+    out: list[list[int]] = []
+    for a, b in sorted(segments):
+        if out and a - out[-1][1] <= IDLE_WARN_US:
+            out[-1][1] = max(out[-1][1], b)
+        else:
+            out.append([a, b])
+    return out
+
+
+def _advance(device_id, last_us, warned, intervals, watermark_us):
+    """Alerts made final by the watermark; returns ``(alerts, last_us, warned, pending, done)``.
+
+    A message time at or below the watermark is final: no earlier message can still arrive. The
+    silence before a final interval is measured from ``last_us``; a silence still open after the
+    last final time raises its alerts once the watermark proves it long enough.
+    """
     out = []
-    for t in finals:
-        if last_us is not None and t > last_us:
-            silence = t - last_us
+    pending = []
+    for a, b in intervals:
+        if pending or a > watermark_us:
+            pending.append([a, b])
+            continue
+        if last_us is not None and a > last_us:
+            silence = a - last_us
             if silence > IDLE_WARN_US and not warned:
                 out.append((device_id, last_us + IDLE_WARN_US, "warn"))
             if silence > IDLE_GAP_US:
                 out.append((device_id, last_us + IDLE_GAP_US, "timeout"))
-            warned = False
-        if last_us is None or t > last_us:
-            last_us = t
-    # A later message must be at or above the watermark, so the silence is longer than a limit
-    # as soon as the watermark is past that limit.
-    if last_us is not None and watermark_us > last_us + IDLE_WARN_US and not warned:
+        if last_us is None or a > last_us:
+            last_us, warned = a, False
+        if b <= watermark_us:
+            if b > last_us:
+                last_us, warned = b, False
+        else:
+            pending.append([a, b])  # partly final: no silence can open inside it
+    done = False
+    open_silence = last_us is not None and (not pending or pending[0][0] > watermark_us)
+    if open_silence and watermark_us > last_us + IDLE_WARN_US and not warned:
         out.append((device_id, last_us + IDLE_WARN_US, "warn"))
         warned = True
-    timed_out = last_us is not None and watermark_us > last_us + IDLE_GAP_US
-    return out, last_us, warned, timed_out
+    if open_silence and not pending and watermark_us > last_us + IDLE_GAP_US:
+        out.append((device_id, last_us + IDLE_GAP_US, "timeout"))
+        done = True
+    return out, last_us, warned, pending, done
+
+
+def _opt_int(v):
+    return None if v is None or pd.isna(v) else int(v)
 
 
 def idle_timer(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per-device idle timer on event time (``applyInPandasWithState``).
 
-    Message times above the watermark are buffered; those the watermark has passed are final and
-    close silences in order. A timer set at the next deadline (warn, then timeout) fires when the
-    watermark passes it, which raises the alert for a silence that is still going on.
+    Message times above the watermark are kept as intervals; once the watermark passes them they
+    close silences in order. A timer set at the next moment something can become final (the
+    next interval's ends, the warn and timeout deadlines) fires when the watermark passes it and
+    raises the alerts of a silence that is still going on.
     """
-    if key[0] is None or pd.isna(key[0]):  # clock ticks carry no device; they only move event time forward
+    if key[0] is None or pd.isna(key[0]):  # clock ticks carry no device; they only move event time
         for _ in frames:
             pass
         return
     device_id = int(key[0])
+    last_us, warned, segments = None, False, []
     if state.exists:
-        last_us, warned, pending = state.get
-        last_us = None if last_us is None or pd.isna(last_us) else int(last_us)
-        warned = bool(warned) if warned is not None and not pd.isna(warned) else False
-        pending = [int(t) for t in (pending if pending is not None else [])]
-    else:
-        last_us, warned, pending = None, False, []
+        last_us, warned_v, starts, ends = state.get
+        last_us = _opt_int(last_us)
+        warned = bool(warned_v) if warned_v is not None and not pd.isna(warned_v) else False
+        segments = [[int(a), int(b)] for a, b in zip(list(starts if starts is not None else []),
+                                                     list(ends if ends is not None else []))]
     for pdf in frames:
-        pending.extend(int(x) for x in pdf["ts_us"])
+        segments.extend([int(x), int(x)] for x in pdf["ts_us"].unique())
     watermark_us = int(state.getCurrentWatermarkMs()) * 1000
-    finals = sorted(t for t in pending if t <= watermark_us)
-    pending = [t for t in pending if t > watermark_us]
-    out, last_us, warned, timed_out = _alerts(device_id, last_us, warned, finals, watermark_us)
-    if timed_out and not pending:
-        out.append((device_id, last_us + IDLE_GAP_US, "timeout"))
+    out, last_us, warned, pending, done = _advance(device_id, last_us, warned, _intervals(segments),
+                                                   watermark_us)
+    if done:
         state.remove()
     else:
-        state.update((last_us, warned, pending))
-        wake = [min(pending)] if pending else []
+        state.update((last_us, warned, [a for a, _ in pending], [b for _, b in pending]))
+        wake = [t for iv in pending[:1] for t in iv]
         if last_us is not None:
-            wake.append(last_us + (IDLE_GAP_US if warned else IDLE_WARN_US))
+            wake += [last_us + IDLE_WARN_US, last_us + IDLE_GAP_US]
+        wake = [t for t in wake if t >= watermark_us]
         if wake:
-            state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, watermark_us // 1000 + 1))
+            state.setTimeoutTimestamp(min(wake) // 1000 + 1)
     if out:
         yield pd.DataFrame({
             "device_id": [o[0] for o in out],

@@ -192,3 +192,24 @@ def test_idle_alert_stream_equals_batch(spark, scratch, data_dir):
     got = spark.read.parquet(f"{run}/out")
     want = sessions.idle_alerts(read_table(spark, root, "messages"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_idle_timer_state_stays_small_and_exact():
+    from tagpulse.streaming.devices import _advance, _intervals
+    s = 1_000_000
+    # A device talking every second for an hour buffers one interval, not 3600 times.
+    def pts(times):
+        return [[t, t] for t in times]
+    assert _intervals(pts([i * s for i in range(3600)])) == [[0, 3599 * s]]
+    # A stored interval longer than the limit stays whole when merged again.
+    assert _intervals([[0, 100 * s]] + pts([110 * s])) == [[0, 110 * s]]
+    full = _advance(1, None, False, _intervals(pts([0, 15 * s, 40 * s, 66 * s])), 200 * s)[0]
+    assert sorted((t // s, k) for _, t, k in full) == [
+        (30, "warn"), (55, "warn"), (65, "timeout"), (81, "warn"), (91, "timeout")]
+    # The same messages arriving in three steps of the watermark give the same alerts.
+    got, last, warned, pending = [], None, False, []
+    for new, wm in (([0, 15 * s], 20 * s), ([40 * s, 66 * s], 50 * s), ([], 100 * s)):
+        out, last, warned, pending, done = _advance(1, last, warned, _intervals(pts(new) + pending), wm)
+        got += out
+    assert sorted((t // s, k) for _, t, k in got) == sorted((t // s, k) for _, t, k in full)
+    assert done
