@@ -81,10 +81,8 @@ def ingest_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Clean posts table maintained from the landed post stream (see ``streaming.ingest``)."""
     run = new_run_dir(spark, "ingest_posts")
     posts = read_landed_stream(spark, root, "posts")
-    q1, q2 = si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine", f"{run}/checkpoint",
-                             replay.AVAILABLE_NOW)
-    for q in (q1, q2):
-        q.awaitTermination()
+    replay.run_to_end(lambda trigger: si.start_ingest(
+        posts, f"{run}/changes", f"{run}/quarantine", f"{run}/checkpoint", trigger))
     return si.posts_table(spark, f"{run}/changes")
 
 

@@ -46,13 +46,6 @@ def sensor_state_changes(telemetry: DataFrame) -> DataFrame:
             .groupBy("device_id").agg(F.max(F.struct("ts", "event_id", "code")).alias("l")))
 
 
-def earliest_posts(posts: DataFrame) -> DataFrame:
-    """Per post id, the earliest valid delivery seen so far (update mode)."""
-    valid = posts.where(F.col("ts").isNotNull() & F.col("text").isNotNull())
-    return (valid.groupBy("post_id")
-            .agg(F.min(F.struct("received_at", "ts", "author_id", "lang", "text")).alias("r")))
-
-
 def session_windows(messages: DataFrame, watermark: str = "5 minutes",
                     gap: str = "25 seconds") -> DataFrame:
     """Idle sessions of socket messages on event time; a session is emitted once the watermark

@@ -1,10 +1,11 @@
 """Continuous ingestion of landed post files into the clean posts table.
 
-Each micro-batch appends its quarantined rows to the quarantine table and the changed rows of
-the per-post state (the earliest valid delivery of every post id seen so far) to the table's
-change log; both writes replace their ``batch_id`` partition, so a replayed micro-batch rewrites
-the same files. The posts table is the latest change per post id, which is the earliest delivery
-whatever the order in which files landed.
+Each micro-batch appends its quarantined rows to the quarantine table and its earliest valid
+delivery of every post id to the table's change log; both writes replace their ``batch_id``
+partition, so a replayed micro-batch rewrites the same files. The posts table is the earliest
+logged delivery per post id, whatever the order in which files landed and however late a
+redelivery comes. No state store is involved: the stream keeps no per-post state, and the log
+grows only by the redeliveries that land.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators.feed import POST_COLUMNS, invalid_posts
-from tagpulse.streaming.devices import earliest_posts
+from tagpulse.operators.feed import earliest_per_post, invalid_posts, valid_posts
 
 
 def write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,19 +30,25 @@ def posts_table(spark: SparkSession, changes_path: str) -> DataFrame:
             .select("post_id", "r.ts", "r.received_at", "r.author_id", "r.lang", "r.text"))
 
 
+class IngestBatchWriter:
+    """``foreachBatch`` handler: quarantine invalid rows, log the earliest valid deliveries."""
+
+    def __init__(self, changes_path: str, quarantine_path: str) -> None:
+        self.changes_path = changes_path
+        self.quarantine_path = quarantine_path
+
+    def __call__(self, landed: DataFrame, batch_id: int) -> None:
+        landed = landed.persist()
+        try:
+            write_partition(invalid_posts(landed), self.quarantine_path, batch_id)
+            write_partition(earliest_per_post(valid_posts(landed)), self.changes_path, batch_id)
+        finally:
+            landed.unpersist()
+
+
 def start_ingest(posts: DataFrame, changes_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None):
-    """Start ingestion of a posts stream; returns the two ``StreamingQuery`` objects."""
-    earliest = earliest_posts(posts).select("post_id", "r.ts", "r.received_at", "r.author_id",
-                                            "r.lang", "r.text").select(*POST_COLUMNS)
-    trig = trigger or {"processingTime": "10 seconds"}
-    q1 = (earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint + "/posts")
-          .trigger(**trig)
-          .foreachBatch(lambda df, bid: write_partition(df, changes_path, bid)).start())
-    quarantine = (posts.where(F.col("ts").isNull() | F.col("text").isNull())
-                  .withWatermark("received_at", "1 hour"))
-    q2 = (quarantine.writeStream.outputMode("append")
-          .option("checkpointLocation", checkpoint + "/quarantine").trigger(**trig)
-          .foreachBatch(lambda df, bid: write_partition(invalid_posts(df), quarantine_path, bid))
-          .start())
-    return q1, q2
+    """Start ingestion of a posts stream; returns the ``StreamingQuery``."""
+    return (posts.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"}))
+            .foreachBatch(IngestBatchWriter(changes_path, quarantine_path)).start())

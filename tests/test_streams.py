@@ -148,9 +148,10 @@ def test_ingest_stream_keeps_earliest_delivery(spark, scratch):
     land(spark, land_dir, "posts", [post(1, 0, 50, "late copy"), post(2, None, 1, "x")])
     land(spark, land_dir, "posts", [post(1, 0, 10, "first copy"), post(3, 1, 2, None)])
     posts = read_landed_stream(spark, land_dir, "posts", 1)
-    qs = si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine", f"{run}/ckpt", replay.AVAILABLE_NOW)
-    for q in qs:
-        q.awaitTermination()
+    replay.run_to_end(lambda trigger: si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine",
+                                                       f"{run}/ckpt", trigger))
+    replay.run_to_end(lambda trigger: si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine",
+                                                       f"{run}/ckpt", trigger))
     got = si.posts_table(spark, f"{run}/changes").collect()
     assert [(r.post_id, r.text) for r in got] == [(1, "first copy")]
     quarantine = sorted((r.post_id, r.reason) for r in spark.read.parquet(f"{run}/quarantine").collect())
