@@ -17,23 +17,19 @@ from tagpulse.operators.commands import route_commands
 from tagpulse.operators.telemetry import decode
 from tagpulse.operators.sessions import IDLE_GAP_US, IDLE_WARN_US
 
-# How long a redelivered telemetry event may trail its first delivery and still be recognised;
-# the decoded log of older events is final.
-TELEMETRY_DEDUP_HORIZON = "1 hour"
-
-
 def command_log(messages: DataFrame) -> DataFrame:
     """Streaming command log: a per-row projection, appended exactly once by a file sink."""
     return route_commands(messages)
 
 
-def decoded_events(telemetry: DataFrame, horizon: str = TELEMETRY_DEDUP_HORIZON) -> DataFrame:
-    """Decoded telemetry, one row per event id across micro-batches.
+def decoded_events(telemetry: DataFrame) -> DataFrame:
+    """Decoded telemetry, one row per event id across micro-batches, however late a delivery.
 
-    Deduplication keeps event ids in the state store for ``horizon`` of event time after the
-    watermark, so state stays bounded while late redeliveries are still recognised.
+    The state store remembers every event id seen (one small key each, no time bound, since a
+    redelivery may come at any delay); for large logs run it with the RocksDB state store
+    provider, which keeps that state on local disk rather than in executor memory.
     """
-    return decode(telemetry.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["event_id"]))
+    return decode(telemetry.dropDuplicates(["event_id"]))
 
 
 def sensor_state_changes(telemetry: DataFrame) -> DataFrame:

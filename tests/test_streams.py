@@ -113,9 +113,11 @@ def test_command_log_stream_is_exactly_once_across_restarts(spark, scratch):
 def test_decoded_telemetry_stream_drops_redeliveries(spark, scratch):
     land_dir, run = f"{scratch}/landing", f"{scratch}/run"
     first = [(1, at(0), 9, 0x00), (2, at(1), 9, 0x85)]
-    again = [(1, at(0), 9, 0x00), (3, at(600), 9, 0x10), (2, at(1), 9, 0x85)]
+    again = [(1, at(0), 9, 0x00), (3, at(36000), 9, 0x10), (2, at(1), 9, 0x85)]
+    very_late = [(4, at(2), 9, 0x2C), (3, at(36000), 9, 0x10)]  # ten hours behind, first delivery
     land(spark, land_dir, "telemetry", first)
     land(spark, land_dir, "telemetry", again)
+    land(spark, land_dir, "telemetry", very_late)
 
     def start(trigger):
         dec = sd.decoded_events(read_landed_stream(spark, land_dir, "telemetry", 1))
@@ -123,7 +125,8 @@ def test_decoded_telemetry_stream_drops_redeliveries(spark, scratch):
                 .option("path", f"{run}/out").trigger(**trigger).start())
     replay.run_to_end(start)
     got = spark.read.parquet(f"{run}/out")
-    want = telemetry.decode_telemetry(table(spark, "telemetry", first + again))
+    want = telemetry.decode_telemetry(table(spark, "telemetry", first + again + very_late))
+    assert want.count() == 4
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
