@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SLIDE_US, bin_index, micros
 from tagpulse.operators.windows import (
-    end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences,
+    TREND_WINDOWS, Sliding, end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences,
     tumbling_spine, window_spine, window_summary, window_summary_by_end, window_tag_counts_by_end)
 
 # Texts of the live job: the announcement sent to the robot's phone (the number is written
@@ -18,10 +18,11 @@ REPORT_HEADER = "Popular topics in last 10 seconds (%d total):"
 REPORT_TOP_LINE = "%s (%d tweets)"
 
 
-def window_tag_counts(posts: DataFrame, time_col: str = "ts") -> DataFrame:
-    """``(window_end, tag, n)`` per 10-second window sliding by 2 seconds."""
-    return (window_tag_counts_by_end(posts, time_col)
-            .select(end_ts("e").alias("window_end"), "tag", "n"))
+def window_tag_counts(posts: DataFrame, time_col: str = "ts",
+                      spec: Sliding = TREND_WINDOWS) -> DataFrame:
+    """``(window_end, tag, n)`` per window (default: 10 seconds sliding by 2 seconds)."""
+    return (window_tag_counts_by_end(posts, time_col, spec)
+            .select(end_ts("e", spec.slide_us).alias("window_end"), "tag", "n"))
 
 
 def tumbling_tag_counts(posts: DataFrame, time_col: str = "ts") -> DataFrame:
@@ -35,40 +36,44 @@ def _ranked(counts_by_end: DataFrame) -> DataFrame:
     return counts_by_end.withColumn("rnk", F.row_number().over(order))
 
 
-def rank_tags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
+def rank_tags(posts: DataFrame, time_col: str = "ts", spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(window_end, tag, n, rnk)``: every tag of every window, ranked by descending count.
 
     Ties go to the smaller tag in code-point order, so ranks are unique.
     """
-    return (_ranked(window_tag_counts_by_end(posts, time_col))
-            .select(end_ts("e").alias("window_end"), "tag", "n", F.col("rnk").cast("int")))
+    return (_ranked(window_tag_counts_by_end(posts, time_col, spec))
+            .select(end_ts("e", spec.slide_us).alias("window_end"), "tag", "n",
+                    F.col("rnk").cast("int")))
 
 
-def top_tags(posts: DataFrame, k: int = 1, time_col: str = "ts") -> DataFrame:
+def top_tags(posts: DataFrame, k: int = 1, time_col: str = "ts",
+             spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(window_end, tag, n, rnk)``: the ``k`` leading tags of each window with tags.
 
     ``k = 1`` is a plain aggregate (minimum of ``(-n, tag)``) reduced map-side; larger ``k`` ranks
     and keeps ``rnk <= k``, which Spark plans as a window group limit applied in each task
     before the shuffle by window.
     """
-    counts = window_tag_counts_by_end(posts, time_col)
+    counts = window_tag_counts_by_end(posts, time_col, spec)
     if k == 1:
         return (window_summary_by_end(counts)
-                .select(end_ts("e").alias("window_end"), F.col("top_tag").alias("tag"),
+                .select(end_ts("e", spec.slide_us).alias("window_end"), F.col("top_tag").alias("tag"),
                         F.col("top_n").cast("long").alias("n"), F.lit(1).alias("rnk")))
     return (_ranked(counts).where(F.col("rnk") <= k)
-            .select(end_ts("e").alias("window_end"), "tag", "n", F.col("rnk").cast("int")))
+            .select(end_ts("e", spec.slide_us).alias("window_end"), "tag", "n",
+                    F.col("rnk").cast("int")))
 
 
-def trend_summary(posts: DataFrame, time_col: str = "ts",
-                  spine_from: DataFrame | None = None) -> DataFrame:
+def trend_summary(posts: DataFrame, time_col: str = "ts", spine_from: DataFrame | None = None,
+                  spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(window_end, n_distinct, top_tag, top_n)`` for every window, empty ones included."""
-    return window_summary(posts, time_col, spine_from)
+    return window_summary(posts, time_col, spine_from, spec)
 
 
-def window_distinct_tags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
+def window_distinct_tags(posts: DataFrame, time_col: str = "ts",
+                         spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(window_end, n_distinct)`` for every window, 0 when it holds no tag."""
-    return trend_summary(posts, time_col).select("window_end", "n_distinct")
+    return trend_summary(posts, time_col, spec=spec).select("window_end", "n_distinct")
 
 
 def announcement(n_distinct: str = "n_distinct"):

@@ -12,14 +12,40 @@ map-side first and top-k rankings are limited per task before their shuffle by w
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import TAG_PREFIX, TAG_SEPARATOR
 from tagpulse.functions.timebins import SLIDE_US, WINDOW_US, bin_index, micros, to_ts
 
-# Number of slide-sized panes in one window.
-PANES_PER_WINDOW = WINDOW_US // SLIDE_US
+
+
+@dataclass(frozen=True)
+class Sliding:
+    """Epoch-aligned windows of ``size_us`` sliding by ``slide_us`` (equal values: tumbling).
+
+    The size must be a whole number of slides; window ends are multiples of the slide, and the
+    end index ``e`` names the window ending at ``e * slide_us``.
+    """
+
+    size_us: int = WINDOW_US
+    slide_us: int = SLIDE_US
+
+    def __post_init__(self) -> None:
+        if self.slide_us <= 0 or self.size_us <= 0 or self.size_us % self.slide_us:
+            raise ValueError("window size must be a positive multiple of the slide")
+
+    @property
+    def panes(self) -> int:
+        """Number of slide-sized panes in one window."""
+        return self.size_us // self.slide_us
+
+
+# The live job's windows: 10 seconds sliding by the 2-second batch interval.
+TREND_WINDOWS = Sliding()
+PANES_PER_WINDOW = TREND_WINDOWS.panes
 # Window ends are generated in blocks of this many, so no single array holds a whole long span.
 SPINE_BLOCK = 4096
 
@@ -54,9 +80,10 @@ def spread_to_windows(panes: DataFrame, panes_per_window: int = PANES_PER_WINDOW
     return panes.select("*", F.explode(ends).alias("e")).drop("pane")
 
 
-def window_tag_counts_by_end(posts: DataFrame, time_col: str = "ts") -> DataFrame:
+def window_tag_counts_by_end(posts: DataFrame, time_col: str = "ts",
+                             spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(e, tag, n)`` for every sliding window end index ``e`` and tag with ``n >= 1``."""
-    per_window = spread_to_windows(pane_tag_counts(posts, time_col))
+    per_window = spread_to_windows(pane_tag_counts(posts, time_col, spec.slide_us), spec.panes)
     return per_window.groupBy("e", "tag").agg(F.sum("n").alias("n"))
 
 
@@ -89,12 +116,12 @@ def end_index_spine(lo: Column, hi: Column, bounds: DataFrame) -> DataFrame:
                 F.least(F.col("hi"), F.col("block") * SPINE_BLOCK + SPINE_BLOCK - 1))).alias("e")))
 
 
-def window_spine(posts: DataFrame, time_col: str = "ts") -> DataFrame:
+def window_spine(posts: DataFrame, time_col: str = "ts", spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(e)`` for every sliding window from the first to the last containing any row's time."""
-    pane = pane_of(time_col)
+    pane = pane_of(time_col, spec.slide_us)
     bounds = posts.where(F.col(time_col).isNotNull()).agg(
         F.min(pane).alias("p_lo"), F.max(pane).alias("p_hi"))
-    return end_index_spine(F.col("p_lo") + 1, F.col("p_hi") + PANES_PER_WINDOW, bounds)
+    return end_index_spine(F.col("p_lo") + 1, F.col("p_hi") + spec.panes, bounds)
 
 
 def tumbling_spine(posts: DataFrame, time_col: str, width_us: int) -> DataFrame:
@@ -111,16 +138,16 @@ def end_ts(e: str | Column = "e", slide_us: int = SLIDE_US) -> Column:
     return to_ts(e * F.lit(slide_us))
 
 
-def window_summary(posts: DataFrame, time_col: str = "ts",
-                   spine_from: DataFrame | None = None) -> DataFrame:
+def window_summary(posts: DataFrame, time_col: str = "ts", spine_from: DataFrame | None = None,
+                   spec: Sliding = TREND_WINDOWS) -> DataFrame:
     """``(window_end, n_distinct, top_tag, top_n)`` for every window of the spine.
 
     The spine runs from the first to the last window containing any row of ``spine_from``
     (default ``posts``); windows without tags get ``n_distinct = 0`` and null leaders.
     """
-    summary = window_summary_by_end(window_tag_counts_by_end(posts, time_col))
-    spine = window_spine(posts if spine_from is None else spine_from, time_col)
+    summary = window_summary_by_end(window_tag_counts_by_end(posts, time_col, spec))
+    spine = window_spine(posts if spine_from is None else spine_from, time_col, spec)
     return (spine.join(summary, "e", "left")
-            .select(end_ts("e").alias("window_end"),
+            .select(end_ts("e", spec.slide_us).alias("window_end"),
                     F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
                     "top_tag", F.col("top_n").cast("long").alias("top_n")))

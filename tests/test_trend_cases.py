@@ -240,3 +240,17 @@ def test_posts_from_json_lines_with_arrival_stamp(spark, scratch):
     assert rows[1].received_at is not None and naive_end(rows[2].received_at) == _end(4)
     counts = {(naive_end(r.window_end), r.tag): r.n for r in trends.window_tag_counts(df).collect()}
     assert counts[(_end(4), "#a")] == 2
+
+
+def test_window_length_and_slide_are_parameters(spark):
+    import pytest
+    from tagpulse.operators.windows import Sliding
+    df = posts(spark, WINDOW_POSTS)
+    tumbling = trends.window_tag_counts(df, spec=Sliding(2_000_000, 2_000_000))
+    assert sorted((naive_end(r.window_end), r.tag, r.n) for r in tumbling.collect()) == sorted(
+        (naive_end(r.window_end), r.tag, r.n) for r in trends.tumbling_tag_counts(df).collect())
+    minute = trends.trend_summary(df, spec=Sliding(60_000_000, 30_000_000)).collect()
+    assert [(naive_end(r.window_end), r.n_distinct, r.top_tag) for r in minute] == [
+        (_end(30), 4, "#a"), (_end(60), 4, "#a"), (_end(90), 1, "#a")]
+    with pytest.raises(ValueError):
+        Sliding(10_000_000, 3_000_000)
