@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import socket
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,27 +48,35 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def deliver(windows: DataFrame, send: Sender, log_path: str, batch_id: int) -> None:
-    """Deliver ``(window_end, message)`` rows not yet in the delivery log, in window order.
+def delivery_cursor(spark: SparkSession, log_path: str, batch_id: int) -> tuple[int | None, int]:
+    """``(last window end in microseconds, deliveries)`` logged by micro-batches other than
+    ``batch_id``; read once when a job starts, then carried along by the job."""
+    done = _read_or_none(spark, log_path)
+    if done is None:
+        return None, 0
+    stats = (done.where(F.col("batch_id") != batch_id)
+             .agg(F.max(F.unix_micros("window_end")).alias("last"), F.count(F.lit(1)).alias("n"))
+             .first())
+    return stats["last"], stats["n"] or 0
+
+
+def deliver(windows: DataFrame, send: Sender, log_path: str, batch_id: int,
+            cursor: tuple[int | None, int] | None = None) -> tuple[int | None, int]:
+    """Deliver ``(window_end, message)`` rows after the cursor, in window order; returns the
+    advanced cursor.
 
     The rows to deliver are appended to the log (partition ``batch_id``, rewritten on replay)
     before sending, which makes delivery at most once; a failed send is logged and skipped.
     """
     spark = windows.sparkSession
-    done = _read_or_none(spark, log_path)
+    last, offset = cursor if cursor is not None else delivery_cursor(spark, log_path, batch_id)
     todo = windows.select("window_end", "message")
-    offset = 0
-    if done is not None:
-        prior = done.where(F.col("batch_id") != batch_id)
-        stats = prior.agg(F.max("window_end").alias("last"), F.count(F.lit(1)).alias("n")).first()
-        offset = stats["n"] or 0
-        if stats["last"] is not None:
-            todo = todo.where(F.col("window_end") > F.lit(stats["last"]))
-    # Positions within the batch come from the window ends themselves: every slide of the
-    # spine is present, so no global row numbering is needed.
+    if last is not None:
+        todo = todo.where(F.unix_micros("window_end") > F.lit(last))
     lo = todo.agg(F.min(F.unix_micros("window_end")).alias("lo")).first()["lo"]
     if lo is None:
-        return
+        return last, offset
+    # Every slide of the spine is present, so a window's position follows from its end.
     numbered = todo.select("window_end", "message", (
         F.lit(offset + 1) + (F.unix_micros("window_end") - F.lit(lo)) / F.lit(2_000_000))
         .cast("long").alias("seq"))
@@ -80,6 +88,14 @@ def deliver(windows: DataFrame, send: Sender, log_path: str, batch_id: int) -> N
             send(row["window_end"], row["message"])
         except Exception as exc:  # the live job logs a failed delivery and goes on
             log.warning("announcement for %s not delivered: %s", row["window_end"], exc)
+        last, offset = max(last or 0, _micros(row["window_end"])), max(offset, row["seq"])
+    return last, offset
+
+
+def _micros(ts: datetime) -> int:
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=timezone.utc)
+    return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
 def print_report(lines: DataFrame, printer: Callable[[str], None] = print) -> None:

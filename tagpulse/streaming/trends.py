@@ -87,13 +87,19 @@ class TrendBatchWriter:
         self.deliveries_path = deliveries_path
         self.send = send
         self.printer = printer
-
-    def _last_end(self, spark: SparkSession, batch_id: int) -> int | None:
+        # Where the job left off, read from its tables at the first micro-batch of a run and
+        # carried along afterwards, so no batch rereads the growing tables.
+        self._last_end: int | None = None
+        self._delivered: tuple[int | None, int] | None = None
+        self._started = False
+
+    def _resume(self, spark: SparkSession, batch_id: int) -> None:
+        self._started = True
         try:
             prior = spark.read.parquet(self.summary_path).where(F.col("batch_id") < batch_id)
+            self._last_end = prior.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
         except Exception:  # nothing written yet
-            return None
-        return prior.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
+            self._last_end = None
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
         # Every action on the micro-batch would run its stateful plan again; keep it once.
@@ -102,15 +108,19 @@ class TrendBatchWriter:
             if closed.isEmpty():
                 return
             spark = closed.sparkSession
-            filled = fill_gaps(closed, self._last_end(spark, batch_id))
+            if not self._started:
+                self._resume(spark, batch_id)
+            filled = fill_gaps(closed, self._last_end)
             (filled.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(self.summary_path))
         finally:
             closed.unpersist()
         written = spark.read.parquet(self.summary_path).where(F.col("batch_id") == batch_id)
+        self._last_end = written.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
         if self.send is not None and self.deliveries_path is not None:
-            deliver(written, self.send, self.deliveries_path, batch_id)
+            self._delivered = deliver(written, self.send, self.deliveries_path, batch_id,
+                                      self._delivered)
         if self.printer is not None:
             print_report(report_lines(written), self.printer)
 
