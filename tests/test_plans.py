@@ -57,3 +57,24 @@ def test_per_window_results_are_reduced_before_shuffling_by_window(spark, data_d
         for i in by_window:
             below = lines[i + 1]
             assert "partial_" in below or "WindowGroupLimit" in below or "Sort" in below, "\n".join(lines)
+
+
+ORDERED_DEVICE_JOBS = ["low_volume_alerts", "robot_link_spans", "sensor_state_changes", "device_timeline",
+                       "idle_sessions", "idle_alerts", "device_session_summary", "active_connections",
+                       "peak_connections"]
+
+
+@pytest.mark.parametrize("name", ORDERED_DEVICE_JOBS)
+def test_no_window_sorts_a_whole_device(spark, data_dir, name):
+    """Windows over log rows are partitioned by device and time bucket; a window partitioned by
+    device alone may only run over one summary row per bucket (ordered by the bucket)."""
+    import re
+    plan = plan_text(getattr(devices, name)(spark, os.path.join(data_dir, "sf0.001")))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert specs, plan
+    for spec in specs:
+        keys = [k.strip() for k in spec.split(",")]
+        if keys[0].startswith("device_id#") and not keys[1].startswith("_bucket#"):
+            raise AssertionError(f"window over a whole device: {spec}")
+        if keys[0].startswith("device_id#") and " ASC" in keys[1]:
+            assert keys[1].startswith("_bucket#"), spec
