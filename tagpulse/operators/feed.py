@@ -54,11 +54,10 @@ def ingest_posts(landed: DataFrame, existing: DataFrame | None = None) -> DataFr
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:
     """``(post_id, n_rows, n_arrivals, first_received_at, last_received_at)`` for redelivered posts.
 
-    Post ids are nearly unique, so map-side combining would save nothing: the rows are shuffled
-    once by ``post_id`` and both aggregation levels run in that one stage.
+    Copies of one delivery are combined map-side first (``(post_id, received_at)``), then the
+    deliveries of a post, so even a post delivered millions of times is spread over many tasks.
     """
-    per_arrival = (posts.repartition("post_id")
-                   .groupBy("post_id", "received_at").agg(F.count(F.lit(1)).alias("k")))
+    per_arrival = posts.groupBy("post_id", "received_at").agg(F.count(F.lit(1)).alias("k"))
     return (per_arrival.groupBy("post_id")
             .agg(F.sum("k").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_arrivals"),
                  F.min("received_at").alias("first_received_at"),

@@ -103,10 +103,14 @@ def report_lines(summary: DataFrame) -> DataFrame:
 
 
 def tied_top_windows(posts: DataFrame, time_col: str = "ts") -> DataFrame:
-    """``(window_end, top_n, n_tied, tags)`` for windows whose largest count is shared."""
+    """``(window_end, top_n, n_tied, tags)`` for windows whose largest count is shared.
+
+    Each window's largest count is an aggregate (reduced map-side), joined back to the window's
+    counts on the window end; only the tied leaders are then collected.
+    """
     counts = window_tag_counts_by_end(posts, time_col)
-    top = counts.withColumn("top_n", F.max("n").over(Window.partitionBy("e")))
-    return (top.where(F.col("n") == F.col("top_n"))
+    top = counts.groupBy("e").agg(F.max("n").alias("top_n"))
+    return (counts.join(top, "e").where(F.col("n") == F.col("top_n"))
             .groupBy("e", "top_n")
             .agg(F.count(F.lit(1)).cast("int").alias("n_tied"),
                  F.sort_array(F.collect_list("tag")).alias("tags"))
