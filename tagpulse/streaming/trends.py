@@ -137,3 +137,30 @@ def start_trend_announcer(posts: DataFrame, summary_path: str, checkpoint: str,
     writer = writer.trigger(**(trigger or {"processingTime": "2 seconds"}))
     handler = TrendBatchWriter(summary_path, deliveries_path, send, printer)
     return writer.foreachBatch(handler).start()
+
+
+class PreviewBatchWriter:
+    """``foreachBatch`` handler printing the first rows of each micro-batch by arrival time.
+
+    ``orderBy(...).limit(n)`` keeps the ``n`` first rows per task before merging them, so a busy
+    micro-batch is never sorted whole.
+    """
+
+    def __init__(self, n: int = 10, printer: Callable[[str], None] = print) -> None:
+        self.n = n
+        self.printer = printer
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        first = batch.orderBy("received_at", "post_id").limit(self.n).collect()
+        self.printer(f"Batch {batch_id}")
+        for row in first:
+            self.printer(f"{row['received_at']} {row['post_id']} {row['text']!r}")
+
+
+def start_batch_preview(posts: DataFrame, checkpoint: str, n: int = 10,
+                        printer: Callable[[str], None] = print, trigger: dict | None = None):
+    """Print the first ``n`` raw posts of every micro-batch (the live job's batch preview)."""
+    return (posts.select("post_id", "received_at", "text").writeStream
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "2 seconds"}))
+            .foreachBatch(PreviewBatchWriter(n, printer)).start())

@@ -217,3 +217,15 @@ def test_idle_timer_state_stays_small_and_exact():
         got += out
     assert sorted((t // s, k) for _, t, k in got) == sorted((t // s, k) for _, t, k in full)
     assert done
+
+
+def test_stream_preview_prints_first_rows_of_each_batch(spark, scratch):
+    land_dir, run = f"{scratch}/landing", f"{scratch}/run"
+    land(spark, land_dir, "posts", [post(i, 0, 20 - i, f"p{i}") for i in range(1, 13)])
+    land(spark, land_dir, "posts", [post(40, 0, 30, None)])
+    lines = []
+    posts = read_landed_stream(spark, land_dir, "posts", 1)
+    replay.run_to_end(lambda trigger: st.start_batch_preview(posts, f"{run}/ckpt", 10, lines.append, trigger))
+    assert lines[0] == "Batch 0" and len(lines) == 1 + 10 + 1 + 1
+    assert [ln.split()[2] for ln in lines[1:11]] == [str(i) for i in range(12, 2, -1)]
+    assert lines[11] == "Batch 1" and lines[12].endswith("40 None")
