@@ -12,15 +12,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tagpulse.streaming.workspace import ensure_dir
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
 def clock_stream(spark: SparkSession, clock_dir: str, time_col: str = "received_at") -> DataFrame:
-    """Ticks landed as Parquet in ``clock_dir`` (posts-shaped rows without text)."""
-    ensure_dir(clock_dir)
+    """Ticks landed as Parquet in ``clock_dir`` (posts-shaped rows without text).
+
+    The folder is created, on any file system, by landing an empty clock file.
+    """
     schema = T.StructType([T.StructField(time_col, T.TimestampType()), T.StructField("text", T.StringType())])
+    spark.createDataFrame([], schema).write.mode("append").parquet(clock_dir)
     return spark.readStream.schema(schema).parquet(clock_dir)
 
 

@@ -7,7 +7,6 @@ another run's checkpoint by accident and never writes to machine-local scratch s
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,18 +24,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_dir(path: str) -> str | None:
-    """The local filesystem path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    local = local_dir(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
