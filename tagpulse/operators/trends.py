@@ -72,8 +72,15 @@ def trend_summary(posts: DataFrame, time_col: str = "ts", spine_from: DataFrame
 
 def window_distinct_tags(posts: DataFrame, time_col: str = "ts",
                          spec: Sliding = TREND_WINDOWS) -> DataFrame:
-    """``(window_end, n_distinct)`` for every window, 0 when it holds no tag."""
-    return trend_summary(posts, time_col, spec=spec).select("window_end", "n_distinct")
+    """``(window_end, n_distinct)`` for every window, 0 when it holds no tag.
+
+    Only counts are needed, so no leader is computed (a hash aggregate, reduced map-side).
+    """
+    distinct = (window_tag_counts_by_end(posts, time_col, spec).groupBy("e")
+                .agg(F.count(F.lit(1)).alias("n_distinct")))
+    return (window_spine(posts, time_col, spec).join(distinct, "e", "left")
+            .select(end_ts("e", spec.slide_us).alias("window_end"),
+                    F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct")))
 
 
 def announcement(n_distinct: str = "n_distinct"):

@@ -51,7 +51,7 @@ def trend_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def announcements(spark: SparkSession, root: str) -> DataFrame:
-    return trends.announcements(trends.trend_summary(_posts(spark, root)))
+    return trends.announcements(trends.window_distinct_tags(_posts(spark, root)))
 
 
 def trend_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
