@@ -34,10 +34,17 @@ SLIDE = "2 seconds"
 SUMMARY_COLUMNS = ["window_end", "n_distinct", "top_tag", "top_n", "message"]
 
 
-def clock_ticks(spark: SparkSession, rows_per_second: int = 1, time_col: str = "received_at") -> DataFrame:
-    """Live clock: processing-time ticks shaped like posts without text."""
+def clock_ticks(spark: SparkSession, rows_per_second: int = 1, time_col: str = "received_at",
+                lag_seconds: int = 5) -> DataFrame:
+    """Live clock: processing-time ticks shaped like posts without text.
+
+    Ticks trail the wall clock by ``lag_seconds``: the watermark follows the ticks, so a post
+    that reaches the stream up to that long after its arrival stamp is still counted (windows
+    are announced that much later).
+    """
     return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-            .select(F.col("timestamp").alias(time_col), F.lit(None).cast("string").alias("text")))
+            .select((F.col("timestamp") - F.make_interval(secs=F.lit(lag_seconds))).alias(time_col),
+                    F.lit(None).cast("string").alias("text")))
 
 
 def window_summaries(posts: DataFrame, time_col: str = "received_at", watermark: str = "0 seconds",

@@ -229,3 +229,18 @@ def test_stream_preview_prints_first_rows_of_each_batch(spark, scratch):
     assert lines[0] == "Batch 0" and len(lines) == 1 + 10 + 1 + 1
     assert [ln.split()[2] for ln in lines[1:11]] == [str(i) for i in range(12, 2, -1)]
     assert lines[11] == "Batch 1" and lines[12].endswith("40 None")
+
+
+def test_live_clock_trails_the_wall_clock(spark, scratch):
+    import time
+    from datetime import datetime, timezone
+    query = (st.clock_ticks(spark, lag_seconds=5).writeStream.format("memory").queryName("clock_probe")
+             .option("checkpointLocation", f"{scratch}/ckpt").start())
+    try:
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    ticks = [naive(r.received_at) for r in spark.sql("SELECT * FROM clock_probe").collect()]
+    assert ticks and all((now - t).total_seconds() >= 5 for t in ticks)
