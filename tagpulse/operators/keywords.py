@@ -25,12 +25,11 @@ def term_words(track_terms: DataFrame) -> DataFrame:
             .where(F.size("words") > 0).distinct())
 
 
-def load_terms(track_terms: DataFrame, limit: int = MAX_INLINE_TERMS) -> tuple[int, list[list[str]]]:
-    """Number of tracked terms and, when at most ``limit``, their word sets.
-
-    Only ``limit + 1`` rows are ever brought to the driver.
-    """
-    rows = term_words(track_terms).limit(limit + 1).collect()
+def load_terms(track_terms: DataFrame, limit: int | None = MAX_INLINE_TERMS) -> tuple[int, list[list[str]]]:
+    """Number of tracked terms and their word sets (at most ``limit + 1`` of them; all when
+    ``limit`` is None, for jobs that take the whole list at start-up)."""
+    sets = term_words(track_terms)
+    rows = (sets if limit is None else sets.limit(limit + 1)).collect()
     n_terms = track_terms.limit(1).count()
     return n_terms, [list(r["words"]) for r in rows]
 
@@ -45,6 +44,26 @@ def matches_any(word_sets: list[list[str]], text: Column | str = "text") -> Colu
     return F.coalesce(reduce(lambda a, b: a | b, per_term), F.lit(False))
 
 
+def matches_any_indexed(word_sets: list[list[str]], text: Column | str = "text") -> Column:
+    """Filter expression for long term lists: an inverted index (word -> term numbers) compiled
+    as a map literal. A post's distinct words look up the terms they belong to; a term matches
+    when all of its words were hit. No join and no state, so it also serves streams."""
+    if not word_sets:
+        return F.lit(False)
+    index: dict[str, list[int]] = {}
+    for i, ws in enumerate(word_sets):
+        for w in ws:
+            index.setdefault(w, []).append(i)
+    lookup = F.create_map(*[c for w, ids in index.items()
+                            for c in (F.lit(w), F.array(*[F.lit(i) for i in ids]))])
+    sizes = F.array(*[F.lit(len(ws)) for ws in word_sets])
+    none = F.array().cast("array<int>")
+    hits = F.flatten(F.transform(words(text), lambda w: F.coalesce(F.element_at(lookup, w), none)))
+    matched = F.exists(F.array_distinct(hits), lambda t: F.size(F.filter(hits, lambda x: x == t))
+                       == F.element_at(sizes, t + 1))
+    return F.coalesce(matched, F.lit(False))
+
+
 def keyword_filter(posts: DataFrame, track_terms: DataFrame,
                    limit: int = MAX_INLINE_TERMS) -> DataFrame:
     """Posts rows (duplicates kept) that match at least one tracked term; all rows if none."""
@@ -81,5 +100,6 @@ def blank_unmatched(posts: DataFrame, word_sets: list[list[str]] | None) -> Data
     event time forward in a stream and still span the window spine)."""
     if word_sets is None:
         return posts
-    return posts.withColumn("text", F.when(matches_any(word_sets), F.col("text")))
+    match = matches_any(word_sets) if len(word_sets) <= MAX_INLINE_TERMS else matches_any_indexed(word_sets)
+    return posts.withColumn("text", F.when(match, F.col("text")))
 

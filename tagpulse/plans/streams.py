@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators.keywords import MAX_INLINE_TERMS, load_terms
+from tagpulse.operators.keywords import load_terms
 from tagpulse.functions.codes import sensor_flags
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SECOND_US
@@ -91,10 +91,8 @@ def _announcer(spark: SparkSession, root: str, job: str, send: Sender | None,
     run = new_run_dir(spark, job)
     word_sets = None
     if with_terms:
-        n_terms, sets = load_terms(read_table(spark, root, "track_terms"))
-        if len(sets) > MAX_INLINE_TERMS:
-            raise ValueError(f"the live job compiles at most {MAX_INLINE_TERMS} tracked terms into "
-                             "its filter; match longer lists with the batch keyword jobs")
+        # The live job takes the whole term list at start-up, as its filter expression.
+        n_terms, sets = load_terms(read_table(spark, root, "track_terms"), limit=None)
         word_sets = sets if n_terms else None
     posts = read_landed_stream(spark, root, "posts")
     ticks = replay.clock_stream(spark, f"{run}/clock")

@@ -145,3 +145,20 @@ def test_routing_matches_plain_lookup(spark):
             return None
         return table_words[ch].get(text.upper())
     assert got == {mid: plain(ch, p) for mid, _, _, ch, p in rows}
+
+
+def test_indexed_term_matching_equals_the_join_for_long_lists(spark):
+    rnd = random.Random(7)
+    vocab = [f"w{i}" for i in range(300)] + ["spark", "data", "big", "café"]
+    terms = [" ".join(rnd.sample(vocab, rnd.randint(1, 3))) for _ in range(1500)] + ["spark", "big data"]
+    sample = [" ".join(rnd.sample(vocab, rnd.randint(0, 8))) for _ in range(300)] + texts(3, 50)
+    df = posts(spark, [(i, 0, t) for i, t in enumerate(sample)])
+    tracked = table(spark, "track_terms", [(i, t) for i, t in enumerate(terms)])
+    n_terms, sets = keywords.load_terms(tracked, limit=None)
+    indexed = sorted(r.post_id for r in df.where(keywords.matches_any_indexed(sets)).collect())
+    joined = sorted(r.post_id for r in keywords.keyword_filter(df, tracked).collect())
+    term_sets = [plain_words(t) for t in terms]
+    want = sorted(i for i, t in enumerate(sample)
+                  if t is not None and any(ts and ts <= plain_words(t) for ts in term_sets))
+    assert len(sets) > keywords.MAX_INLINE_TERMS
+    assert indexed == joined == want
