@@ -143,6 +143,30 @@ def top_tag_streaks(posts: DataFrame, time_col: str = "ts") -> DataFrame:
                     "tag", "n_windows", F.col("peak_n").cast("long").alias("peak_n")))
 
 
+def tag_lifetime(posts: DataFrame, k: int = 10, time_col: str = "ts") -> DataFrame:
+    """``(tag, n_windows, first_end, last_end, longest_run, longest_run_end)``: how long each tag
+    stays among the ``k`` leading tags of the sliding windows.
+
+    ``n_windows`` counts windows where the tag ranks within ``k``; a run is a stretch of
+    consecutive window ends (2 s apart) in which it does, found as gaps and islands per tag (a
+    tag has at most one row per window, so its partition is bounded by the time span).
+    ``longest_run_end`` is the last window of its longest run (the earliest such run on ties).
+    """
+    ranked = (_ranked(window_tag_counts_by_end(posts, time_col)).where(F.col("rnk") <= k)
+              .select("e", "tag"))
+    run = F.col("e") - F.row_number().over(Window.partitionBy("tag").orderBy("e"))
+    runs = (ranked.withColumn("run", run).groupBy("tag", "run")
+            .agg(F.count(F.lit(1)).alias("len"), F.min("e").alias("lo"), F.max("e").alias("hi")))
+    best = F.min(F.struct((-F.col("len")).alias("neg_len"), F.col("hi").alias("hi")))
+    per_tag = runs.groupBy("tag").agg(
+        F.sum("len").alias("n_windows"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        best.alias("best"))
+    return per_tag.select(
+        "tag", F.col("n_windows").cast("long"), end_ts("lo").alias("first_end"),
+        end_ts("hi").alias("last_end"), (-F.col("best.neg_len")).cast("long").alias("longest_run"),
+        end_ts(F.col("best.hi")).alias("longest_run_end"))
+
+
 def tag_first_seen(posts: DataFrame) -> DataFrame:
     """``(tag, first_ts, first_post_id, first_window_end, n_total, n_posts)`` per distinct tag."""
     occ = tag_occurrences(posts, "ts", keep=("post_id",))

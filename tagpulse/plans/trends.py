@@ -96,6 +96,11 @@ def rising_tags(spark: SparkSession, root: str) -> DataFrame:
     return trends.rising_tags(_posts(spark, root))
 
 
+def tag_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag, its windows among the ten leaders and its longest unbroken stay there."""
+    return trends.tag_lifetime(_posts(spark, root))
+
+
 def tag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return trends.tag_first_seen(_posts(spark, root))
 

@@ -131,6 +131,17 @@ SELECT make_timestamp(e * 2000000) AS window_end, rnk::INTEGER AS rnk, tag, n, p
 FROM (SELECT *, row_number() OVER (PARTITION BY e ORDER BY delta DESC, tag) AS rnk FROM grown)
 WHERE rnk <= 10"""
 
+TAG_LIFETIME_SQL = "WITH " + _RANKED + """,
+top AS (SELECT e, tag, e - row_number() OVER (PARTITION BY tag ORDER BY e) AS grp
+        FROM ranked WHERE rnk <= 10),
+runs AS (SELECT tag, grp, count(*) AS len, min(e) AS lo, max(e) AS hi FROM top GROUP BY tag, grp),
+best AS (SELECT tag, len, hi FROM runs
+         QUALIFY row_number() OVER (PARTITION BY tag ORDER BY len DESC, hi) = 1)
+SELECT r.tag, sum(r.len)::BIGINT AS n_windows, make_timestamp(min(r.lo) * 2000000) AS first_end,
+       make_timestamp(max(r.hi) * 2000000) AS last_end, any_value(b.len)::BIGINT AS longest_run,
+       make_timestamp(any_value(b.hi) * 2000000) AS longest_run_end
+FROM runs r JOIN best b USING (tag) GROUP BY r.tag"""
+
 TAG_FIRST_SEEN_SQL = "WITH " + _TAGS + """,
 t AS (SELECT * FROM tags WHERE ts IS NOT NULL),
 firsts AS (SELECT tag, min(ts) AS first_ts FROM t GROUP BY tag)

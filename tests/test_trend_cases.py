@@ -254,3 +254,12 @@ def test_window_length_and_slide_are_parameters(spark):
         (_end(30), 4, "#a"), (_end(60), 4, "#a"), (_end(90), 1, "#a")]
     with pytest.raises(ValueError):
         Sliding(10_000_000, 3_000_000)
+
+
+def test_tag_lifetime_counts_runs_among_leaders(spark):
+    df = posts(spark, [(0, "#a"), (30, "#a"), (31, "#a")])
+    got = {r.tag: r for r in trends.tag_lifetime(df).collect()}
+    a = got["#a"]
+    assert (a.n_windows, a.longest_run) == (10, 5)
+    assert naive_end(a.first_end) == _end(2) and naive_end(a.last_end) == _end(40)
+    assert naive_end(a.longest_run_end) == _end(10)
