@@ -207,8 +207,9 @@ def test_report_is_written_in_window_order(spark, data_dir, scratch):
     out = os.path.join(scratch, "report")
     lines = jobs.trend_report(spark, os.path.join(data_dir, "sf0.001"), out=out)
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
-    headers = [ln for ln in text.split("\n") if ln.startswith("Popular topics")]
-    assert len(headers) == lines.where("line_no = 1").count()
+    expected = "".join(("\n" if r.line_no == 1 else "") + r.line + "\n"
+                       for r in lines.orderBy("window_end", "line_no").collect())
+    assert text == expected
 
 
 def test_rising_tags_against_previous_window(spark):
