@@ -159,6 +159,12 @@ def _placed(batch: pa.RecordBatch, column: int, places: dict[bytes, int]) -> tup
     return tokens, ids, np.cumsum(lengths) - lengths, lengths
 
 
+def _added(rows: pa.Table) -> pa.Table:
+    """One row with the sum of the arrays of all rows."""
+    total = sum(np.frombuffer(r.as_buffer(), "f4") for r in rows["sums"])
+    return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+
 def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, id_col: str, text_col: str,
           sample_rows: int = 4000, rounds: int = 6, parts: int = 6) -> MaxentModel:
     """Fits the features in ``rounds`` full passes over at most ``sample_rows`` documents.
@@ -183,14 +189,15 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, id_col:
                 sums = current.value.gradient(ids, first)
                 total = sums if total is None else [a + b for a, b in zip(total, sums)]
             if total:
-                yield pa.RecordBatch.from_arrays([pa.array([i for i in range(4)]), pa.array([t.tobytes() for t in total], pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(range(4), pa.int64()), pa.array([t.tobytes() for t in total], pa.binary())],
                                                  names=["part", "sums"])
 
         sums = [np.zeros(w.shape, "f4") for w in (model.class_weights, model.class_weights, model.word_weights, model.word_weights)]
-        for row in sample.mapInArrow(run, "part long, sums binary").toLocalIterator():
-            sums[row["part"]] += np.frombuffer(row["sums"], "f4").reshape(sums[row["part"]].shape)
+        for row in sample.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect():
+            sums[row["part"]] = np.frombuffer(row["sums"], "f4").reshape(sums[row["part"]].shape)
         model = model.stepped(sums)
-        current.unpersist()
+        current.destroy()
+    shared.destroy()
     return model
 
 
