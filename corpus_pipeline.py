@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import exact_dedup, language, packing, private_data, simhash
 from tagpulse.llm.byte_bpe import ByteBpe
+from tagpulse.llm.common import shared_folder
 
 END_ID = 1
 
@@ -60,10 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The tables lie in a new folder below the one that ``spark.checkpoint.dir`` names.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{folder}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")

@@ -40,4 +40,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (links.union(links.select("b", "b").distinct())
+            .select(F.col("a").alias("node"), F.col("b").alias("component")))
