@@ -4,8 +4,8 @@ Hashtags follow the live job's split exactly: the text is cut on the space chara
 and every non-empty token whose first character is ``#`` is a tag, kept byte for byte (case,
 punctuation, newlines and tabs inside the token, any script, a bare ``#``).
 
-Keyword words are case-insensitive whole words: text is lower-cased and cut on runs of characters
-that are not Unicode letters, digits or ``_``.
+Keyword words are case-insensitive whole words: text is cut on runs of characters that are
+not Unicode letters, digits or ``_``, and each piece is then lower-cased.
 """
 
 from __future__ import annotations
@@ -29,5 +29,5 @@ def hashtags(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """Distinct lower-cased words of ``text``; null text gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.array_distinct(
-        F.filter(F.split(F.lower(text), WORD_SEPARATOR, -1), lambda w: F.length(w) > 0))
+    pieces = F.filter(F.split(text, WORD_SEPARATOR, -1), lambda w: F.length(w) > 0)
+    return F.array_distinct(F.transform(pieces, F.lower))

@@ -1,23 +1,17 @@
 """Keyword tracking: keep posts that mention any tracked term as whole words, ignoring case.
 
-A post matches a term when every word of the term is among the post's words. The tracked-term
-list is small by design (it is passed to the feed at start-up), so up to ``MAX_INLINE_TERMS``
-terms are compiled into one filter expression that runs inside the scan stage. A longer list is
-matched exactly with a join on words instead, so no list size is refused.
+A post matches a term when every word of the term is among the post's words. Batch jobs join words;
+the live job looks them up in an index of the terms that it loads at start-up. Both work the same way
+for lists of any length.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import words
 
-# Largest term list compiled into a filter expression; longer lists are joined instead.
-MAX_INLINE_TERMS = 1000
-
 
 def term_words(track_terms: DataFrame) -> DataFrame:
     """``(words)``: distinct non-empty word sets of the tracked terms (sorted arrays)."""
@@ -25,27 +19,13 @@ def term_words(track_terms: DataFrame) -> DataFrame:
             .where(F.size("words") > 0).distinct())
 
 
-def load_terms(track_terms: DataFrame, limit: int | None = MAX_INLINE_TERMS) -> tuple[int, list[list[str]]]:
-    """Number of tracked terms and their word sets (at most ``limit + 1`` of them; all when
-    ``limit`` is None, for jobs that take the whole list at start-up)."""
-    sets = term_words(track_terms)
-    rows = (sets if limit is None else sets.limit(limit + 1)).collect()
-    n_terms = track_terms.limit(1).count()
-    return n_terms, [list(r["words"]) for r in rows]
+def load_terms(track_terms: DataFrame) -> tuple[int, list[list[str]]]:
+    """1 if any term is tracked, else 0, and the word sets of all terms, for the live job's start."""
+    return track_terms.limit(1).count(), [list(r["words"]) for r in term_words(track_terms).collect()]
 
 
 def matches_any(word_sets: list[list[str]], text: Column | str = "text") -> Column:
-    """Filter expression: the text's words contain every word of at least one word set."""
-    if not word_sets:
-        return F.lit(False)
-    w = words(text)
-    per_term = [reduce(lambda a, b: a & b, [F.array_contains(w, x) for x in ws])
-                for ws in word_sets]
-    return F.coalesce(reduce(lambda a, b: a | b, per_term), F.lit(False))
-
-
-def matches_any_indexed(word_sets: list[list[str]], text: Column | str = "text") -> Column:
-    """Filter expression for long term lists: an inverted index (word -> term numbers) compiled
+    """Filter expression: an inverted index (word -> term numbers) compiled
     as a map literal. A post's distinct words look up the terms they belong to; a term matches
     when all of its words were hit. No join and no state, so it also serves streams."""
     if not word_sets:
@@ -64,30 +44,21 @@ def matches_any_indexed(word_sets: list[list[str]], text: Column | str = "text")
     return F.coalesce(matched, F.lit(False))
 
 
-def keyword_filter(posts: DataFrame, track_terms: DataFrame,
-                   limit: int = MAX_INLINE_TERMS) -> DataFrame:
-    """Posts rows (duplicates kept) that match at least one tracked term; all rows if none."""
-    n_terms, word_sets = load_terms(track_terms, limit)
-    if n_terms == 0:
-        return posts
-    if len(word_sets) <= limit:
-        return posts.where(matches_any(word_sets))
-    return keyword_filter_join(posts, track_terms)
-
-
-def keyword_filter_join(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
-    """Exact keyword matching for term lists of any size, as joins on words.
+def keyword_filter(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
+    """Posts rows (duplicates kept) that match at least one tracked term; all rows if none is tracked.
 
     Each post's distinct words meet each term's words; a post matches a term when all of the
     term's words were met. Rows equal in ``(post_id, received_at)`` are copies, so that pair
     identifies a row for the final semi-join and every copy is kept.
     """
+    if track_terms.isEmpty():
+        return posts
     terms = term_words(track_terms).withColumn("term_key", F.xxhash64("words"))
     term_word = terms.select("term_key", F.size("words").alias("k"), F.explode("words").alias("word"))
     post_word = (posts.where(F.col("text").isNotNull())
-                 .select("post_id", "received_at", F.explode(words("text")).alias("word"))
-                 .distinct())
-    hits = (post_word.join(term_word, "word")
+                 .select("post_id", "received_at", F.explode(words("text")).alias("word")))
+    # Words meet the terms first: copies of a post are then told apart over the few that match.
+    hits = (post_word.join(term_word, "word").distinct()
             .groupBy("post_id", "received_at", "term_key", "k")
             .agg(F.count(F.lit(1)).alias("met"))
             .where(F.col("met") == F.col("k"))
@@ -100,6 +71,5 @@ def blank_unmatched(posts: DataFrame, word_sets: list[list[str]] | None) -> Data
     event time forward in a stream and still span the window spine)."""
     if word_sets is None:
         return posts
-    match = matches_any(word_sets) if len(word_sets) <= MAX_INLINE_TERMS else matches_any_indexed(word_sets)
-    return posts.withColumn("text", F.when(match, F.col("text")))
+    return posts.withColumn("text", F.when(matches_any(word_sets), F.col("text")))
 

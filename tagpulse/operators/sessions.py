@@ -23,25 +23,27 @@ def socket_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("channel") == "socket").select("device_id", "ts")
 
 
-def session_rows(messages: DataFrame, gap_us: int = IDLE_GAP_US) -> DataFrame:
-    """Socket messages ``(device_id, ts, session_start)``.
+def session_times(messages: DataFrame, gap_us: int = IDLE_GAP_US) -> DataFrame:
+    """``(device_id, ts, n, session_start)``: each instant with socket messages and their number.
 
-    A row starts a session when the previous message of its device is more than ``gap_us``
-    earlier (or there is none); rows at equal times share a session.
+    An instant starts a session when the previous one of its device is more than ``gap_us``
+    earlier (or there is none). Messages at the same time are one row from the start, so they
+    can't fall into different sessions.
     """
-    rows = with_bucket(socket_messages(messages), "ts")
+    rows = socket_messages(messages).groupBy("device_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    rows = with_bucket(rows, "ts")
     rows = carry_last(rows, ["device_id"], ["ts"], F.col("ts"), "prev_ts")
     starts = F.col("prev_ts").isNull() | ((micros("ts") - micros("prev_ts")) > gap_us)
     rows = carry_last(rows, ["device_id"], ["ts"], F.when(starts, F.col("ts")), "session_start",
                       include_current=True)
-    return rows.select("device_id", "ts", "session_start")
+    return rows.select("device_id", "ts", "n", "session_start")
 
 
 def idle_sessions(messages: DataFrame, gap_us: int = IDLE_GAP_US) -> DataFrame:
     """``(device_id, session_start, session_end, n_messages)``; ``session_end`` is the last
     message plus the gap."""
-    return (session_rows(messages, gap_us).groupBy("device_id", "session_start")
-            .agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_messages"))
+    return (session_times(messages, gap_us).groupBy("device_id", "session_start")
+            .agg(F.max("ts").alias("last_ts"), F.sum("n").alias("n_messages"))
             .select("device_id", "session_start",
                     to_ts(micros("last_ts") + gap_us).alias("session_end"), "n_messages"))
 

@@ -193,7 +193,7 @@ def tag_case_variants(posts: DataFrame) -> DataFrame:
 
 def window_post_counts(posts: DataFrame, time_col: str = "ts") -> DataFrame:
     """``(window_end, n_posts, n_tagged, n_tags, n_distinct)`` for every window of the spine."""
-    n_tags = F.coalesce(F.size(hashtags("text")), F.lit(0))
+    n_tags = F.when(F.col("text").isNotNull(), F.size(hashtags("text"))).otherwise(0)
     panes = (posts.where(F.col(time_col).isNotNull())
              .select(pane_of(time_col).alias("pane"), n_tags.alias("k"))
              .groupBy("pane")
@@ -244,7 +244,7 @@ def arrival_batch_sizes(posts: DataFrame, time_col: str = "received_at") -> Data
     b = bin_index(micros(time_col), SLIDE_US)
     per = (posts.where(F.col(time_col).isNotNull())
            .select((b + 1).alias("e"),
-                   F.coalesce(F.size(hashtags("text")), F.lit(0)).alias("k"),
+                   F.when(F.col("text").isNotNull(), F.size(hashtags("text"))).otherwise(0).alias("k"),
                    F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
            .groupBy("e")
            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("k").alias("n_tags"),

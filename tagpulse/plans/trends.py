@@ -9,6 +9,10 @@ from tagpulse.operators import approx, feed, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
+from tagpulse.sources.tables import read_if_present
+
+#: Partitions of the stored posts table, by post id.
+POST_BUCKETS = 256
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +143,11 @@ def ingest_posts(spark: SparkSession, root: str, table: str | None = None,
                  quarantine: str | None = None) -> DataFrame:
     """The clean posts table built from the landed rows (see ``feed.ingest_posts``).
 
-    Landed files must carry the fixed posts schema. With ``table``, the landed rows are merged
-    into the posts table at that path: the merge result is written as a new version folder
-    ``<table>/version=<n+1>`` next to the current one, so a rerun leaves the content unchanged and
-    readers of the current version are never disturbed. With ``quarantine``, invalid rows are
-    written there with their reason.
+    Landed files must carry the fixed posts schema. With ``table``, the landed rows are merged into
+    the posts table at that path, which lies in ``POST_BUCKETS`` partitions by post id. Only the
+    buckets that receive posts are read and rewritten, so a load costs what it touches and a rerun
+    leaves the content unchanged. A table that can't be read is an error and stays as it is. With
+    ``quarantine``, invalid rows are written there with their reason.
     """
     check_landed_schema(spark, root, "posts")
     landed = _posts(spark, root)
@@ -151,18 +155,14 @@ def ingest_posts(spark: SparkSession, root: str, table: str | None = None,
         write_table(feed.invalid_posts(landed), quarantine)
     if not table:
         return feed.ingest_posts(landed)
-    current, version = _current_version(spark, table)
-    merged = feed.ingest_posts(landed, current)
-    return write_table(merged, f"{table}/version={version + 1}")
-
-
-def _current_version(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    try:
-        versions = spark.read.parquet(table).select("version").distinct().collect()
-    except Exception:  # no version written yet
-        return None, 0
-    latest = max(r["version"] for r in versions)
-    return spark.read.parquet(f"{table}/version={latest}"), latest
+    bucket = F.pmod("post_id", F.lit(POST_BUCKETS)).cast("int")
+    current = read_if_present(spark, table)
+    if current is not None:
+        touched = [r[0] for r in feed.ingest_posts(landed).select(bucket).distinct().collect()]
+        current = current.where(F.col("bucket").isin(touched)).drop("bucket")
+    (feed.ingest_posts(landed, current).withColumn("bucket", bucket).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    return spark.read.parquet(table).drop("bucket")
 
 
 def approx_window_distinct_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ kept AS (
   WHERE (SELECT count(*) FROM track_terms) = 0
      OR (p.text IS NOT NULL AND EXISTS (
           SELECT 1 FROM terms WHERE len(tw) > 0 AND list_has_all(
-            list_filter(regexp_split_to_array(lower(p.text), '[^\p{L}\p{N}_]+'), lambda w: w <> ''), tw))))"""
+            list_transform(list_filter(regexp_split_to_array(p.text, '[^\p{L}\p{N}_]+'), lambda w: w <> ''), lambda w: lower(w)), tw))))"""
 
 KEYWORD_FILTER_SQL = "WITH " + _TERMS + """
 SELECT post_id, ts::TIMESTAMP AS ts, received_at::TIMESTAMP AS received_at, author_id, lang, text FROM kept"""

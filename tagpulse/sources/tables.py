@@ -8,7 +8,9 @@ instead of silently widening the table, and a stream never needs schema inferenc
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,19 +82,35 @@ def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", streaming:
     return posts
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def check_landed_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Reject a landed table whose files do not carry the fixed schema (names and types).
+    """Reject a landed table if any of its files does not carry the fixed schema (names and types).
 
-    Only Parquet footers are read. Raises ``ValueError`` naming the differing columns.
+    Only the footer of each file is read, several at a time. Raises ``ValueError`` naming the file
+    and the differing columns.
     """
-    found = spark.read.parquet(table_path(root, name)).schema
-    want = SCHEMAS[name]
-    have = {f.name: f.dataType for f in found.fields}
-    bad = [f.name for f in want.fields if have.get(f.name) != f.dataType]
-    extra = [n for n in have if n not in want.fieldNames()]
-    if bad or extra:
-        raise ValueError(f"landed {name} does not match its schema: wrong or missing {bad}, "
-                         f"unexpected {extra}")
+    want = {f.name: f.dataType for f in SCHEMAS[name].fields}
+
+    def check(file: str) -> None:
+        have = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        bad = [n for n, kind in want.items() if have.get(n) != kind]
+        extra = [n for n in have if n not in want]
+        if bad or extra:
+            raise ValueError(f"landed {name} does not match its schema in {file}: "
+                             f"wrong or missing {bad}, unexpected {extra}")
+
+    files = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, files))
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str,

@@ -18,6 +18,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.sources.tables import read_if_present
+
 log = logging.getLogger(__name__)
 
 Sender = Callable[[datetime, str], None]
@@ -41,35 +43,34 @@ class RecordingSender:
         self.received.append((window_end, message))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no file landed yet
-        return None
-
-
-def delivery_cursor(spark: SparkSession, log_path: str, batch_id: int) -> tuple[int | None, int]:
-    """``(last window end in microseconds, deliveries)`` logged by micro-batches other than
-    ``batch_id``; read once when a job starts, then carried along by the job."""
-    done = _read_or_none(spark, log_path)
+def _logged(done: DataFrame | None) -> tuple[int | None, int]:
     if done is None:
         return None, 0
-    stats = (done.where(F.col("batch_id") != batch_id)
-             .agg(F.max(F.unix_micros("window_end")).alias("last"), F.count(F.lit(1)).alias("n"))
-             .first())
+    stats = done.agg(F.max(F.unix_micros("window_end")).alias("last"), F.max("seq").alias("n")).first()
     return stats["last"], stats["n"] or 0
 
 
+def delivery_cursor(spark: SparkSession, log_path: str) -> tuple[int | None, int]:
+    """``(last window end in microseconds, deliveries)`` of the whole log; read once when a job
+    starts, then carried along by the job."""
+    return _logged(read_if_present(spark, log_path))
+
+
 def deliver(windows: DataFrame, send: Sender, log_path: str, batch_id: int,
             cursor: tuple[int | None, int] | None = None) -> tuple[int | None, int]:
     """Deliver ``(window_end, message)`` rows after the cursor, in window order; returns the
     advanced cursor.
 
-    The rows to deliver are appended to the log (partition ``batch_id``, rewritten on replay)
-    before sending, which makes delivery at most once; a failed send is logged and skipped.
+    The rows to deliver are appended to the log (partition ``batch_id``) before sending, which
+    makes delivery at most once: a replayed micro-batch finds its windows in the log, leaves them
+    there and sends nothing. A failed send is logged and skipped.
     """
     spark = windows.sparkSession
-    last, offset = cursor if cursor is not None else delivery_cursor(spark, log_path, batch_id)
+    own = f"{log_path}/batch_id={batch_id}"
+    last, offset = cursor if cursor is not None else delivery_cursor(spark, log_path)
+    again, n = _logged(read_if_present(spark, own))
+    if again is not None:
+        last, offset = max(last or again, again), max(offset, n)
     todo = windows.select("window_end", "message")
     if last is not None:
         todo = todo.where(F.unix_micros("window_end") > F.lit(last))
@@ -80,9 +81,8 @@ def deliver(windows: DataFrame, send: Sender, log_path: str, batch_id: int,
     numbered = todo.select("window_end", "message", (
         F.lit(offset + 1) + (F.unix_micros("window_end") - F.lit(lo)) / F.lit(2_000_000))
         .cast("long").alias("seq"))
-    (numbered.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
-    recorded = spark.read.parquet(log_path).where(F.col("batch_id") == batch_id).orderBy("window_end")
+    numbered.write.mode("append").parquet(own)
+    recorded = spark.read.parquet(own).where(F.unix_micros("window_end") >= F.lit(lo)).orderBy("window_end")
     for row in recorded.toLocalIterator():
         try:
             send(row["window_end"], row["message"])

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SLIDE_US, to_ts
-from tagpulse.operators.keywords import blank_unmatched
+from tagpulse.operators.keywords import blank_unmatched, load_terms
 from tagpulse.operators.trends import announcement, report_lines
 from tagpulse.operators.windows import end_index_spine
+from tagpulse.sources.tables import read_if_present
 from tagpulse.streaming.sinks import Sender, deliver, print_report
 
 WINDOW = "10 seconds"
@@ -102,11 +103,10 @@ class TrendBatchWriter:
 
     def _resume(self, spark: SparkSession, batch_id: int) -> None:
         self._started = True
-        try:
-            prior = spark.read.parquet(self.summary_path).where(F.col("batch_id") < batch_id)
+        prior = read_if_present(spark, self.summary_path)
+        if prior is not None:
+            prior = prior.where(F.col("batch_id") < batch_id)
             self._last_end = prior.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
-        except Exception:  # nothing written yet
-            self._last_end = None
 
     def __call__(self, closed: DataFrame, batch_id: int) -> None:
         # Every action on the micro-batch would run its stateful plan again; keep it once.
@@ -123,7 +123,7 @@ class TrendBatchWriter:
              .parquet(self.summary_path))
         finally:
             closed.unpersist()
-        written = spark.read.parquet(self.summary_path).where(F.col("batch_id") == batch_id)
+        written = spark.read.parquet(f"{self.summary_path}/batch_id={batch_id}")
         self._last_end = written.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
         if self.send is not None and self.deliveries_path is not None:
             self._delivered = deliver(written, self.send, self.deliveries_path, batch_id,
@@ -137,8 +137,15 @@ def start_trend_announcer(posts: DataFrame, summary_path: str, checkpoint: str,
                           printer: Callable[[str], None] | None = print,
                           word_sets: list[list[str]] | None = None,
                           ticks: DataFrame | None = None, time_col: str = "received_at",
-                          watermark: str = "0 seconds", trigger: dict | None = None):
-    """Start the trend job on a posts stream; returns the ``StreamingQuery``."""
+                          watermark: str = "0 seconds", trigger: dict | None = None,
+                          keywords: list[str] | None = None):
+    """Start the trend job on a posts stream; returns the ``StreamingQuery``.
+
+    With ``keywords``, each a word or several words, only posts that mention one of them count.
+    """
+    if keywords:
+        terms = posts.sparkSession.createDataFrame([(k,) for k in keywords], "term string")
+        word_sets = load_terms(terms)[1]
     summaries = window_summaries(posts, time_col, watermark, word_sets, ticks)
     writer = summaries.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "2 seconds"}))

@@ -1,7 +1,7 @@
 """Where streaming jobs keep checkpoints and output tables.
 
 Jobs write under the shared checkpoint folder the session names in ``spark.checkpoint.dir``
-(falling back to the warehouse folder), each run in a fresh sub-folder, so a job never reuses
+(a local session may use the warehouse folder instead), each run in a fresh sub-folder, so a job never reuses
 another run's checkpoint by accident and never writes to machine-local scratch space.
 """
 
@@ -17,6 +17,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

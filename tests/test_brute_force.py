@@ -37,7 +37,7 @@ WORD = regex.compile(r"[^\p{L}\p{N}_]+")
 
 
 def plain_words(text):
-    return {w for w in WORD.split(text.lower()) if w}
+    return {w.lower() for w in WORD.split(text) if w}
 
 
 @settings(max_examples=5, deadline=None)
@@ -48,11 +48,11 @@ def test_keyword_filter_matches_plain_word_sets(spark, seed):
     df = posts(spark, [(i, 0, t) for i, t in enumerate(sample)])
     tracked = table(spark, "track_terms", [(i, t) for i, t in enumerate(terms)])
     got = sorted(r.post_id for r in keywords.keyword_filter(df, tracked).collect())
-    got_join = sorted(r.post_id for r in keywords.keyword_filter_join(df, tracked).collect())
+    live = sorted(r.post_id for r in df.where(keywords.matches_any(keywords.load_terms(tracked)[1])).collect())
     term_sets = [plain_words(t) for t in terms if plain_words(t)]
     want = sorted(i for i, t in enumerate(sample)
                   if t is not None and any(ts <= plain_words(t) for ts in term_sets))
-    assert got == want == got_join
+    assert got == want == live
 
 
 BUTTONS = ["forward", "backward", "right", "left", "head_up", "head_down", "stop", "speech",
@@ -154,11 +154,10 @@ def test_indexed_term_matching_equals_the_join_for_long_lists(spark):
     sample = [" ".join(rnd.sample(vocab, rnd.randint(0, 8))) for _ in range(300)] + texts(3, 50)
     df = posts(spark, [(i, 0, t) for i, t in enumerate(sample)])
     tracked = table(spark, "track_terms", [(i, t) for i, t in enumerate(terms)])
-    n_terms, sets = keywords.load_terms(tracked, limit=None)
-    indexed = sorted(r.post_id for r in df.where(keywords.matches_any_indexed(sets)).collect())
+    n_terms, sets = keywords.load_terms(tracked)
+    indexed = sorted(r.post_id for r in df.where(keywords.matches_any(sets)).collect())
     joined = sorted(r.post_id for r in keywords.keyword_filter(df, tracked).collect())
     term_sets = [plain_words(t) for t in terms]
     want = sorted(i for i, t in enumerate(sample)
                   if t is not None and any(ts and ts <= plain_words(t) for ts in term_sets))
-    assert len(sets) > keywords.MAX_INLINE_TERMS
     assert indexed == joined == want

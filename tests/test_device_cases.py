@@ -186,3 +186,15 @@ def test_code_renderings_and_parsing(spark):
     assert [(r.h, r.b, r.p) for r in got] == [
         ("2B", "00101011", 0x2B), ("05", "00000101", 5), ("85", "10000101", 0x85),
         (None, None, None), (None, None, None)]
+
+
+def test_sessions_are_exact_when_thousands_of_messages_share_an_instant(spark):
+    from pyspark.sql import functions as F
+    instants = F.array(*[F.lit(at(s)).cast("timestamp") for s in (0, 100)])
+    m = spark.range(8000).select(F.col("id").alias("msg_id"), F.element_at(instants, (F.col("id") % 2 + 1).cast("int")).alias("ts"),
+                                 F.lit(1).cast("long").alias("device_id"), F.lit("socket").alias("channel"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [r.n_messages for r in sessions.idle_sessions(m).collect()] == [4000, 4000]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

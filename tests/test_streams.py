@@ -88,8 +88,10 @@ def test_replaying_the_same_batch_does_not_resend(spark, scratch):
     rows = spark.createDataFrame([(at(2), "1x"), (at(4), "2x")], "window_end timestamp, message string")
     sender = RecordingSender()
     deliver(rows, sender, f"{run}/deliveries", 0)
+    deliver(rows, sender, f"{run}/deliveries", 0)
     deliver(rows, sender, f"{run}/deliveries", 1)
     assert len(sender.received) == 2
+    assert [r.seq for r in spark.read.parquet(f"{run}/deliveries").orderBy("window_end").collect()] == [1, 2]
 
 
 def test_command_log_stream_is_exactly_once_across_restarts(spark, scratch):

@@ -40,8 +40,17 @@ def test_keyword_filter_whole_words_any_case(spark):
                        (4, None)])
     kept = keywords.keyword_filter(df, _terms(spark, ["spark", "  Big   DATA "]))
     assert sorted(r.text for r in kept.collect()) == ["I like #Spark!", "data is BIG"]
-    joined = keywords.keyword_filter_join(df, _terms(spark, ["spark", "big data"]))
-    assert sorted(r.text for r in joined.collect()) == ["I like #Spark!", "data is BIG"]
+    live = df.where(keywords.matches_any([["spark"], ["big", "data"]]))
+    assert sorted(r.text for r in live.collect()) == ["I like #Spark!", "data is BIG"]
+
+
+def test_keywords_are_cut_before_they_are_lower_cased(spark):
+    # The lower-case form of the first letter ends in a combining mark, which is no letter.
+    df = posts(spark, [(0, "İstanbul rocks")])
+    for term, n in (("stanbul", 0), ("İstanbul", 1)):
+        tracked = _terms(spark, [term])
+        assert keywords.keyword_filter(df, tracked).count() == n
+        assert df.where(keywords.matches_any(keywords.load_terms(tracked)[1])).count() == n
 
 
 def test_keyword_filter_without_terms_keeps_everything(spark):
@@ -58,7 +67,6 @@ def test_keyword_filter_keeps_duplicate_rows(spark):
     row = (5, at(0), at(1), 7, "en", "spark it")
     df = table(spark, "posts", [row, row])
     assert keywords.keyword_filter(df, _terms(spark, ["SPARK", "spark"])).count() == 2
-    assert keywords.keyword_filter_join(df, _terms(spark, ["SPARK", "spark"])).count() == 2
 
 
 WINDOW_POSTS = [(0, "#a #b #a"), (1, "no tags"), (3, "#b #A"), (10, "#c"), (30, "#a")]
@@ -190,10 +198,10 @@ def test_ingest_merge_is_idempotent_and_rejects_foreign_files(spark, data_dir, s
     from tagpulse.plans import trends as jobs
     root = os.path.join(data_dir, "sf0.001")
     table_dir = os.path.join(scratch, "posts_table")
-    first = jobs.ingest_posts(spark, root, table=table_dir, quarantine=os.path.join(scratch, "q"))
-    again = jobs.ingest_posts(spark, root, table=table_dir)
-    assert first.count() == again.count() == first.select("post_id").distinct().count()
-    assert first.exceptAll(again).count() == 0
+    first = jobs.ingest_posts(spark, root, table=table_dir, quarantine=os.path.join(scratch, "q")).collect()
+    again = jobs.ingest_posts(spark, root, table=table_dir).collect()
+    assert len(first) == len(again) == len({r.post_id for r in first})
+    assert sorted(map(str, first)) == sorted(map(str, again))
     assert spark.read.parquet(os.path.join(scratch, "q")).count() > 0
     foreign = os.path.join(scratch, "foreign")
     spark.range(3).withColumnRenamed("id", "post_id").write.parquet(os.path.join(foreign, "posts.parquet"))
@@ -264,3 +272,40 @@ def test_tag_lifetime_counts_runs_among_leaders(spark):
     assert (a.n_windows, a.longest_run) == (10, 5)
     assert naive_end(a.first_end) == _end(2) and naive_end(a.last_end) == _end(40)
     assert naive_end(a.longest_run_end) == _end(10)
+
+
+def _land(spark, folder, ids):
+    rows = [(i, at(i % 50), at(i % 50), 7, "en", "#a") for i in ids]
+    table(spark, "posts", rows).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    return folder
+
+
+def test_a_load_touches_only_its_buckets_and_an_unreadable_table_is_left_alone(spark, scratch):
+    import pathlib
+    import pytest
+    from tagpulse.plans import trends as jobs
+    stored = pathlib.Path(scratch, "stored")
+    assert jobs.ingest_posts(spark, _land(spark, f"{scratch}/a", range(100)), table=str(stored)).count() == 100
+    before = {p: p.stat().st_mtime_ns for p in stored.rglob("*.parquet")}
+    assert jobs.ingest_posts(spark, _land(spark, f"{scratch}/b", [100, 356]), table=str(stored)).count() == 102
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    broken = sorted(before)[0]
+    broken.write_bytes(b"not a table")  # deliberately damaged for this test
+    bucket = int(broken.parent.name.split("=")[1])
+    with pytest.raises(Exception):
+        jobs.ingest_posts(spark, _land(spark, f"{scratch}/c", [bucket + 256]), table=str(stored))
+    assert sum(1 for p in stored.rglob("*.parquet")) == len(before) + 1
+
+
+def test_every_landed_file_is_checked_whatever_its_name(spark, scratch):
+    import pytest
+    from tagpulse.sources import check_landed_schema
+    for i, first in enumerate((True, False)):
+        folder = f"{scratch}/{i}"
+        if first:
+            _land(spark, folder, [1])
+        spark.range(3).withColumnRenamed("id", "post_id").coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+        if not first:
+            _land(spark, folder, [1])
+        with pytest.raises(ValueError):
+            check_landed_schema(spark, folder, "posts")
