@@ -19,7 +19,7 @@ from tagpulse.llm.common import cut_lineage, hashed_sample
 CLASSES, PER_CLASS = 48, 43
 PREDICTED = CLASSES * PER_CLASS
 #: Hash rows of a feature for the choice of a class, and for that of a word in its class.
-CLASS_ROWS, WORD_ROWS = 4096, 256
+CLASS_ROWS, WORD_ROWS = 2048, 128
 FEATURES = 3
 #: Tokens more frequent than one in this many are looked up in tasks; so there are at most as many. The others are joined.
 LOOKED_UP = 500_000
@@ -177,8 +177,11 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, id_col:
     sample = cut_lineage(hashed_sample(docs, sample_rows, id_col, text_col).select("id", F.col("text").cast("binary").alias("text"))
                          .repartition(parts, "id"))
     model = start
-    for _ in range(rounds):
+    sums = [np.zeros(w.shape, "f4") for w in (model.class_weights, model.class_weights, model.word_weights, model.word_weights)]
+    for step in range(rounds):
         current = spark.sparkContext.broadcast(model)
+        # What was observed is the same in every round.
+        sent = (1, 3) if step else (0, 1, 2, 3)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
@@ -189,10 +192,9 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, id_col:
                 sums = current.value.gradient(ids, first)
                 total = sums if total is None else [a + b for a, b in zip(total, sums)]
             if total:
-                yield pa.RecordBatch.from_arrays([pa.array(range(4), pa.int64()), pa.array([t.tobytes() for t in total], pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(sent, pa.int64()), pa.array([total[i].tobytes() for i in sent], pa.binary())],
                                                  names=["part", "sums"])
 
-        sums = [np.zeros(w.shape, "f4") for w in (model.class_weights, model.class_weights, model.word_weights, model.word_weights)]
         for row in sample.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect():
             sums[row["part"]] = np.frombuffer(row["sums"], "f4").reshape(sums[row["part"]].shape)
         model = model.stepped(sums)
