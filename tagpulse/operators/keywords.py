@@ -63,7 +63,7 @@ def keyword_filter(posts: DataFrame, track_terms: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("met"))
             .where(F.col("met") == F.col("k"))
             .select("post_id", "received_at").distinct())
-    return posts.join(hits, ["post_id", "received_at"], "left_semi")
+    return posts.join(hits, ["post_id", "received_at"], "left_semi").select(posts.columns)
 
 
 def blank_unmatched(posts: DataFrame, word_sets: list[list[str]] | None) -> DataFrame:
