@@ -20,6 +20,9 @@ PART = 40
 UNKNOWN = 1e-7
 #: Words whose scores a worker keeps before it starts anew.
 KEPT_WORDS = 1_000_000
+#: Words of a group of texts that are looked up together, and new words that are scored in one step.
+GROUP_WORDS = 500_000
+SCORED_WORDS = 8192
 UNDETERMINED = "und"
 #: Odd factor of the hash of letters.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -132,6 +135,44 @@ class LanguageModel:
         return LanguageModel(self.pieces, self.languages, probability)
 
 
+class WordScores:
+    """Keeps the scores of words already seen, and scores the new words of many texts at once."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.place: dict[str, int] = {}
+        self.table = np.zeros((0, len(model.languages)))
+
+    def add(self, texts: list[list[str]]) -> None:
+        """Scores the words that are not known yet. Words of about one length go together, so that few are padded."""
+        new = {w for words in texts for w in words if w not in self.place}
+        if len(self.place) + len(new) > KEPT_WORDS:
+            self.place, self.table = {}, self.table[:0]
+            new = {w for words in texts for w in words}
+        ordered, size = sorted(new, key=len), len(self.place)
+        self.place.update((w, size + i) for i, w in enumerate(ordered))
+        if len(self.place) > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((len(self.place), len(self.model.languages)))])
+        for at in range(0, len(ordered), SCORED_WORDS):
+            part = ordered[at:at + SCORED_WORDS]
+            self.table[size + at:size + at + len(part)] = self.model.log_probability(part)
+
+    def judged(self, texts: list[list[str]]) -> list[tuple[str, float]]:
+        """The language of each text, given as its words, and the posterior probability."""
+        if not self.model.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        self.add(texts)
+        found = []
+        for words in texts:
+            if not words:
+                found.append((UNDETERMINED, 0.0))
+                continue
+            total = self.table[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            best = int(total.argmax())
+            found.append((self.model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
+
+
 def learn_languages(docs: DataFrame, pieces: list[str], label_col: str = "lang", id_col: str = "doc_id",
                     text_col: str = "text", per_language: int = 400, steps: int = 4,
                     most_words: int = 200_000) -> LanguageModel:
@@ -170,33 +211,19 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
     no letter is `UNDETERMINED` with score 0, as is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    known: dict[str, int] = {}
-    table = [np.zeros((0, len(model.languages)))]
+    kept: list[WordScores] = []
 
     @F.pandas_udf("lang_pred string, score double")
     def detect(texts: pd.Series) -> pd.DataFrame:
-        model, found = shared.value, []
+        if not kept:
+            kept.append(WordScores(shared.value))
+        scores, found, group, size = kept[0], [], [], 0
         for text in texts:
-            words = WORD.findall(text.lower()) if text else []
-            if not words or not model.languages:
-                found.append((UNDETERMINED, 0.0))
-                continue
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if new:
-                if len(known) + len(new) > KEPT_WORDS:
-                    known.clear()
-                    table[0] = table[0][:0]
-                    new = list(dict.fromkeys(words))
-                size = len(known)
-                known.update((w, size + i) for i, w in enumerate(new))
-                if size + len(new) > len(table[0]):
-                    table[0] = np.concatenate([table[0], np.zeros((size + len(new), len(model.languages)))])
-                for at in range(0, len(new), 8192):
-                    part = new[at:at + 8192]
-                    table[0][size + at:size + at + len(part)] = model.log_probability(part)
-            total = table[0][np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
-            best = int(total.argmax())
-            found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+            group.append(WORD.findall(text.lower()) if text else [])
+            size += len(group[-1])
+            if size >= GROUP_WORDS:
+                found += scores.judged(group)
+                group, size = [], 0
+        return pd.DataFrame(found + scores.judged(group), columns=["lang_pred", "score"])
 
     return detect(F.col(text_col))
