@@ -7,6 +7,9 @@ functions in ``tagpulse.streaming`` run the jobs live with a processing-time tri
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from tagpulse.streaming import devices as sd
 from tagpulse.streaming import ingest as si
 from tagpulse.streaming import replay
 from tagpulse.streaming import trends as st
-from tagpulse.streaming.sinks import RecordingSender, Sender
+from tagpulse.streaming.sinks import Sender
 from tagpulse.streaming.workspace import new_run_dir
 
 
@@ -29,6 +32,17 @@ CLOSE_WINDOWS_US = 12 * SECOND_US
 CLOSE_IDLE_US = 27 * SECOND_US
 
 
+# Landed files that one micro-batch of a replay takes.
+FILES_PER_BATCH = 200
+
+log = logging.getLogger(__name__)
+
+
+def _log_message(window_end: datetime, message: str) -> None:
+    """The announcement sink of replays: no phone listens to past windows."""
+    log.info("%s %s", window_end, message)
+
+
 def _seconds(duration: str) -> int:
     """Microseconds in a ``'<n> seconds|minutes|hours'`` duration."""
     n, unit = duration.split()
@@ -94,30 +108,25 @@ def _announcer(spark: SparkSession, root: str, job: str, send: Sender | None,
         # The live job takes the whole term list at start-up, as its filter expression.
         n_terms, sets = load_terms(read_table(spark, root, "track_terms"))
         word_sets = sets if n_terms else None
-    posts = read_landed_stream(spark, root, "posts")
-    ticks = replay.clock_stream(spark, f"{run}/clock")
-
-    def start(trigger):
-        return st.start_trend_announcer(
-            posts, f"{run}/summary", f"{run}/checkpoint", f"{run}/deliveries", send,
-            printer=None, word_sets=word_sets, ticks=ticks, trigger=trigger)
-    replay.replay(spark, start, f"{run}/clock", close_us=CLOSE_WINDOWS_US)
+    posts = read_landed_stream(spark, root, "posts", FILES_PER_BATCH)
+    st.replay_trend_announcer(posts, f"{run}/summary", f"{run}/checkpoint", f"{run}/deliveries", send,
+                              log.info, word_sets)
     return run, spark.read.parquet(f"{run}/summary").select(*st.SUMMARY_COLUMNS)
 
 
 def trend_announcer_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live job replayed on arrival time: one summary row per window, empty ones included."""
-    return _announcer(spark, root, "trend_announcer", RecordingSender(), False)[1]
+    return _announcer(spark, root, "trend_announcer", _log_message, False)[1]
 
 
 def keyword_trend_announcer_stream(spark: SparkSession, root: str) -> DataFrame:
     """The live job started with the tracked terms."""
-    return _announcer(spark, root, "keyword_trend_announcer", RecordingSender(), True)[1]
+    return _announcer(spark, root, "keyword_trend_announcer", _log_message, True)[1]
 
 
 def deliver_announcements(spark: SparkSession, root: str) -> DataFrame:
     """What the announcement sink delivered: ``(window_end, seq, message)`` in window order."""
-    run, _ = _announcer(spark, root, "deliver_announcements", RecordingSender(), False)
+    run, _ = _announcer(spark, root, "deliver_announcements", _log_message, False)
     return spark.read.parquet(f"{run}/deliveries").select("window_end", "seq", "message")
 
 
@@ -128,9 +137,8 @@ def trend_summary_event_stream(spark: SparkSession, root: str, watermark: str =
     ticks = replay.clock_stream(spark, f"{run}/clock", time_col="ts")
 
     def start(trigger):
-        return st.start_trend_announcer(posts, f"{run}/summary", f"{run}/checkpoint", printer=None,
-                                        ticks=ticks, time_col="ts", watermark=watermark,
-                                        trigger=trigger)
+        return st.start_event_trends(posts, f"{run}/summary", f"{run}/checkpoint", ticks, "ts", watermark,
+                                     trigger)
     replay.replay(spark, start, f"{run}/clock", "ts", _seconds(watermark), CLOSE_WINDOWS_US)
     return spark.read.parquet(f"{run}/summary").select("window_end", "n_distinct", "top_tag", "top_n")
 

@@ -32,42 +32,83 @@ FILE_B = [post(5, 10, 10.2, "#c"), post(6, 30, 30.5, "#a"), post(1, 0, 31.0, "#a
           post(7, 45, 47.0, "#z #z  #y")]
 
 
-def _announcer(spark, land_dir, run, sender, printer=None):
+def _replay(spark, land_dir, run, sender=None, printer=None):
+    """Replays the live job over what has landed, one file in each micro-batch."""
     posts = read_landed_stream(spark, land_dir, "posts", files_per_trigger=1)
-    ticks = replay.clock_stream(spark, f"{run}/clock")
+    st.replay_trend_announcer(posts, f"{run}/summary", f"{run}/checkpoint", f"{run}/deliveries", sender, printer)
 
-    def start(trigger):
-        return st.start_trend_announcer(posts, f"{run}/summary", f"{run}/checkpoint",
-                                        f"{run}/deliveries", sender, printer, ticks=ticks,
-                                        trigger=trigger)
-    return start
+
+def _assert_equals_batch(spark, run, rows):
+    summary = spark.read.parquet(f"{run}/summary").select(*st.SUMMARY_COLUMNS)
+    batch = trends.trend_summary(table(spark, "posts", rows), "received_at").withColumn("message", trends.announcement())
+    assert sorted(summary.collect()) == sorted(batch.collect())
+    return summary
 
 
-def test_announcer_replay_with_restart_equals_batch(spark, scratch):
+def test_announcer_with_restart_equals_batch(spark, scratch):
     land_dir, run = f"{scratch}/landing", f"{scratch}/run"
-    sender = RecordingSender()
-    lines = []
+    sender, lines = RecordingSender(), []
     land(spark, land_dir, "posts", FILE_A)
-    replay.run_to_end(_announcer(spark, land_dir, run, sender, lines.append))
-    delivered_first = list(sender.received)
+    # The first run stops without closing its windows, as a live job does.
+    replay.run_to_end(lambda trigger: st.start_trend_announcer(
+        read_landed_stream(spark, land_dir, "posts", 1), f"{run}/summary", f"{run}/checkpoint",
+        f"{run}/deliveries", sender, lines.append, trigger=trigger))
     land(spark, land_dir, "posts", FILE_B)
-    # A new run of the job (a restart) resumes from the checkpoint and the delivery log.
-    sender2 = RecordingSender()
-    replay.replay(spark, _announcer(spark, land_dir, run, sender2, lines.append), f"{run}/clock",
-                  close_us=12_000_000)
-    summary = spark.read.parquet(f"{run}/summary").select(*st.SUMMARY_COLUMNS)
-    all_posts = table(spark, "posts", FILE_A + FILE_B)
-    batch = trends.trend_summary(all_posts, "received_at").withColumn("message", trends.announcement())
-    assert summary.exceptAll(batch).count() == 0 and batch.exceptAll(summary).count() == 0
-    assert summary.count() == summary.select("window_end").distinct().count()
-    sent = delivered_first + sender2.received
-    ends = [naive(w) for w, _ in sent]
+    _replay(spark, land_dir, run, sender, lines.append)
+    summary = _assert_equals_batch(spark, run, FILE_A + FILE_B)
+    ends = [naive(w) for w, _ in sender.received]
     assert ends == sorted(ends) and len(ends) == len(set(ends)) == summary.count()
     log = spark.read.parquet(f"{run}/deliveries").orderBy("window_end").collect()
     assert [r.seq for r in log] == list(range(1, len(log) + 1))
     assert lines.count("") == summary.count()
 
 
+def test_posts_landing_out_of_order_all_count(spark, scratch):
+    land_dir, run = f"{scratch}/landing", f"{scratch}/run"
+    files = [[post(1, 0, 100, "#a")], [post(2, 0, 101, "#b")], [post(3, 0, 50, "#c")]]
+    for rows in files:
+        land(spark, land_dir, "posts", rows)
+    _replay(spark, land_dir, run)
+    _assert_equals_batch(spark, run, sum(files, []))
+
+
+def test_posts_after_a_closed_replay_count_or_are_listed_as_late(spark, scratch):
+    land_dir, run = f"{scratch}/landing", f"{scratch}/run"
+    sender = RecordingSender()
+    land(spark, land_dir, "posts", [post(1, 0, 10, "#a")])
+    _replay(spark, land_dir, run, sender)
+    _replay(spark, land_dir, run, sender)  # nothing new
+    before = len(sender.received)
+    assert before == 5
+    land(spark, land_dir, "posts", [post(2, 0, 13, "#b"), post(3, 0, 40, "#c")])
+    _replay(spark, land_dir, run, sender)
+    found = {naive(r.window_end): r.top_tag for r in spark.read.parquet(f"{run}/summary").collect()}
+    assert len(found) == len(sender.received) == 5 + 15
+    assert found[naive(at(20))] == "#a" and found[naive(at(22))] == "#b" and found[naive(at(42))] == "#c"
+    assert [r.post_id for r in spark.read.parquet(f"{run}/summary-late").collect()] == [2]
+
+
+def test_the_clock_closes_windows(spark, scratch):
+    run = f"{scratch}/run"
+    writer = st.ArrivalTrendWriter(f"{run}/summary", deliveries_path=f"{run}/deliveries", send=RecordingSender())
+
+    def batch(posts, clock):
+        ticks = spark.createDataFrame([(at(clock), None)], "received_at timestamp, text string")
+        return (table(spark, "posts", posts).withColumn("tick", F.lit(False))
+                .unionByName(ticks.withColumn("tick", F.lit(True)), allowMissingColumns=True))
+    first, second = batch([post(1, 0, 1, "#a"), post(2, 0, 5, "#b #c")], 4), batch([post(3, 0, 3, "#a")], 9)
+    writer(first, 0)
+    assert [naive(e) for e, _ in writer.send.received] == [naive(at(2)), naive(at(4))]
+    writer(second, 1)
+    # A job that starts again repeats its last micro-batch: nothing changes and nothing is sent again.
+    again = st.ArrivalTrendWriter(f"{run}/summary", deliveries_path=f"{run}/deliveries", send=RecordingSender())
+    again(second, 1)
+    assert again.send.received == []
+    got = spark.read.parquet(f"{run}/summary").orderBy("window_end").collect()
+    assert [(naive(r.window_end), r.n_distinct, r.top_n) for r in got] == [
+        (naive(at(2)), 1, 1), (naive(at(4)), 1, 1), (naive(at(6)), 3, 2), (naive(at(8)), 3, 2)]
+
+
 def test_failed_delivery_is_logged_and_skipped(spark, scratch):
     land_dir, run = f"{scratch}/landing", f"{scratch}/run"
     land(spark, land_dir, "posts", FILE_A)
@@ -77,7 +118,7 @@ def test_failed_delivery_is_logged_and_skipped(spark, scratch):
         if naive(window_end) == naive(at(6)):
             raise OSError("phone unreachable")  # a made-up network failure
         got.append(naive(window_end))
-    replay.replay(spark, _announcer(spark, land_dir, run, flaky), f"{run}/clock", close_us=12_000_000)
+    _replay(spark, land_dir, run, flaky)
     assert naive(at(6)) not in got
     assert got == [naive(at(s)) for s in range(2, 15, 2) if s != 6]
 
@@ -172,9 +213,8 @@ def test_event_time_stream_drops_rows_behind_the_watermark(spark, scratch):
     ticks = replay.clock_stream(spark, f"{run}/clock", "ts")
 
     def start(trigger):
-        return st.start_trend_announcer(posts, f"{run}/summary", f"{run}/ckpt", printer=None,
-                                        ticks=ticks, time_col="ts", watermark="5 seconds",
-                                        trigger=trigger)
+        return st.start_event_trends(posts, f"{run}/summary", f"{run}/ckpt", ticks, watermark="5 seconds",
+                                     trigger=trigger)
     replay.replay(spark, start, f"{run}/clock", "ts", 5_000_000, 12_000_000)
     summary = spark.read.parquet(f"{run}/summary")
     assert summary.where(F.col("top_tag") == "#late").count() == 0
