@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SLIDE_US, bin_index, micros
 from tagpulse.operators.windows import (
-    TREND_WINDOWS, Sliding, end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences,
-    tumbling_spine, window_spine, window_summary, window_summary_by_end, window_tag_counts_by_end)
+    PANES_PER_WINDOW, Sliding, TREND_WINDOWS, end_ts, pane_of, pane_tag_counts,
+    spread_to_windows, tag_occurrences, tumbling_spine, window_spine, window_summary,
+    window_summary_by_end, window_tag_counts_by_end)
 
 # Texts of the live job: the announcement sent to the robot's phone (the number is written
 # directly before the text, with no space) and the two lines printed per window.
@@ -260,16 +261,17 @@ def rising_tags(posts: DataFrame, k: int = 10, time_col: str = "ts") -> DataFram
     """``(window_end, rnk, tag, n, prev_n, delta)``: per window, the ``k`` tags whose count grew
     most since the window one slide earlier (``prev_n`` is 0 for a tag new to the window).
 
-    The previous window's counts are the same counts shifted by one slide and joined on
-    ``(e, tag)``; only growing tags are ranked, and the rank limit is applied per window before
-    the final shuffle.
+    From one window to the next, a tag gains its count in the newest pane and loses the one in the
+    pane that has just left. So each pane count goes to its windows and to the one after them, and
+    one aggregate gives both numbers. The rank limit is applied per window before the final shuffle.
     """
-    counts = window_tag_counts_by_end(posts, time_col)
-    prev = counts.select((F.col("e") + 1).alias("e"), "tag", F.col("n").alias("prev_n"))
-    grown = (counts.join(prev, ["e", "tag"], "left")
-             .withColumn("prev_n", F.coalesce(F.col("prev_n"), F.lit(0)).cast("long"))
-             .withColumn("delta", F.col("n") - F.col("prev_n"))
-             .where(F.col("delta") > 0))
+    panes = pane_tag_counts(posts, time_col).withColumn("first", F.col("pane") + 1)
+    age, n = F.col("e") - F.col("first"), F.col("n")
+    left = age == PANES_PER_WINDOW
+    grown = (spread_to_windows(panes, PANES_PER_WINDOW + 1).groupBy("e", "tag")
+             .agg(F.sum(F.when(left, 0).otherwise(n)).alias("n"),
+                  F.sum(F.when(age == 0, n).when(left, -n).otherwise(0)).alias("delta"))
+             .where(F.col("delta") > 0).withColumn("prev_n", F.col("n") - F.col("delta")))
     order = Window.partitionBy("e").orderBy(F.col("delta").desc(), F.col("tag"))
     return (grown.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
             .select(end_ts("e").alias("window_end"), F.col("rnk").cast("int"), "tag",
