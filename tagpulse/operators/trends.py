@@ -213,6 +213,21 @@ def window_post_counts(posts: DataFrame, time_col: str = "ts") -> DataFrame:
                       for c in ("n_posts", "n_tagged", "n_tags", "n_distinct")]))
 
 
+def author_share_of_tags(posts: DataFrame, time_col: str = "ts") -> DataFrame:
+    """``(window_end, n_tags, top_author, top_author_n, share)`` for every window of the spine: the
+    author of most tag occurrences and the share of all that they wrote. Ties go to the smaller id."""
+    panes = (tag_occurrences(posts, time_col, keep=("author_id",))
+             .groupBy(pane_of(time_col).alias("pane"), "author_id").agg(F.count(F.lit(1)).alias("n")))
+    lead = F.min(F.when(F.col("author_id").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), "author_id")))
+    per_window = (spread_to_windows(panes).groupBy("e", "author_id").agg(F.sum("n").alias("n"))
+                  .groupBy("e").agg(F.sum("n").alias("n_tags"), lead.alias("lead")))
+    top_n = -F.col("lead.neg_n")
+    return (window_spine(posts, time_col).join(per_window, "e", "left")
+            .select(end_ts("e").alias("window_end"), F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"),
+                    F.col("lead.author_id").alias("top_author"), top_n.alias("top_author_n"),
+                    (top_n / F.col("n_tags")).alias("share")))
+
+
 def arrival_vs_event_top_tags(posts: DataFrame) -> DataFrame:
     """Each window's leader on arrival time (``received_at``) next to its leader on event time."""
     def leaders(time_col: str, prefix: str) -> DataFrame:

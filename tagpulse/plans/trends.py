@@ -87,6 +87,11 @@ def window_post_counts(spark: SparkSession, root: str) -> DataFrame:
     return trends.window_post_counts(_posts(spark, root))
 
 
+def author_share_of_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Per window, the share of tag occurrences written by the busiest author, to spot bots."""
+    return trends.author_share_of_tags(_posts(spark, root))
+
+
 def tied_top_windows(spark: SparkSession, root: str) -> DataFrame:
     return trends.tied_top_windows(_posts(spark, root))
 

@@ -109,6 +109,17 @@ SELECT make_timestamp(s.e * 2000000) AS window_end, coalesce(a.n_posts, 0) AS n_
 FROM spine s LEFT JOIN agg a USING (e)
 LEFT JOIN (SELECT e, count(*) AS n_distinct FROM wc GROUP BY e) d USING (e)"""
 
+AUTHOR_SHARE_OF_TAGS_SQL = "WITH " + _SPINE + """,
+written AS (
+  SELECT epoch_us(ts) // 2000000 + i AS e, author_id,
+         sum(len(list_filter(string_split(text, ' '), lambda t: starts_with(t, '#')))) AS n
+  FROM posts, range(1, 6) AS r(i) WHERE ts IS NOT NULL AND text IS NOT NULL GROUP BY ALL HAVING n > 0),
+top AS (SELECT e, author_id, n FROM written WHERE author_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY e ORDER BY n DESC, author_id) = 1)
+SELECT make_timestamp(s.e * 2000000) AS window_end, coalesce(a.n, 0)::BIGINT AS n_tags,
+       t.author_id AS top_author, t.n::BIGINT AS top_author_n, t.n / a.n AS share
+FROM spine s LEFT JOIN (SELECT e, sum(n) AS n FROM written GROUP BY e) a USING (e) LEFT JOIN top t USING (e)"""
+
 TIED_TOP_WINDOWS_SQL = "WITH " + _WC + """,
 mx AS (SELECT e, max(n) AS top_n FROM wc GROUP BY e)
 SELECT make_timestamp(e * 2000000) AS window_end, top_n, count(*)::INTEGER AS n_tied,
