@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -112,27 +112,36 @@ class LanguageModel:
         np.add.at(found, owner, np.log(np.maximum(total, 1e-300)))
         return found
 
-    def relearned(self, words: list[str], weight: np.ndarray, smooth: float = 0.1) -> LanguageModel:
-        """The model after one step of expectation maximisation on words with their counts in each language."""
-        words, owner = parts_of(words)
-        weight = weight[owner]
-        edges = self.edges(words)
-        forward = self.forward(words, edges)
-        lengths = np.array([len(w) for w in words])
-        whole = np.maximum(forward[lengths, np.arange(len(words))], 1e-300)
-        back = np.zeros_like(forward)
-        back[lengths, np.arange(len(words))] = 1
+    def blocks(self, words: list[str], weight: np.ndarray) -> list[tuple[list[str], np.ndarray, dict]]:
+        """The words' parts in blocks of about one length, with the words' counts and the pieces found in them."""
+        parts, owner = parts_of(words)
+        order = sorted(range(len(parts)), key=lambda i: len(parts[i]))
+        found = []
+        for at in range(0, len(order), SCORED_WORDS):
+            chosen = order[at:at + SCORED_WORDS]
+            block = [parts[i] for i in chosen]
+            found.append((block, weight[owner[chosen]], self.edges(block)))
+        return found
+
+    def relearned(self, blocks: list[tuple[list[str], np.ndarray, dict]], smooth: float = 0.1) -> LanguageModel:
+        """The model after one step of expectation maximisation on `blocks` of words with their counts in each language."""
         counts = np.full_like(self.probability, smooth)
-        for (end, length), (word, piece) in reversed(edges.items()):
-            through = back[end, word] * self.probability[piece]
-            share = forward[end - length, word] * through / whole[word] * weight[word]
-            for k in range(len(self.languages)):
-                counts[:, k] += np.bincount(piece, share[:, k], len(counts))
-            back[end - length, word] += through
+        for words, weight, edges in blocks:
+            forward, own = self.forward(words, edges), np.arange(len(words))
+            lengths = np.array([len(w) for w in words])
+            whole = np.maximum(forward[lengths, own], 1e-300)
+            back = np.zeros_like(forward)
+            back[lengths, own] = 1
+            for (end, length), (word, piece) in reversed(edges.items()):
+                through = back[end, word] * self.probability[piece]
+                share = forward[end - length, word] * through / whole[word] * weight[word]
+                for k in range(len(self.languages)):
+                    counts[:, k] += np.bincount(piece, share[:, k], len(counts))
+                back[end - length, word] += through
         counts[-1] = 0
         probability = counts / counts.sum(axis=0)
         probability[-1] = UNKNOWN
-        return LanguageModel(self.pieces, self.languages, probability)
+        return replace(self, probability=probability)
 
 
 class WordScores:
@@ -198,8 +207,9 @@ def learn_languages(docs: DataFrame, pieces: list[str], label_col: str = "lang",
     start = np.full((len(pieces) + 1, len(languages)), 1 / max(len(pieces), 1))
     start[-1] = UNKNOWN
     model = LanguageModel(pieces, languages, start)
+    blocks = model.blocks(words, weight)
     for _ in range(steps if words else 0):
-        model = model.relearned(words, weight)
+        model = model.relearned(blocks)
     return model
 
 
@@ -209,6 +219,8 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
     Each word counts with its probability under each language, summed over all its segmentations; all
     languages are equally likely beforehand and ties go to the first in order. A text that is null or has
     no letter is `UNDETERMINED` with score 0, as is every text if the model knows no language.
+
+    The column is marked as nondeterministic, so that a filter on it doesn't score every text a second time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept: list[WordScores] = []
@@ -226,4 +238,4 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
                 group, size = [], 0
         return pd.DataFrame(found + scores.judged(group), columns=["lang_pred", "score"])
 
-    return detect(F.col(text_col))
+    return detect.asNondeterministic()(F.col(text_col))
