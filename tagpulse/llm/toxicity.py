@@ -26,19 +26,38 @@ LEXICONS = {
     "french": "connard connasse abruti salaud crétin enculé ordure",
     "spanish": "gilipollas pendejo cabrón estúpido estúpida imbécil escoria",
 }
-#: Pattern voters, over the text in lower case.
+#: Pattern voters, over the text in lower case, each with the words of which any match has at least one.
 PATTERNS = {
-    "threat": r"\b(?:kill|hurt|hang) (?:you|yourself|them all)\b|\bdrop dead\b",
-    "dismissal": r"\bshut up\b|\bgo to hell\b|\bget lost\b",
-    "address": r"\byou(?: are|'re|) (?:a |an |all |such a |so )?(?:idiot|moron|loser|clown|stupid|pathetic|worthless|disgusting|scum|trash)",
+    "threat": ("kill hurt hang drop", r"\b(?:kill|hurt|hang) (?:you|yourself|them all)\b|\bdrop dead\b"),
+    "dismissal": ("shut go get", r"\bshut up\b|\bgo to hell\b|\bget lost\b"),
+    "address": ("you", r"\byou(?: are|'re|) (?:a |an |all |such a |so )?(?:idiot|moron|loser|clown|stupid|pathetic|worthless|disgusting|scum|trash)"),
 }
 #: Voters whose word stems are learned from labelled texts.
 LEARNED = 3
 VOTERS = [*LEXICONS, *PATTERNS, *(f"learned {i}" for i in range(LEARNED))]
 _LEXICONS = [frozenset(words.split()) for words in LEXICONS.values()]
-_PATTERNS = [re.compile(p) for p in PATTERNS.values()]
+_PATTERNS = [(frozenset(words.split()), re.compile(pattern)) for words, pattern in PATTERNS.values()]
 #: Lengths of stems, the beginnings of words that share an ending's place.
 STEMS = range(3, 10)
+#: Words whose terms a worker keeps before it starts anew.
+KEPT_WORDS = 500_000
+
+
+class Terms(dict):
+    """The term of each word met so far: its learned stem and a dash, or the word itself if it has none."""
+
+    def __init__(self, stems: dict[str, int]):
+        super().__init__()
+        self.stems, self.lengths = stems, sorted({len(s) for s in stems})
+
+    def __reduce__(self):
+        return Terms, (self.stems,)
+
+    def __missing__(self, word: str) -> str:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = term = next((word[:n] + "-" for n in self.lengths if word[:n] in self.stems), word)
+        return term
 
 
 @dataclass
@@ -48,25 +67,20 @@ class Voters:
     stems: dict[str, int]
 
     def __post_init__(self):
-        self.lengths = sorted({len(s) for s in self.stems})
+        self.known = Terms(self.stems)
 
-    def terms(self, lower: str) -> set[str]:
-        """The distinct words of a text in lower case; a word with a learned stem is only the stem and a dash."""
-        words = set(WORD.findall(lower))
-        stems, found = self.stems, set()
-        for n in self.lengths:
-            hit = {w for w in words if w[:n] in stems}
-            if hit:
-                found |= {w[:n] + "-" for w in hit}
-                words -= hit
-        return words | found
+    def terms(self, words: set[str]) -> set[str]:
+        """The terms of a text's distinct words in lower case; a word with a learned stem is only the stem and a dash."""
+        return set(map(self.known.__getitem__, words))
 
     def votes(self, text: str | None) -> int:
         """The voters that find a text toxic, as bits."""
         lower = (text or "").lower()
-        terms = self.terms(lower)
+        words = set(WORD.findall(lower))
+        terms = self.terms(words)
         learned = {self.stems[t[:-1]] for t in terms if t[-1] == "-"}
-        found = [not terms.isdisjoint(x) for x in _LEXICONS] + [bool(p.search(lower)) for p in _PATTERNS]
+        found = [not terms.isdisjoint(x) for x in _LEXICONS]
+        found += [not words.isdisjoint(cues) and bool(p.search(lower)) for cues, p in _PATTERNS]
         return sum(v << i for i, v in enumerate([*found, *(i in learned for i in range(LEARNED))]))
 
 
@@ -176,7 +190,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str | None) -> float:
-        terms = self.weights.keys() & self.voters.terms((text or "").lower())
+        terms = self.weights.keys() & self.voters.terms(set(WORD.findall((text or "").lower())))
         raw = self.intercept + sum(sorted(map(self.weights.__getitem__, terms)))
         return float(1 / (1 + np.exp(-np.clip(raw, -35, 35))))
 
@@ -203,7 +217,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     @F.pandas_udf("p double, terms array<string>")
     def labelled(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"p": model.posterior(np.array([voters.votes(t) for t in texts], dtype=np.int64)),
-                             "terms": [sorted(voters.terms(t.lower())) for t in texts]})
+                             "terms": [sorted(voters.terms(set(WORD.findall(t.lower())))) for t in texts]})
 
     # Copies of one text would tie all of its words to its label.
     sample = hashed_sample(docs, sample_rows, id_col, text_col).dropDuplicates(["text"]).select(labelled("text").alias("r")).select("r.*")
