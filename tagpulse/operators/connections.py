@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.operators.ordered import running_sum, with_bucket
+from tagpulse.functions.timebins import SECOND_US, micros, to_ts
+from tagpulse.operators.ordered import carry_next, running_sum, with_bucket
+
+# Silence after which a connection is cut: 15 seconds and one extension of 10.
+IDLE_TIMEOUT_SECONDS = 25
+# Order at equal times, so that messages at the accept and at the close count.
+_ACCEPT, _MESSAGE, _CLOSE = 0, 1, 2
 
 # Order of events at equal times: closes of connections opened earlier, then opens, then closes
 # of connections opened at that same time (zero-length connections).
@@ -49,3 +55,39 @@ def peak_connections(connections: DataFrame) -> DataFrame:
             .agg(first_peak.alias("p"), F.count(F.when(F.col("delta") == 1, 1)).alias("n_connections"))
             .select("device_id", (-F.col("p.neg")).alias("peak"), F.col("p.ts").alias("peak_ts"),
                     "n_connections"))
+
+
+def connection_timeout_audit(connections: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(conn_id, device_id, opened_at, closed_at, n_messages, timeout_ts)``: when the idle limit
+    should have cut each connection, and the socket messages of its device while it was open.
+
+    No message is paired with the connections around it. The message count is the difference of two
+    running counts. The first silence that is too long starts at the accept or at the first message
+    after it that no other one follows in time; later messages cannot start an earlier one.
+    """
+    limit = F.lit(IDLE_TIMEOUT_SECONDS * SECOND_US)
+    closed = F.when(F.col("closed_at") >= F.col("opened_at"), F.col("closed_at"))
+    heard = with_bucket(messages.where("channel = 'socket'").select("device_id", "ts", F.col("msg_id").alias("id")), "ts")
+    heard = carry_next(heard, ["device_id"], ["ts", "id"], F.col("ts"), "next_ts")
+    silent = F.col("next_ts").isNull() | (micros("next_ts") - micros("ts") > limit)
+    heard = heard.select("device_id", "ts", "id", F.lit(_MESSAGE).alias("side"), F.when(silent, F.col("ts")).alias("silent_from"))
+    ends = connections.select("device_id", F.col("conn_id").alias("id"), "opened_at", "closed_at", closed.alias("end"))
+    opens = ends.withColumn("ts", F.col("opened_at")).withColumn("side", F.lit(_ACCEPT))
+    closes = ends.where("end is not null").select("device_id", "id", F.col("end").alias("ts"), F.lit(_CLOSE).alias("side"))
+    log = with_bucket(heard.unionByName(opens, allowMissingColumns=True).unionByName(closes, allowMissingColumns=True), "ts")
+    keys, order, is_message = ["device_id"], ["ts", "side", "id"], F.col("side") == _MESSAGE
+    log = running_sum(log, keys, order, is_message.cast("long"), "seen")
+    log = carry_next(log, keys, order, F.when(is_message, F.col("ts")), "first_ts")
+    log = carry_next(log, keys, order, F.col("silent_from"), "silence_ts")
+    at_accept = F.max(F.when(F.col("side") == _ACCEPT, F.struct("opened_at", "closed_at", "end", "seen", "first_ts", "silence_ts")))
+    per_connection = (log.where(~is_message).groupBy("device_id", F.col("id").alias("conn_id"))
+                      .agg(at_accept.alias("a"), F.max(F.when(F.col("side") == _CLOSE, F.col("seen"))).alias("seen_at_close"))
+                      .select("device_id", "conn_id", "a.*", "seen_at_close"))
+    totals = heard.groupBy("device_id").agg(F.count(F.lit(1)).alias("total"))
+    too_long = lambda start, until: F.coalesce(micros(until) - micros(start) > limit, F.lit(True))
+    start = (F.when(too_long("opened_at", F.least("first_ts", "end")), F.col("opened_at"))
+             .when(F.col("silence_ts").isNotNull() & too_long("silence_ts", "end"), F.col("silence_ts")))
+    last = F.coalesce("seen_at_close", "total", F.lit(0))
+    return (per_connection.join(totals, "device_id", "left")
+            .select("conn_id", "device_id", "opened_at", "closed_at", (last - F.col("seen")).alias("n_messages"),
+                    to_ts(micros(start) + limit).alias("timeout_ts")))

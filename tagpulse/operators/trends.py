@@ -292,3 +292,34 @@ def rising_tags(posts: DataFrame, k: int = 10, time_col: str = "ts") -> DataFram
             .select(end_ts("e").alias("window_end"), F.col("rnk").cast("int"), "tag",
                     F.col("n").cast("long"), "prev_n", F.col("delta").cast("long")))
 
+
+def original_trends(posts: DataFrame, post_refs: DataFrame, time_col: str = "ts") -> DataFrame:
+    """``(window_end, top_tag, top_n, top_n_original, original_tag, original_n)`` for every window of the
+    spine: its leading hashtag over all posts, next to the leader among posts that are no reposts."""
+    reposts = post_refs.where("kind = 'repost'").select("post_id", F.lit(0).alias("original")).distinct()
+    panes = (tag_occurrences(posts, time_col, keep=("post_id",)).join(reposts, "post_id", "left")
+             .groupBy(pane_of(time_col).alias("pane"), "tag")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("original", F.lit(1))).alias("n_original")))
+    counts = spread_to_windows(panes).groupBy("e", "tag").agg(F.sum("n").alias("n"), F.sum("n_original").alias("n_original"))
+    lead = F.min(F.struct((-F.col("n")).alias("neg_n"), "tag", "n_original"))
+    original = F.min(F.when(F.col("n_original") > 0, F.struct((-F.col("n_original")).alias("neg_n"), "tag")))
+    leaders = counts.groupBy("e").agg(lead.alias("lead"), original.alias("original"))
+    return (window_spine(posts, time_col).join(leaders, "e", "left")
+            .select(end_ts("e").alias("window_end"), F.col("lead.tag").alias("top_tag"), (-F.col("lead.neg_n")).alias("top_n"),
+                    F.col("lead.n_original").alias("top_n_original"), F.col("original.tag").alias("original_tag"),
+                    (-F.col("original.neg_n")).alias("original_n")))
+
+
+def related_tags(posts: DataFrame) -> DataFrame:
+    """``(tag_a, tag_b, n_both, n_a, n_b, similarity)``: pairs of hashtags that posts hold together, and
+    the share of the posts with either that hold both. All deliveries of a post count as one."""
+    tags = (tag_occurrences(posts, "ts", keep=("post_id",)).groupBy("post_id")
+            .agg(F.sort_array(F.collect_set("tag")).alias("tags")))
+    posts_of = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (tags.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("at", "tag_a"))
+             .select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_both")))
+    return (pairs.join(posts_of.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(posts_of.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+            .select("tag_a", "tag_b", "n_both", "n_a", "n_b",
+                    (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("similarity")))

@@ -114,3 +114,15 @@ def active_connections(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_connections(spark: SparkSession, root: str) -> DataFrame:
     return connections.peak_connections(_t(spark, root, "connections"))
+
+
+def command_latency(spark: SparkSession, root: str) -> DataFrame:
+    return commands.command_latency(_t(spark, root, "messages"))
+
+
+def command_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    return commands.command_delivery_audit(_t(spark, root, "messages"), _t(spark, root, "device_events"))
+
+
+def connection_timeout_audit(spark: SparkSession, root: str) -> DataFrame:
+    return connections.connection_timeout_audit(_t(spark, root, "connections"), _t(spark, root, "messages"))

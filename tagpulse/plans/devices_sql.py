@@ -226,3 +226,47 @@ pk AS (SELECT device_id, active AS peak, ts AS peak_ts FROM act
        QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY active DESC, ts, cls, conn_id) = 1)
 SELECT device_id, peak::BIGINT AS peak, peak_ts::TIMESTAMP AS peak_ts, n_connections
 FROM pk JOIN (SELECT device_id, count(*) AS n_connections FROM connections GROUP BY 1) USING (device_id)"""
+
+
+COMMAND_LATENCY_SQL = "WITH " + _ROUTED + """,
+announced AS (
+  SELECT * FROM routed
+  WHERE try_cast(regexp_extract(text, '^([0-9]+)tweets analyzed in 10 seconds window$', 1) AS BIGINT) IS NOT NULL)
+SELECT a.msg_id, any_value(a.ts)::TIMESTAMP AS ts, any_value(a.device_id) AS device_id,
+       arg_min(c.msg_id, (c.ts, c.msg_id)) AS command_msg_id,
+       (epoch_us(min(c.ts)) - epoch_us(any_value(a.ts))) / 1e6 AS latency_seconds
+FROM announced a LEFT JOIN (SELECT * FROM routed WHERE command IS NOT NULL) c
+  ON c.device_id = a.device_id AND (c.ts, c.msg_id) > (a.ts, a.msg_id)
+GROUP BY a.msg_id"""
+
+COMMAND_DELIVERY_AUDIT_SQL = "WITH " + _ROUTED + """,
+links AS (SELECT * FROM device_events WHERE kind IN ('connected', 'disconnected')),
+volumes AS (SELECT * FROM device_events WHERE kind = 'volume' AND volume IS NOT NULL),
+sent AS (
+  SELECT *, coalesce((SELECT arg_max(l.kind, (l.ts, l.event_id)) FROM links l
+                      WHERE l.device_id = r.device_id AND l.ts <= r.ts) = 'connected', false) AS connected,
+         (SELECT arg_max(v.volume, (v.ts, v.event_id)) FROM volumes v
+          WHERE v.device_id = r.device_id AND v.ts <= r.ts) AS volume
+  FROM routed r WHERE command IS NOT NULL)
+SELECT msg_id, ts::TIMESTAMP AS ts, device_id, channel, command, connected, volume,
+       CASE WHEN NOT connected THEN 'disconnected' WHEN volume < 0.75 THEN 'low_volume' END AS blocked_by
+FROM sent"""
+
+# Every silence of every connection: from its accept or a message to the next message or its end.
+CONNECTION_TIMEOUT_AUDIT_SQL = """
+WITH spans AS (
+  SELECT *, CASE WHEN closed_at >= opened_at THEN closed_at END AS until FROM connections),
+starts AS (
+  SELECT conn_id, opened_at AS ts, until, 0 AS heard, -1 AS msg_id FROM spans
+  UNION ALL
+  SELECT conn_id, m.ts, until, 1, m.msg_id FROM spans s JOIN messages m
+    ON m.channel = 'socket' AND m.device_id = s.device_id AND m.ts >= opened_at AND (until IS NULL OR m.ts <= until)),
+silences AS (
+  SELECT *, coalesce(lead(ts) OVER (PARTITION BY conn_id ORDER BY ts, heard, msg_id), until) AS ends FROM starts),
+found AS (
+  SELECT conn_id, sum(heard)::BIGINT AS n_messages,
+         min(ts) FILTER (ends IS NULL OR epoch_us(ends) - epoch_us(ts) > 25000000) AS start
+  FROM silences GROUP BY conn_id)
+SELECT conn_id, device_id, opened_at::TIMESTAMP AS opened_at, closed_at::TIMESTAMP AS closed_at, n_messages,
+       make_timestamp(epoch_us(start) + 25000000) AS timeout_ts
+FROM spans JOIN found USING (conn_id)"""

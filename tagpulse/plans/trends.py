@@ -184,3 +184,11 @@ def approx_tag_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return feed.approx_arrival_lag_quantiles(_posts(spark, root))
+
+
+def original_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.original_trends(_posts(spark, root), read_table(spark, root, "post_refs"))
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    return trends.related_tags(_posts(spark, root))

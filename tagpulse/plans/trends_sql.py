@@ -261,3 +261,27 @@ SELECT make_timestamp(s.e * 2000000) AS window_end, coalesce(d.n_distinct, 0) AS
 FROM spine s
 LEFT JOIN (SELECT e, count(*) AS n_distinct FROM wc GROUP BY e) d USING (e)
 LEFT JOIN (SELECT e, tag, n FROM ranked WHERE rnk = 1) t USING (e)"""
+
+
+ORIGINAL_TRENDS_SQL = "WITH " + _TAGS + """,
+marked AS (
+  SELECT ts, tag, post_id NOT IN (SELECT post_id FROM post_refs WHERE kind = 'repost') AS original FROM tags),
+counts AS (
+  SELECT epoch_us(ts) // 2000000 + i AS e, tag, count(*) AS n, count(*) FILTER (original) AS n_original
+  FROM marked, range(1, 6) AS r(i) WHERE ts IS NOT NULL GROUP BY ALL),
+""" + _SPINE + """,
+a AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY e ORDER BY n DESC, tag) = 1),
+o AS (SELECT * FROM counts WHERE n_original > 0
+      QUALIFY row_number() OVER (PARTITION BY e ORDER BY n_original DESC, tag) = 1)
+SELECT make_timestamp(s.e * 2000000) AS window_end, a.tag AS top_tag, a.n AS top_n, a.n_original AS top_n_original,
+       o.tag AS original_tag, o.n_original AS original_n
+FROM spine s LEFT JOIN a USING (e) LEFT JOIN o USING (e)"""
+
+RELATED_TAGS_SQL = "WITH " + _TAGS + """,
+held AS (SELECT DISTINCT post_id, tag FROM tags WHERE ts IS NOT NULL),
+sizes AS (SELECT tag, count(*) AS n FROM held GROUP BY tag),
+pairs AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both
+  FROM held a JOIN held b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS similarity
+FROM pairs JOIN sizes a ON a.tag = tag_a JOIN sizes b ON b.tag = tag_b"""

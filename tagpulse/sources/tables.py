@@ -24,6 +24,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("lang", T.StringType()),
         T.StructField("text", T.StringType()),
     ]),
+    "post_refs": T.StructType([
+        T.StructField("post_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("ref_post_id", T.LongType()),
+    ]),
     "messages": T.StructType([
         T.StructField("msg_id", T.LongType()),
         T.StructField("ts", T.TimestampType()),

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["posts", "messages", "telemetry", "device_events", "connections", "track_terms"]
+TABLES = ["posts", "post_refs", "messages", "telemetry", "device_events", "connections", "track_terms"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

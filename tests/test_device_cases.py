@@ -198,3 +198,21 @@ def test_sessions_are_exact_when_thousands_of_messages_share_an_instant(spark):
         assert [r.n_messages for r in sessions.idle_sessions(m).collect()] == [4000, 4000]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_latency_with_ties_shared_commands_and_none(spark):
+    told = b"37tweets analyzed in 10 seconds window"
+    rows = [(1, at(0), 5, "socket", told), (2, at(0), 5, "socket", b"left"), (3, at(1), 5, "button", told),
+            (4, at(2), 5, "socket", told), (5, at(40.5), 5, "button", b"HEAD_UP"), (6, at(41), 5, "socket", told),
+            (7, at(42), 6, "socket", b"stop"), (8, at(43), 5, "socket", b"HEAD_UP")]
+    got = commands.command_latency(table(spark, "messages", rows)).collect()
+    assert {r.msg_id: (r.command_msg_id, r.latency_seconds) for r in got} == {
+        1: (2, 0.0), 3: (5, 39.5), 4: (5, 38.5), 6: (None, None)}
+
+
+def test_connection_timeouts_at_and_beyond_the_limit(spark):
+    heard = [(1, at(10), 5, "socket", None), (2, at(35), 5, "socket", b"x"), (3, at(36), 5, "button", b"LEFT")]
+    opened = [(1, 5, at(0), at(60)), (2, 5, at(0), at(61)), (3, 5, at(36), None), (4, 6, at(0), at(25)), (5, 5, at(10), at(10))]
+    got = connections.connection_timeout_audit(table(spark, "connections", opened), table(spark, "messages", heard)).collect()
+    assert {r.conn_id: (r.n_messages, naive(r.timeout_ts)) for r in got} == {
+        1: (2, None), 2: (2, naive(at(60))), 3: (0, naive(at(61))), 4: (0, None), 5: (1, None)}

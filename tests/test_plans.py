@@ -61,7 +61,7 @@ def test_per_window_results_are_reduced_before_shuffling_by_window(spark, data_d
 
 ORDERED_DEVICE_JOBS = ["low_volume_alerts", "robot_link_spans", "sensor_state_changes", "device_timeline",
                        "idle_sessions", "idle_alerts", "device_session_summary", "active_connections",
-                       "peak_connections"]
+                       "peak_connections", "command_latency", "command_delivery_audit", "connection_timeout_audit"]
 
 
 @pytest.mark.parametrize("name", ORDERED_DEVICE_JOBS)
