@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import approx, feed, keywords, trends
+from tagpulse.operators import approx, cascades, feed, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
 from tagpulse.sources.tables import read_if_present
+from tagpulse.streaming.workspace import new_run_dir
 
 #: Partitions of the stored posts table, by post id.
 POST_BUCKETS = 256
@@ -192,3 +193,8 @@ def original_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def related_tags(spark: SparkSession, root: str) -> DataFrame:
     return trends.related_tags(_posts(spark, root))
+
+
+def post_cascades(spark: SparkSession, root: str) -> DataFrame:
+    """Cascades of reposts and replies; intermediate tables lie under the session's shared folder."""
+    return cascades.post_cascades(_posts(spark, root), read_table(spark, root, "post_refs"), new_run_dir(spark, "post-cascades"))

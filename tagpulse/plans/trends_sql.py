@@ -285,3 +285,14 @@ pairs AS (
   FROM held a JOIN held b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY ALL)
 SELECT tag_a, tag_b, n_both, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS similarity
 FROM pairs JOIN sizes a ON a.tag = tag_a JOIN sizes b ON b.tag = tag_b"""
+
+POST_CASCADES_SQL = """
+WITH RECURSIVE refs AS (SELECT DISTINCT * FROM post_refs WHERE ref_post_id IS NOT NULL),
+below AS (
+  SELECT ref_post_id AS root, post_id, kind, 1 AS depth FROM refs WHERE ref_post_id NOT IN (SELECT post_id FROM refs)
+  UNION ALL
+  SELECT b.root, r.post_id, r.kind, b.depth + 1 FROM below b JOIN refs r ON r.ref_post_id = b.post_id)
+SELECT root AS root_post_id, count(DISTINCT b.post_id) AS n_posts,
+       count(DISTINCT b.post_id) FILTER (kind = 'repost') AS n_reposts, max(depth)::BIGINT AS max_depth,
+       count(DISTINCT author_id) AS n_authors
+FROM below b LEFT JOIN posts p ON p.post_id = b.post_id GROUP BY root"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import keywords, trends
 from tagpulse.operators.windows import tag_occurrences
+from tagpulse.operators.cascades import post_cascades
 
 from helpers import at, posts, table
 
@@ -309,3 +310,11 @@ def test_every_landed_file_is_checked_whatever_its_name(spark, scratch):
             _land(spark, folder, [1])
         with pytest.raises(ValueError):
             check_landed_schema(spark, folder, "posts")
+
+
+def test_cascades_follow_long_chains_and_drop_loops(spark, scratch):
+    chain = [(i + 1, "reply", i) for i in range(100, 140)]
+    refs = chain + [(2, "repost", 1), (2, "repost", 1), (3, "reply", 2), (4, "repost", 1),
+                    (10, "reply", 11), (11, "reply", 10), (12, "repost", 10), (13, "reply", 13), (14, "repost", None)]
+    got = post_cascades(posts(spark, [(2, 0, "a"), (3, 0, "b")]), table(spark, "post_refs", refs), f"{scratch}/steps").collect()
+    assert {tuple(r) for r in got} == {(1, 3, 2, 2, 1), (100, 40, 0, 40, 0)}
