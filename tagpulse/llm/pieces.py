@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 #: Stands for the white-space marker inside this module; UTF-8 has no such byte, so texts can hold the marker's own character.
@@ -21,7 +21,9 @@ CHUNK = re.compile(" +[^ ]*")
 SHORT = 48
 #: What a character without a piece costs beyond the worst piece.
 UNKNOWN_COST = 10.0
-KEPT_CHUNKS = 1_000_000
+#: Chunks whose ids a worker keeps before it starts anew, and characters of the texts that are cut together.
+KEPT_CHUNKS = 500_000
+GROUP_CHARS = 4_000_000
 
 
 def double_array(keys: dict[bytes, int]) -> tuple[list[int], list[int], list[int]]:
@@ -105,13 +107,13 @@ class PieceModel:
         arrays = double_array(self.searchable)
         # Padding lets a lookup run past the last node.
         self.base, self.check, self.values = (np.array(x + [-1] * 256, dtype=np.int32) for x in arrays)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def __getstate__(self):
         return self.__dict__ | {"known": {}}
 
-    def best(self, chunks: list[bytes]) -> list[tuple[int, ...]]:
-        """For each chunk, the ids of the segmentation with the highest sum of scores; ties go to the longer last piece.
+    def best(self, chunks: list[bytes]) -> list[bytes]:
+        """For each chunk, the ids (32 bits each) of the segmentation with the highest sum of scores; ties go to the longer last piece.
 
         All chunks walk the trie together: from every place that a segmentation reaches, one byte at a time.
         A character may also stand without a piece; its bytes are then pieces of their own.
@@ -151,11 +153,24 @@ class PieceModel:
                 ids += [piece] if piece >= 0 else [
                     self.searchable[SPACE] if b == SPACE[0] else self.byte_ids[b] for b in reversed(chunk[start:end])]
                 end = start
-            found.append(tuple(reversed(ids)))
+            found.append(array("i", reversed(ids)).tobytes())
         return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, with the marker of white space before it; none for an empty or null text."""
+        """The ids of each text, with the marker of white space before it; none for an empty or null text.
+
+        Texts are cut in groups of about `GROUP_CHARS`, so that memory does not grow with their number.
+        """
+        found, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= GROUP_CHARS:
+                found += self._encoded(group)
+                group, size = [], 0
+        return found + self._encoded(group)
+
+    def _encoded(self, texts: list[str | None]) -> list[np.ndarray]:
         known = self.known
         if len(known) > KEPT_CHUNKS:
             known.clear()
@@ -169,7 +184,7 @@ class PieceModel:
             at += len(part)
             marked = [(c if c[:1] == " " else " " + c).encode().replace(b" ", SPACE) for c in part]
             known.update(zip(part, self.best(marked)))
-        return [np.array(list(chain.from_iterable(map(known.__getitem__, chunks))), dtype=np.int32) for chunks in cut]
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in cut]
 
     def decode(self, ids) -> str:
         """The text of the ids: markers become spaces and the first one is dropped."""
@@ -179,7 +194,8 @@ class PieceModel:
 def piece_columns(spark: SparkSession, model: PieceModel):
     """Two column functions of the model: ``encode(text)``, an array of ids, and ``decode(ids)``, the text.
 
-    Decoding an encoded text gives it back exactly, whatever its characters. Null counts as empty.
+    Decoding an encoded text gives it back exactly, whatever its characters. Null counts as empty. The ids
+    are marked as nondeterministic, so that using them twice doesn't encode every text twice.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -191,7 +207,4 @@ def piece_columns(spark: SparkSession, model: PieceModel):
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([shared.value.decode(i if i is not None else ()) for i in ids], dtype=object)
 
-    def encoded(text: Column) -> Column:
-        return encode(text)
-
-    return encoded, decode
+    return encode.asNondeterministic(), decode
