@@ -23,7 +23,7 @@ SHORT = 48
 UNKNOWN_COST = 10.0
 #: Chunks whose ids a worker keeps before it starts anew, and characters of the texts that are cut together.
 KEPT_CHUNKS = 500_000
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 def double_array(keys: dict[bytes, int]) -> tuple[list[int], list[int], list[int]]:
