@@ -10,10 +10,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import cut_lineage, hashed_sample
+from tagpulse.llm.common import cut_lineage
 
 #: Classes and words in each: the words that the model predicts one by one.
 CLASSES, PER_CLASS = 48, 43
@@ -25,6 +26,10 @@ FEATURES = 3
 LOOKED_UP = 500_000
 #: Tokens that a task counts before it passes its counts on.
 HELD_COUNTS = 1_000_000
+#: Kinds of `context_counts` after those of the feature rows: where a class is chosen, and where a word of a class.
+CLASS_CONTEXT, WORD_CONTEXT = 2, 3
+#: Contexts that a task goes through in each round of fitting, and parts in which it sends its sums.
+TASK_CONTEXTS, SLICES = 500_000, 32
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -67,13 +72,30 @@ def feature_rows(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([before, skipped, before * 1_000_003 + skipped * 8191 + 7])
 
 
-def _hashed(keys: np.ndarray, rows: int) -> np.ndarray:
-    """Frequent tokens keep rows of their own, the others share the rest; each feature has its own rows."""
+def class_rows(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Row of each feature for the choice of a class. Frequent tokens keep rows of their own, the others share the rest."""
+    keys = feature_rows(ids, first)
     spread = (keys * np.int64(-7046029254386353131)) >> 40 & 0xFFFFFF
-    own = rows // 2
-    hashed = np.where(keys < own, keys, own + spread % (rows - own))
-    hashed[2] = spread[2] % rows
-    return hashed + np.arange(FEATURES)[:, None] * rows
+    own = CLASS_ROWS // 2
+    rows = np.where(keys < own, keys, own + spread % (CLASS_ROWS - own))
+    rows[2] = spread[2] % CLASS_ROWS
+    return rows
+
+
+def word_rows(rows: np.ndarray) -> np.ndarray:
+    """Row of each feature for the choice of a word, from that for the class: fewer tokens have rows of their own."""
+    own = WORD_ROWS // 2
+    found = np.where(rows < own, rows, own + rows % (WORD_ROWS - own))
+    found[2] = rows[2] % WORD_ROWS
+    return found
+
+
+def parts_of(ids: np.ndarray, first: np.ndarray, size: int = 8192) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of at most ``size`` tokens at a time, and their `class_rows`."""
+    for at in range(0, len(ids), size):
+        # Two tokens of context go before the part.
+        start = max(0, at - 2)
+        yield ids[at:at + size], class_rows(ids[start:at + size], first[start:at + size])[:, at - start:]
 
 
 @dataclass
@@ -95,59 +117,74 @@ class MaxentModel:
         return cls(np.log(classes / classes.sum()).astype("f4"), np.log(words / words.sum(axis=1, keepdims=True)).astype("f4"),
                    np.zeros((FEATURES * CLASS_ROWS, CLASSES + 1), "f4"), np.zeros((FEATURES * WORD_ROWS, CLASSES, PER_CLASS), "f4"))
 
-    def choices(self, ids: np.ndarray, first: np.ndarray):
-        """For tokens in order: class, its log probabilities, which are predicted, their place in the class and its log probabilities."""
-        keys = feature_rows(ids, first)
-        at_class, at_word = _hashed(keys, CLASS_ROWS), _hashed(keys, WORD_ROWS)
-        single = np.flatnonzero((ids >= 0) & (ids < PREDICTED))
-        chosen = np.where((ids >= 0) & (ids < PREDICTED), ids % CLASSES, CLASSES)
-        by_class = self.class_bias + sum(self.class_weights[rows] for rows in at_class)
-        kind = chosen[single]
-        by_word = self.word_bias[kind] + sum(self.word_weights[rows[single], kind] for rows in at_word)
-        for scores in (by_class, by_word):
-            scores -= scores.max(axis=1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return at_class, chosen, by_class, at_word, single, ids[single] // CLASSES, by_word
+    def of_classes(self, rows: np.ndarray) -> np.ndarray:
+        """Log probabilities of all classes for each column of `class_rows`."""
+        return _normed(self.class_bias + sum(self.class_weights[r + i * CLASS_ROWS] for i, r in enumerate(rows)))
+
+    def of_words(self, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Log probabilities of the words of class ``kind`` for each column of `word_rows`."""
+        return _normed(self.word_bias[kind] + sum(self.word_weights[r + i * WORD_ROWS, kind] for i, r in enumerate(rows)))
 
     def log10(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log10 probability of each token given those before it; of its class alone if it is not predicted by itself."""
-        found = np.empty(len(ids))
-        for at in range(0, len(ids), 8192):
-            # Two tokens of context go before the part.
-            start = max(0, at - 2)
-            _, chosen, by_class, _, single, place, by_word = self.choices(ids[start:at + 8192], first[start:at + 8192])
-            part = by_class[np.arange(len(chosen)), chosen].astype(np.float64)
-            part[single] += by_word[np.arange(len(single)), place]
-            found[at:at + 8192] = part[at - start:]
-        return found / math.log(10)
-
-    def gradient(self, ids: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """Observed and expected counts of both choices for every feature row; their difference is the gradient."""
-        sums = [np.zeros_like(w) for w in (self.class_weights, self.class_weights, self.word_weights, self.word_weights)]
-        for at in range(0, len(ids), 8192):
-            at_class, chosen, by_class, at_word, single, place, by_word = self.choices(ids[at:at + 8192], first[at:at + 8192])
-            for rows in at_class:
-                _add_rows(sums[1], rows, np.exp(by_class))
-                np.add.at(sums[0], (rows, chosen), 1)
-            for rows in at_word:
-                key = rows[single] * CLASSES + chosen[single]
-                _add_rows(sums[3].reshape(-1, PER_CLASS), key, np.exp(by_word))
-                np.add.at(sums[2].reshape(-1, PER_CLASS), (key, place), 1)
-        return sums
-
-    def stepped(self, sums: list[np.ndarray], smooth: float = 2.0) -> MaxentModel:
-        """The model after a step along the gradient, scaled per weight as in generalised iterative scaling."""
+        found = [np.zeros(0)]
+        for part, rows in parts_of(ids, first):
+            chosen, single = classes_of(part)
+            logs = self.of_classes(rows)[np.arange(len(part)), chosen].astype(np.float64)
+            logs[single] += self.of_words(word_rows(rows[:, single]), chosen[single])[np.arange(len(single)), part[single] // CLASSES]
+            found.append(logs)
+        return np.concatenate(found) / math.log(10)
+
+    def expected(self, sums: list[np.ndarray], kind: int, keys: np.ndarray, n: np.ndarray) -> None:
+        """Adds what the model expects after contexts that occur ``n`` times to the sums of classes and of words."""
+        by_class, by_word = sums[0].reshape(FEATURES, CLASS_ROWS, -1), sums[1].reshape(FEATURES, WORD_ROWS * CLASSES, -1)
+        for at in range(0, len(keys), 32_768):
+            key, times = keys[at:at + 32_768], n[at:at + 32_768, None]
+            if kind == CLASS_CONTEXT:
+                rows = _unpacked(key, CLASS_ROWS)
+                values = np.ascontiguousarray((np.exp(self.of_classes(rows)) * times).T)
+                for i, r in enumerate(rows):
+                    _add_rows(by_class[i], r, values)
+            else:
+                rows, chosen = _unpacked(key // CLASSES, WORD_ROWS), key % CLASSES
+                values = np.ascontiguousarray((np.exp(self.of_words(rows, chosen)) * times).T)
+                for i, r in enumerate(rows):
+                    _add_rows(by_word[i], r * CLASSES + chosen, values)
+
+    def stepped(self, seen: list[np.ndarray], expected: list[np.ndarray], smooth: float = 2.0) -> MaxentModel:
+        """The model after a step along the gradient, scaled per weight as in generalised iterative scaling.
+
+        The gradient is the difference of the ``seen`` and ``expected`` counts of classes and of words.
+        """
         step = lambda seen, expected: np.log((seen + smooth * 0.05) / (expected + smooth * 0.05)) * (expected / (expected + smooth)) / 2
-        return MaxentModel(self.class_bias, self.word_bias, self.class_weights + step(sums[0], sums[1]),
-                           self.word_weights + step(sums[2], sums[3]))
+        return MaxentModel(self.class_bias, self.word_bias, self.class_weights + step(seen[0], expected[0]),
+                           self.word_weights + step(seen[1], expected[1]))
+
+
+def classes_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each token, and where the tokens are that are predicted one by one."""
+    single = (ids >= 0) & (ids < PREDICTED)
+    return np.where(single, ids % CLASSES, CLASSES), np.flatnonzero(single)
 
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Adds each row of values to its row of the total."""
-    if len(rows):
-        order = np.argsort(rows, kind="stable")
-        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total[rows[order][starts]] += np.add.reduceat(values[order], starts, axis=0)
+def _normed(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def _packed(rows: np.ndarray, size: int) -> np.ndarray:
+    return (rows[0] * size + rows[1]) * size + rows[2]
+
+
+def _unpacked(keys: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([keys // size ** 2, keys // size % size, keys % size])
+
+
+def _add_rows(total: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    """Adds each row of values, given by columns, to its row of the total."""
+    for i, column in enumerate(columns):
+        total[:, i] += np.bincount(rows, column, len(total))
 
 
 def _placed(batch: pa.RecordBatch, column: int, places: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
@@ -159,56 +196,108 @@ def _placed(batch: pa.RecordBatch, column: int, places: dict[bytes, int]) -> tup
     return tokens, ids, np.cumsum(lengths) - lengths, lengths
 
 
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts and the sums of their counts."""
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
+def context_counts(docs: DataFrame, places: Broadcast, text_col: str) -> DataFrame:
+    """All that fitting needs to know of the texts: kind, key, n.
+
+    The first two kinds count how often a class or a word follows each feature row. The others count the
+    contexts in which a class, or a word of a class, is chosen: tokens with the same rows are one context.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.zeros(FEATURES * CLASS_ROWS * (CLASSES + 1), np.int64), np.zeros(FEATURES * WORD_ROWS * PREDICTED, np.int64)]
+        held = {CLASS_CONTEXT: [], WORD_CONTEXT: []}
+
+        def passed(kind: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(keys), 100_000):
+                part = keys[at:at + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), kind)), pa.array(part), pa.array(n[at:at + 100_000])],
+                                                 names=["kind", "key", "n"])
+
+        for whole in batches:
+            for begin in range(0, len(whole), 500):
+                _, ids, starts, _ = _placed(whole.slice(begin, 500), 0, places.value)
+                first = np.zeros(len(ids), bool)
+                first[starts] = True
+                for part, rows in parts_of(ids, first, 500_000):
+                    chosen, single = classes_of(part)
+                    kind, fewer = chosen[single], word_rows(rows[:, single])
+                    for i in range(FEATURES):
+                        np.add.at(seen[0], (rows[i] + i * CLASS_ROWS) * (CLASSES + 1) + chosen, 1)
+                        np.add.at(seen[1], ((fewer[i] + i * WORD_ROWS) * CLASSES + kind) * PER_CLASS + part[single] // CLASSES, 1)
+                    held[CLASS_CONTEXT].append(np.unique(_packed(rows, CLASS_ROWS), return_counts=True))
+                    held[WORD_CONTEXT].append(np.unique(_packed(fewer, WORD_ROWS) * CLASSES + kind, return_counts=True))
+                for kind, parts in held.items():
+                    if sum(len(k) for k, _ in parts) > 2 * HELD_COUNTS:
+                        parts[:] = [_counted(parts)]
+                        if len(parts[0][0]) > HELD_COUNTS:
+                            yield from passed(kind, *parts.pop())
+        for kind, parts in held.items():
+            if parts:
+                yield from passed(kind, *_counted(parts))
+        for kind, counts in enumerate(seen):
+            keys = np.flatnonzero(counts)
+            yield from passed(kind, keys, counts[keys])
+
+    return (docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, "kind long, key long, n long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+
+
 def _added(rows: pa.Table) -> pa.Table:
     """One row with the sum of the arrays of all rows."""
     total = sum(np.frombuffer(r.as_buffer(), "f4") for r in rows["sums"])
     return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, id_col: str, text_col: str,
-          sample_rows: int = 4000, rounds: int = 6, parts: int = 6) -> MaxentModel:
-    """Fits the features in ``rounds`` full passes over at most ``sample_rows`` documents.
+def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, text_col: str, rounds: int = 6) -> MaxentModel:
+    """Fits the features to all documents in ``rounds`` steps.
 
-    The sample lies in ``parts`` partitions. In each round every part sums its gradient under the current
-    weights, and one step is taken along the sum. A part's sums have a fixed size.
+    The texts are read once, for their `context_counts`. In each round tasks sum what the current weights
+    expect in all contexts, and one step is taken along the difference to what was seen. The sums have a fixed
+    size, and are sent in `SLICES`, so that no task adds up whole ones.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(places)
-    sample = cut_lineage(hashed_sample(docs, sample_rows, id_col, text_col).select("id", F.col("text").cast("binary").alias("text"))
-                         .repartition(parts, "id"))
+    counts = cut_lineage(context_counts(docs, shared, text_col))
+    shared.destroy()
+    shapes = [start.class_weights.shape, start.word_weights.shape]
+    seen = [np.zeros(shape, "f4") for shape in shapes]
+    for kind, total in enumerate(seen):
+        found = counts.filter(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("n").cast("float")).toArrow()
+        total.reshape(-1)[found["key"].to_numpy()] = found["n"].to_numpy()
+    contexts = counts.filter(F.col("kind") >= CLASS_CONTEXT)
+    contexts = contexts.coalesce(contexts.count() // TASK_CONTEXTS + 1)
     model = start
-    sums = [np.zeros(w.shape, "f4") for w in (model.class_weights, model.class_weights, model.word_weights, model.word_weights)]
-    for step in range(rounds):
+    for _ in range(rounds):
         current = spark.sparkContext.broadcast(model)
-        # What was observed is the same in every round.
-        sent = (1, 3) if step else (0, 1, 2, 3)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
+            sums = [np.zeros(shape) for shape in shapes]
             for batch in batches:
-                _, ids, starts, _ = _placed(batch, 1, shared.value)
-                first = np.zeros(len(ids), bool)
-                first[starts] = True
-                sums = current.value.gradient(ids, first)
-                total = sums if total is None else [a + b for a, b in zip(total, sums)]
-            if total:
-                yield pa.RecordBatch.from_arrays([pa.array(sent, pa.int64()), pa.array([total[i].tobytes() for i in sent], pa.binary())],
-                                                 names=["part", "sums"])
-
-        for row in sample.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect():
-            sums[row["part"]] = np.frombuffer(row["sums"], "f4").reshape(sums[row["part"]].shape)
-        model = model.stepped(sums)
+                kinds, keys, n = (c.to_numpy() for c in batch.columns)
+                for kind in (CLASS_CONTEXT, WORD_CONTEXT):
+                    current.value.expected(sums, kind, keys[kinds == kind], n[kinds == kind])
+            slices = np.array_split(np.concatenate([s.reshape(-1) for s in sums]).astype("f4"), SLICES)
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array([s.tobytes() for s in slices], pa.binary())],
+                                             names=["part", "sums"])
+
+        rows = contexts.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect()
+        sums = np.concatenate([np.frombuffer(r["sums"], "f4") for r in sorted(rows, key=lambda r: r["part"])])
+        model = model.stepped(seen, [s.reshape(shape) for s, shape in zip(np.split(sums, [seen[0].size]), shapes)])
         current.destroy()
-    shared.destroy()
     return model
 
 
 def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          sample_rows: int = 4000, rounds: int = 6) -> DataFrame:
+                          rounds: int = 6) -> DataFrame:
     """Log10 probability of every whole text: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
-    All tokens of ``training`` are counted. ``base_score`` is the smoothed unigram probability from these
-    counts. ``score`` is the maximum-entropy model's: it chooses a class of words given the two tokens before,
+    Both scores learn from all texts of ``training``. ``base_score`` is the smoothed unigram probability from
+    the counts of its tokens. ``score`` is the maximum-entropy model's: it chooses a class of words given the two tokens before,
     then a word of the class. All but the `PREDICTED` most frequent tokens form one class, in which they have
     their smoothed unigram share. Both therefore add up to 1 over the known tokens and one for all unknown.
 
@@ -224,7 +313,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     n = common["n"].to_numpy(dtype=np.float64)
     mass = total + 0.5 * (distinct + 1)
     others = mass - float((n[:PREDICTED] + 0.5).sum())
-    model = train(training, places, MaxentModel.start(n[:PREDICTED] + 0.5, others), id_col, text_col, sample_rows, rounds)
+    model = train(training, places, MaxentModel.start(n[:PREDICTED] + 0.5, others), text_col, rounds)
     shared = spark.sparkContext.broadcast((places, np.log10(n + 0.5), model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

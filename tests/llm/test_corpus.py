@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm import exact_dedup, graph, language, nearest, packing, pieces, private_data, quality, simhash, toxicity
@@ -188,3 +189,12 @@ def test_language_model_counts_exactly_and_beats_single_words(spark):
         assert math.isclose(got[i].base_score, want) and got[i].train_tokens == n
         assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(x in counts for x in tokens))
     assert sum(got[i].score for i in range(40, 60)) > sum(got[i].base_score for i in range(40, 60))
+
+
+def test_language_model_learns_pairs_from_every_text(spark):
+    # The pair stands only in the texts that come last by the hash of their ids, after many others.
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+    table = spark.range(4300).withColumnRenamed("id", "doc_id").withColumn("last", F.row_number().over(order) > 4000)
+    text = F.when(F.col("last"), F.repeat(F.lit("zig zag "), 20)).otherwise(F.repeat(F.lit("red fox blue whale "), 5))
+    got = language_model_scores(docs(spark, ["zig zag " * 20]), table.withColumn("text", text)).first()
+    assert got.score > got.base_score + 5
