@@ -16,9 +16,15 @@ END_ID = 1
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language can't be told; fills in a missing ``lang``."""
+    """Drops documents without any letter, whose language can't be told; fills in a missing ``lang``.
+
+    If no document has a ``lang`` to learn from, it stays null.
+    """
     pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    found = docs.withColumn("_found", language.detect_language(docs, language.learn_languages(docs, pieces))["lang_pred"])
+    model = language.learn_languages(docs, pieces)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language.detect_language(docs, model)["lang_pred"])
     return (found.filter(F.col("_found") != language.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns))
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagpulse.llm import exact_dedup, graph, language, nearest, packing, pieces, private_data, quality, simhash, toxicity
 from tagpulse.llm.byte_bpe import ByteBpe
 from tagpulse.llm.language_model import language_model_scores, tokens_of
@@ -198,3 +199,9 @@ def test_language_model_learns_pairs_from_every_text(spark):
     text = F.when(F.col("last"), F.repeat(F.lit("zig zag "), 20)).otherwise(F.repeat(F.lit("red fox blue whale "), 5))
     got = language_model_scores(docs(spark, ["zig zag " * 20]), table.withColumn("text", text)).first()
     assert got.score > got.base_score + 5
+
+
+def test_documents_stay_if_none_has_a_language(spark, tokenizers):
+    table = docs(spark, ["some words", "ñ", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.identify_languages(spark, table, "")
+    assert got.columns == table.columns and {(r.doc_id, r.lang) for r in got.collect()} == {(0, None), (1, None)}
