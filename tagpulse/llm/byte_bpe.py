@@ -23,10 +23,11 @@ def _byte_of_char() -> dict[str, int]:
 class ByteBpe:
     """Token bytes and their ids, small enough to broadcast; `encode` gives the ids of a text.
 
-    Strings that look like special tokens are ordinary text.
+    A string that the file lists as an added token, such as ``<|endoftext|>``, is one token wherever it stands.
     """
 
     ranks: dict[bytes, int]
+    added: dict[str, int]
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -34,13 +35,13 @@ class ByteBpe:
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
         byte = _byte_of_char()
-        special = {t["content"] for t in content["added_tokens"]}
-        return cls({bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special})
+        added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        return cls({bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}, added)
 
     def __getstate__(self):
-        return {"ranks": self.ranks}
+        return {"ranks": self.ranks, "added": self.added}
 
     def encode(self, text: str) -> np.ndarray:
         if "_encoding" not in self.__dict__:
-            self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
+            self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.added)
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")

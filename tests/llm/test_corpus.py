@@ -109,8 +109,9 @@ def test_packing_loses_no_token_and_pads_nothing(spark, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    rows = packing.pack(docs(spark, ODD), ByteBpe.from_file(path), 1, capacity=256, group_tokens=5000).collect()
-    for i, text in enumerate(ODD):
+    texts = ODD + ["one<|endoftext|> two <|endoftext|><|endoftext|>\n", "<|endoftext|", "<|endoftext|>"]
+    rows = packing.pack(docs(spark, texts), ByteBpe.from_file(path), 1, capacity=256, group_tokens=5000).collect()
+    for i, text in enumerate(texts):
         mine = sorted((r.start, r.length, bytes(r.tokens)) for r in rows if r.doc_id == i)
         ids = np.frombuffer(b"".join(m[2] for m in mine), "<u4").tolist()
         assert ids == plain.encode(text or "", add_special_tokens=False).ids + [1]
