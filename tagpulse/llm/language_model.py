@@ -20,7 +20,7 @@ from tagpulse.llm.common import cut_lineage
 CLASSES, PER_CLASS = 48, 43
 PREDICTED = CLASSES * PER_CLASS
 #: Hash rows of a feature for the choice of a class, and for that of a word in its class.
-CLASS_ROWS, WORD_ROWS = 2048, 128
+CLASS_ROWS, WORD_ROWS = 4096, 256
 FEATURES = 3
 #: Tokens more frequent than one in this many are looked up in tasks; so there are at most as many. The others are joined.
 LOOKED_UP = 500_000
@@ -29,7 +29,7 @@ HELD_COUNTS = 1_000_000
 #: Kinds of `context_counts` after those of the feature rows: where a class is chosen, and where a word of a class.
 CLASS_CONTEXT, WORD_CONTEXT = 2, 3
 #: Contexts that a task goes through in each round of fitting, and parts in which it sends its sums.
-TASK_CONTEXTS, SLICES = 500_000, 32
+TASK_CONTEXTS, SLICES = 2_000_000, 16
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -269,25 +269,32 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, text_co
     for kind, total in enumerate(seen):
         found = counts.filter(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("n").cast("float")).toArrow()
         total.reshape(-1)[found["key"].to_numpy()] = found["n"].to_numpy()
-    contexts = counts.filter(F.col("kind") >= CLASS_CONTEXT)
-    contexts = contexts.coalesce(contexts.count() // TASK_CONTEXTS + 1)
+    # A task sees contexts of one kind, so it sends the sums of that kind only.
+    of_kind = [counts.filter(F.col("kind") == kind) for kind in (CLASS_CONTEXT, WORD_CONTEXT)]
+    by_class, by_word = (c.coalesce(c.count() // TASK_CONTEXTS + 1) for c in of_kind)
+    contexts = by_class.unionAll(by_word)
     model = start
     for _ in range(rounds):
         current = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros(shape) for shape in shapes]
+            sums, met = [np.zeros(shape) for shape in shapes], set()
             for batch in batches:
                 kinds, keys, n = (c.to_numpy() for c in batch.columns)
-                for kind in (CLASS_CONTEXT, WORD_CONTEXT):
+                for kind in np.unique(kinds).tolist():
+                    met.add(kind - CLASS_CONTEXT)
                     current.value.expected(sums, kind, keys[kinds == kind], n[kinds == kind])
-            slices = np.array_split(np.concatenate([s.reshape(-1) for s in sums]).astype("f4"), SLICES)
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array([s.tobytes() for s in slices], pa.binary())],
-                                             names=["part", "sums"])
+            for i in met:
+                slices = np.array_split(sums[i].astype("f4").reshape(-1), SLICES)
+                yield pa.RecordBatch.from_arrays([pa.array(range(i * SLICES, (i + 1) * SLICES), pa.int64()),
+                                                  pa.array([s.tobytes() for s in slices], pa.binary())], names=["part", "sums"])
 
         rows = contexts.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect()
-        sums = np.concatenate([np.frombuffer(r["sums"], "f4") for r in sorted(rows, key=lambda r: r["part"])])
-        model = model.stepped(seen, [s.reshape(shape) for s, shape in zip(np.split(sums, [seen[0].size]), shapes)])
+        sums = [np.zeros(shape, "f4") for shape in shapes]
+        for row in rows:
+            kind, part = divmod(row["part"], SLICES)
+            np.array_split(sums[kind].reshape(-1), SLICES)[part][:] = np.frombuffer(row["sums"], "f4")
+        model = model.stepped(seen, sums)
         current.destroy()
     return model
 

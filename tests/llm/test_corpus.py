@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tagpulse.llm import exact_dedup, graph, language, nearest, packing, pieces, private_data, quality, simhash, toxicity
 from tagpulse.llm.byte_bpe import ByteBpe
+from tagpulse.llm import language_model
 from tagpulse.llm.language_model import language_model_scores, tokens_of
 
 ODD = ["", None, " ", "a", "a", "A  b\tc", "A b c", "x" * 70_000, "😀 ▁ naïve\n\n  q", "1 2 3", "word " * 3000]
@@ -206,3 +207,9 @@ def test_documents_stay_if_none_has_a_language(spark, tokenizers):
     table = docs(spark, ["some words", "ñ", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
     got = corpus_pipeline.identify_languages(spark, table, "")
     assert got.columns == table.columns and {(r.doc_id, r.lang) for r in got.collect()} == {(0, None), (1, None)}
+
+
+def test_frequent_tokens_have_feature_rows_of_their_own():
+    rows = language_model.class_rows(np.arange(5000), np.zeros(5000, bool))
+    for found, own in ((rows[0], 2040), (language_model.word_rows(rows)[0], 120)):
+        assert len(set(found[1:own])) == own - 1 and not set(found[1:own]) & set(found[3000:])
