@@ -36,6 +36,7 @@ PATTERNS = {
 LEARNED = 3
 VOTERS = [*LEXICONS, *PATTERNS, *(f"learned {i}" for i in range(LEARNED))]
 _LEXICONS = [frozenset(words.split()) for words in LEXICONS.values()]
+_LISTED = frozenset().union(*_LEXICONS)
 _PATTERNS = [(frozenset(words.split()), re.compile(pattern)) for words, pattern in PATTERNS.values()]
 #: Lengths of stems, the beginnings of words that share an ending's place.
 STEMS = range(3, 10)
@@ -70,8 +71,13 @@ class Voters:
         self.known = Terms(self.stems)
 
     def terms(self, words: set[str]) -> set[str]:
-        """The terms of a text's distinct words in lower case; a word with a learned stem is only the stem and a dash."""
-        return set(map(self.known.__getitem__, words))
+        """The terms of a text's distinct words in lower case; a word with a learned stem is only the stem and a dash.
+
+        Words of the lexicons also add a term for the first and one for the second of them, so rare ones count too.
+        """
+        found = set(map(self.known.__getitem__, words))
+        found.update(("1 listed", "2 listed")[:len(words & _LISTED)])
+        return found
 
     def votes(self, text: str | None) -> int:
         """The voters that find a text toxic, as bits."""

@@ -16,6 +16,7 @@ import corpus_pipeline
 from tagpulse.llm import exact_dedup, graph, language, nearest, packing, pieces, private_data, quality, simhash, toxicity
 from tagpulse.llm.byte_bpe import ByteBpe
 from tagpulse.llm import language_model
+from tagpulse.llm.logistic import fit_logistic
 from tagpulse.llm.language_model import language_model_scores, tokens_of
 
 ODD = ["", None, " ", "a", "a", "A  b\tc", "A b c", "x" * 70_000, "😀 ▁ naïve\n\n  q", "1 2 3", "word " * 3000]
@@ -213,3 +214,12 @@ def test_frequent_tokens_have_feature_rows_of_their_own():
     rows = language_model.class_rows(np.arange(5000), np.zeros(5000, bool))
     for found, own in ((rows[0], 2040), (language_model.word_rows(rows)[0], 120)):
         assert len(set(found[1:own])) == own - 1 and not set(found[1:own]) & set(found[3000:])
+
+
+def test_logistic_regression_ends_at_the_least_loss():
+    rng = np.random.default_rng(4)
+    x = (rng.random((900, 300)) < 0.3).astype("f4")
+    target = (x[:, :3].sum(axis=1) >= 2).astype(float)
+    weights = fit_logistic(x, target, penalty=2e-4)
+    p = 1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))
+    assert np.abs(x.T @ (p - target) / len(x) + 4e-4 * weights[:-1]).max() < 1e-4
