@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import exact_dedup, language, nearest, packing, pieces, private_data, quality, simhash, toxicity
+from tagpulse.llm import (
+    exact_dedup, hard_negatives, language, lexical_search, minhash, nearest, packing, pieces, private_data, quality,
+    simhash, toxicity)
 from tagpulse.llm.byte_bpe import ByteBpe
 from tagpulse.llm.common import in_fold
 from tagpulse.llm.language_model import language_model_scores
@@ -99,3 +101,20 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.learn_languages(docs.filter(~held_out), language.read_pieces(_tokenizer("byte_bpe_multi_50k.tiktoken")))
     return (docs.select("doc_id", held_out.alias("held_out"), language.detect_language(docs, model).alias("r"))
             .select("doc_id", "held_out", "r.*"))
+
+
+def shingle_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that have at least 85 % of their five-word shingles in common."""
+    return minhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find copies of it in the corpus."""
+    return lexical_search.lexical_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after every seventh label is moved on by one to simulate noisy labels."""
+    vectors = _table(spark, root, "embeddings")
+    vectors = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(vectors, vectors.filter("vec_id % 50 = 0"))
