@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import approx, cascades, feed, keywords, trends
+from tagpulse.operators import approx, cascades, feed, influence, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
@@ -198,3 +198,8 @@ def related_tags(spark: SparkSession, root: str) -> DataFrame:
 def post_cascades(spark: SparkSession, root: str) -> DataFrame:
     """Cascades of reposts and replies; intermediate tables lie under the session's shared folder."""
     return cascades.post_cascades(_posts(spark, root), read_table(spark, root, "post_refs"), new_run_dir(spark, "post-cascades"))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of every author who reposts or is reposted; rounds lie under the session's shared folder."""
+    return influence.author_influence(_posts(spark, root), read_table(spark, root, "post_refs"), new_run_dir(spark, "author-influence"))
