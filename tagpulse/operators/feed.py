@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.timebins import SECOND_US, WINDOW_US, duration_seconds, floor_to
+from tagpulse.sources import SCHEMAS
+from tagpulse.sources.keyed_table import KeyedTable
 
-POST_COLUMNS = ["post_id", "ts", "received_at", "author_id", "lang", "text"]
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 
@@ -39,16 +40,14 @@ def earliest_per_post(rows: DataFrame) -> DataFrame:
                                                      "r.author_id", "r.lang", "r.text")
 
 
-def ingest_posts(landed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The clean posts table: one row per post id with a valid row, its earliest delivery.
+def ingest_posts(landed: DataFrame) -> DataFrame:
+    """The clean posts table: one row per post id with a valid row, its earliest delivery."""
+    return earliest_per_post(valid_posts(landed))
 
-    ``existing`` is the current table; merging landed rows into it is idempotent, so rerunning on
-    the same or re-landed files leaves the table unchanged.
-    """
-    rows = valid_posts(landed).select(*POST_COLUMNS)
-    if existing is not None:
-        rows = rows.unionByName(existing.select(*POST_COLUMNS))
-    return earliest_per_post(rows)
+
+def stored_posts(spark: SparkSession, path: str, buckets: int = 256) -> KeyedTable:
+    """The clean posts table kept at ``path``. Merging valid landed rows again leaves it unchanged."""
+    return KeyedTable(spark, path, SCHEMAS["posts"], "post_id", earliest_per_post, buckets)
 
 
 def duplicate_deliveries(posts: DataFrame) -> DataFrame:

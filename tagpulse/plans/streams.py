@@ -13,8 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.feed import stored_posts
 from tagpulse.operators.keywords import load_terms
-from tagpulse.functions.codes import sensor_flags
+from tagpulse.operators.telemetry import latest_sensor_state
 from tagpulse.functions.tags import hashtags
 from tagpulse.functions.timebins import SECOND_US
 from tagpulse.sources import read_landed_stream, read_table
@@ -75,29 +76,20 @@ def decode_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Device sensor-state table kept by upserting the streaming per-device latest report."""
+    """Device state table with each robot's latest sensor indicators, merged from the telemetry stream."""
     run = new_run_dir(spark, "sensor_state")
-    changes = sd.sensor_state_changes(read_landed_stream(spark, root, "telemetry"))
-
-    def start(trigger):
-        return (changes.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{run}/checkpoint").trigger(**trigger)
-                .foreachBatch(lambda df, bid: si.write_partition(df, f"{run}/changes", bid)).start())
-    replay.run_to_end(start)
-    latest = (spark.read.parquet(f"{run}/changes").groupBy("device_id")
-              .agg(F.max("l").alias("l")))
-    return latest.select("device_id", F.col("l.ts").alias("ts"), F.col("l.event_id").alias("event_id"),
-                         *sensor_flags(F.col("l.code"))).select(
-        "device_id", "ts", "event_id", "edge", "chest_20cm", "chest_50cm", "chest_100cm")
+    reports = read_landed_stream(spark, root, "telemetry", FILES_PER_BATCH)
+    replay.run_to_end(lambda trigger: sd.start_sensor_state(reports, f"{run}/reports", f"{run}/checkpoint", trigger))
+    return latest_sensor_state(sd.stored_sensor_reports(spark, f"{run}/reports").read())
 
 
 def ingest_posts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Clean posts table maintained from the landed post stream (see ``streaming.ingest``)."""
     run = new_run_dir(spark, "ingest_posts")
-    posts = read_landed_stream(spark, root, "posts")
+    posts = read_landed_stream(spark, root, "posts", FILES_PER_BATCH)
     replay.run_to_end(lambda trigger: si.start_ingest(
-        posts, f"{run}/changes", f"{run}/quarantine", f"{run}/checkpoint", trigger))
-    return si.posts_table(spark, f"{run}/changes")
+        posts, f"{run}/posts", f"{run}/quarantine", f"{run}/checkpoint", trigger))
+    return stored_posts(spark, f"{run}/posts", buckets=64).read()
 
 
 def _announcer(spark: SparkSession, root: str, job: str, send: Sender | None,

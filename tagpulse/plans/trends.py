@@ -9,12 +9,8 @@ from tagpulse.operators import approx, cascades, feed, influence, keywords, tren
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
-from tagpulse.sources.tables import read_if_present
 from tagpulse.streaming.workspace import new_run_dir
 
-#: Partitions of the stored posts table, by post id.
-POST_BUCKETS = 256
-
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "posts")
@@ -149,11 +145,10 @@ def ingest_posts(spark: SparkSession, root: str, table: str | None = None,
                  quarantine: str | None = None) -> DataFrame:
     """The clean posts table built from the landed rows (see ``feed.ingest_posts``).
 
-    Landed files must carry the fixed posts schema. With ``table``, the landed rows are merged into
-    the posts table at that path, which lies in ``POST_BUCKETS`` partitions by post id. Only the
-    buckets that receive posts are read and rewritten, so a load costs what it touches and a rerun
-    leaves the content unchanged. A table that can't be read is an error and stays as it is. With
-    ``quarantine``, invalid rows are written there with their reason.
+    Landed files must carry the fixed posts schema. With ``table``, valid rows are merged into the table
+    at that path: a load costs what its posts' buckets hold, a rerun leaves the content unchanged, and a
+    load that fails leaves the table as it was. With ``quarantine``, invalid rows are written there with
+    their reason.
     """
     check_landed_schema(spark, root, "posts")
     landed = _posts(spark, root)
@@ -161,14 +156,9 @@ def ingest_posts(spark: SparkSession, root: str, table: str | None = None,
         write_table(feed.invalid_posts(landed), quarantine)
     if not table:
         return feed.ingest_posts(landed)
-    bucket = F.pmod("post_id", F.lit(POST_BUCKETS)).cast("int")
-    current = read_if_present(spark, table)
-    if current is not None:
-        touched = [r[0] for r in feed.ingest_posts(landed).select(bucket).distinct().collect()]
-        current = current.where(F.col("bucket").isin(touched)).drop("bucket")
-    (feed.ingest_posts(landed, current).withColumn("bucket", bucket).repartition("bucket")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-    return spark.read.parquet(table).drop("bucket")
+    stored = feed.stored_posts(spark, table)
+    stored.merge(feed.valid_posts(landed))
+    return stored.read()
 
 
 def approx_window_distinct_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -16,6 +16,8 @@ from tagpulse.functions.codes import is_sensor
 from tagpulse.operators.commands import route_commands
 from tagpulse.operators.telemetry import decode
 from tagpulse.operators.sessions import IDLE_GAP_US, IDLE_WARN_US
+from tagpulse.sources import SCHEMAS
+from tagpulse.sources.keyed_table import KeyedTable
 
 def command_log(messages: DataFrame) -> DataFrame:
     """Streaming command log: a per-row projection, appended exactly once by a file sink."""
@@ -32,14 +34,24 @@ def decoded_events(telemetry: DataFrame) -> DataFrame:
     return decode(telemetry.dropDuplicates(["event_id"]))
 
 
-def sensor_state_changes(telemetry: DataFrame) -> DataFrame:
-    """Per device, the latest sensor report ``(ts, event_id, code)`` seen so far (update mode).
+def latest_reports(telemetry: DataFrame) -> DataFrame:
+    """Each device's latest row, ties to the larger event id."""
+    return (telemetry.groupBy("device_id").agg(F.max(F.struct("ts", "event_id", "code")).alias("l"))
+            .select("l.event_id", "l.ts", "device_id", "l.code"))
 
-    The state store keeps one row per device; late reports older than the stored one leave it
-    unchanged because the state is a maximum.
-    """
-    return (telemetry.where(is_sensor())
-            .groupBy("device_id").agg(F.max(F.struct("ts", "event_id", "code")).alias("l")))
+
+def stored_sensor_reports(spark: SparkSession, path: str, buckets: int = 16) -> KeyedTable:
+    """The table at ``path`` with the latest sensor report of each device. Older reports that arrive late,
+    and rows merged again, change nothing."""
+    return KeyedTable(spark, path, SCHEMAS["telemetry"], "device_id", latest_reports, buckets)
+
+
+def start_sensor_state(telemetry: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Merge the sensor reports of a telemetry stream into `stored_sensor_reports`; returns the ``StreamingQuery``."""
+    table = stored_sensor_reports(telemetry.sparkSession, path)
+    return (telemetry.where(is_sensor()).writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"}))
+            .foreachBatch(lambda reports, _: table.merge(reports)).start())
 
 
 def session_windows(messages: DataFrame, watermark: str = "5 minutes",

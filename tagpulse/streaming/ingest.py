@@ -1,54 +1,40 @@
 """Continuous ingestion of landed post files into the clean posts table.
 
-Each micro-batch appends its quarantined rows to the quarantine table and its earliest valid
-delivery of every post id to the table's change log; both writes replace their ``batch_id``
-partition, so a replayed micro-batch rewrites the same files. The posts table is the earliest
-logged delivery per post id, whatever the order in which files landed and however late a
-redelivery comes. No state store is involved: the stream keeps no per-post state, and the log
-grows only by the redeliveries that land.
+Each micro-batch replaces its own partition of the quarantine table and merges its valid rows into the
+stored posts table, which holds the earliest delivery of every post. Merging is repeatable, so a micro-batch
+that runs again after a failure changes nothing, and a redelivery hours later adds no row. The stream
+itself keeps no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.operators.feed import earliest_per_post, invalid_posts, valid_posts
-
-
-def write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the Parquet table at ``path`` with ``df``."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def posts_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The clean posts table from its change log: per post id, its earliest delivery."""
-    changes = spark.read.parquet(changes_path)
-    first = F.min(F.struct("received_at", "ts", "author_id", "lang", "text")).alias("r")
-    return (changes.groupBy("post_id").agg(first)
-            .select("post_id", "r.ts", "r.received_at", "r.author_id", "r.lang", "r.text"))
+from tagpulse.operators.feed import invalid_posts, stored_posts, valid_posts
 
 
 class IngestBatchWriter:
-    """``foreachBatch`` handler: quarantine invalid rows, log the earliest valid deliveries."""
+    """``foreachBatch`` handler: quarantine invalid rows, merge the valid ones."""
 
-    def __init__(self, changes_path: str, quarantine_path: str) -> None:
-        self.changes_path = changes_path
-        self.quarantine_path = quarantine_path
+    def __init__(self, posts_path: str, quarantine_path: str, buckets: int) -> None:
+        self.posts_path, self.quarantine_path, self.buckets = posts_path, quarantine_path, buckets
+        self.table = None
 
     def __call__(self, landed: DataFrame, batch_id: int) -> None:
+        self.table = self.table or stored_posts(landed.sparkSession, self.posts_path, self.buckets)
         landed = landed.persist()
         try:
-            write_partition(invalid_posts(landed), self.quarantine_path, batch_id)
-            write_partition(earliest_per_post(valid_posts(landed)), self.changes_path, batch_id)
+            (invalid_posts(landed).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine_path))
+            self.table.merge(valid_posts(landed))
         finally:
             landed.unpersist()
 
 
-def start_ingest(posts: DataFrame, changes_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: dict | None = None):
+def start_ingest(posts: DataFrame, posts_path: str, quarantine_path: str, checkpoint: str,
+                 trigger: dict | None = None, buckets: int = 64):
     """Start ingestion of a posts stream; returns the ``StreamingQuery``."""
     return (posts.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .foreachBatch(IngestBatchWriter(changes_path, quarantine_path)).start())
+            .foreachBatch(IngestBatchWriter(posts_path, quarantine_path, buckets)).start())

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tagpulse.operators import telemetry, trends
+from tagpulse.operators.feed import stored_posts
 from tagpulse.sources import read_landed_stream
 from tagpulse.streaming import devices as sd
 from tagpulse.streaming import ingest as si
@@ -178,15 +179,10 @@ def test_sensor_state_upsert_keeps_newest_report(spark, scratch):
     land(spark, land_dir, "telemetry", [(1, at(10), 9, 0x81), (2, at(5), 8, 0x8F)])
     land(spark, land_dir, "telemetry", [(3, at(2), 9, 0x80), (4, at(20), 8, 0x80)])
 
-    def start(trigger):
-        changes = sd.sensor_state_changes(read_landed_stream(spark, land_dir, "telemetry", 1))
-        return (changes.writeStream.outputMode("update").option("checkpointLocation", f"{run}/ckpt")
-                .trigger(**trigger)
-                .foreachBatch(lambda df, bid: si.write_partition(df, f"{run}/changes", bid)).start())
-    replay.run_to_end(start)
-    latest = (spark.read.parquet(f"{run}/changes").groupBy("device_id").agg(F.max("l").alias("l"))
-              .select("device_id", "l.event_id").orderBy("device_id").collect())
-    assert [(r.device_id, r.event_id) for r in latest] == [(8, 4), (9, 1)]
+    reports = read_landed_stream(spark, land_dir, "telemetry", 1)
+    replay.run_to_end(lambda trigger: sd.start_sensor_state(reports, f"{run}/reports", f"{run}/ckpt", trigger))
+    stored = sd.stored_sensor_reports(spark, f"{run}/reports").read()
+    assert sorted((r.device_id, r.event_id) for r in stored.collect()) == [(8, 4), (9, 1)]
 
 
 def test_ingest_stream_keeps_earliest_delivery(spark, scratch):
@@ -194,11 +190,9 @@ def test_ingest_stream_keeps_earliest_delivery(spark, scratch):
     land(spark, land_dir, "posts", [post(1, 0, 50, "late copy"), post(2, None, 1, "x")])
     land(spark, land_dir, "posts", [post(1, 0, 10, "first copy"), post(3, 1, 2, None)])
     posts = read_landed_stream(spark, land_dir, "posts", 1)
-    replay.run_to_end(lambda trigger: si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine",
-                                                       f"{run}/ckpt", trigger))
-    replay.run_to_end(lambda trigger: si.start_ingest(posts, f"{run}/changes", f"{run}/quarantine",
-                                                       f"{run}/ckpt", trigger))
-    got = si.posts_table(spark, f"{run}/changes").collect()
+    for _ in range(2):
+        replay.run_to_end(lambda trigger: si.start_ingest(posts, f"{run}/posts", f"{run}/quarantine", f"{run}/ckpt", trigger))
+    got = stored_posts(spark, f"{run}/posts", buckets=64).read().collect()
     assert [(r.post_id, r.text) for r in got] == [(1, "first copy")]
     quarantine = sorted((r.post_id, r.reason) for r in spark.read.parquet(f"{run}/quarantine").collect())
     assert quarantine == [(2, "null_ts"), (3, "null_text")]

@@ -287,15 +287,15 @@ def test_a_load_touches_only_its_buckets_and_an_unreadable_table_is_left_alone(s
     from tagpulse.plans import trends as jobs
     stored = pathlib.Path(scratch, "stored")
     assert jobs.ingest_posts(spark, _land(spark, f"{scratch}/a", range(100)), table=str(stored)).count() == 100
-    before = {p: p.stat().st_mtime_ns for p in stored.rglob("*.parquet")}
+    before = {p: p.stat().st_mtime_ns for p in stored.glob("rows/**/*.parquet")}
     assert jobs.ingest_posts(spark, _land(spark, f"{scratch}/b", [100, 356]), table=str(stored)).count() == 102
     assert all(p.stat().st_mtime_ns == t for p, t in before.items())
-    broken = sorted(before)[0]
+    [broken] = {p for p in stored.glob("rows/**/*.parquet") if spark.read.parquet(str(p)).where("post_id = 356").count()}
     broken.write_bytes(b"not a table")  # deliberately damaged for this test
-    bucket = int(broken.parent.name.split("=")[1])
+    files = set(stored.rglob("*"))
     with pytest.raises(Exception):
-        jobs.ingest_posts(spark, _land(spark, f"{scratch}/c", [bucket + 256]), table=str(stored))
-    assert sum(1 for p in stored.rglob("*.parquet")) == len(before) + 1
+        jobs.ingest_posts(spark, _land(spark, f"{scratch}/c", [356]), table=str(stored))
+    assert {p for p in stored.rglob("*.parquet")} <= files
 
 
 def test_every_landed_file_is_checked_whatever_its_name(spark, scratch):
