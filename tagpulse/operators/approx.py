@@ -2,27 +2,26 @@
 
 * Distinct tags per window: one HyperLogLog sketch per 2-second pane, unioned over the window's
   five panes (sketches merge, so panes are sketched once and reused by five windows).
-* Heavy tags per window: a mergeable top-K summary per pane. Each pane keeps its ``K`` largest
-  tag counts and the ``(K+1)``-th count ``r`` as a bound for every tag it dropped. A window's
-  estimate of a tag is the sum over its panes of the kept count, or ``r`` where the tag was
-  dropped, so ``n <= est_n <= n + N / (K + 1)`` (``N`` = the window's occurrences), and any tag
-  heavier than ``N / (K + 1)`` was kept by at least one pane.
+* Heavy tags per window: a frequent-items sketch per pane, merged over the window's panes. It counts
+  at most ``COUNTERS`` tags at a time and lowers all counts when it runs out of room. An estimate
+  adds back the most that a tag can have lost, so it is never below the true count, and above it by at most
+  3.5 / 1024 of the window's occurrences.
 * Totals per tag: one counter per distinct tag, which is exact and already the least memory a
   per-tag answer can take.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.operators.windows import (
-    end_ts, pane_of, pane_tag_counts, spread_to_windows, tag_occurrences, window_spine)
+    end_ts, pane_of, spread_to_windows, tag_occurrences, window_spine)
 
 # HyperLogLog precision: 2^12 registers, about 1.6% relative standard error.
 HLL_LG_K = 12
-# Counters kept per pane by the heavy-tag summary; the extra count bound is N / (K + 1).
-PANE_TOP_K = 200
+# Tags that a sketch of heavy tags counts at a time.
+COUNTERS = 1000
 
 
 def approx_window_distinct_tags(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -37,25 +36,17 @@ def approx_window_distinct_tags(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataF
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_distinct")))
 
 
-def approx_top_tags(posts: DataFrame, k: int = 10, pane_k: int = PANE_TOP_K) -> DataFrame:
+def approx_top_tags(posts: DataFrame, k: int = 10, counters: int = COUNTERS) -> DataFrame:
     """``(window_end, rnk, tag, est_n)``: up to ``k`` heaviest tags per window by estimate."""
-    panes = pane_tag_counts(posts)
-    ranked = panes.withColumn(
-        "r", F.row_number().over(Window.partitionBy("pane").orderBy(F.col("n").desc(), "tag")))
-    kept = ranked.where(F.col("r") <= pane_k + 1)
-    bound = (kept.groupBy("pane")
-             .agg(F.coalesce(F.max(F.when(F.col("r") == pane_k + 1, F.col("n"))), F.lit(0))
-                  .alias("bound")))
-    tops = kept.where(F.col("r") <= pane_k).join(bound, "pane")
-    # Per window: the sum of pane bounds, plus each kept tag's excess over its pane's bound.
-    window_bound = spread_to_windows(bound).groupBy("e").agg(F.sum("bound").alias("base"))
-    excess = (spread_to_windows(tops.select("pane", "tag", (F.col("n") - F.col("bound")).alias("x")))
-              .groupBy("e", "tag").agg(F.sum("x").alias("x")))
-    est = excess.join(window_bound, "e").select("e", "tag", (F.col("x") + F.col("base")).alias("est_n"))
-    order = Window.partitionBy("e").orderBy(F.col("est_n").desc(), F.col("tag"))
-    return (est.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
-            .select(end_ts("e").alias("window_end"), F.col("rnk").cast("int"), "tag",
-                    F.col("est_n").cast("long")))
+    panes = (tag_occurrences(posts).groupBy(pane_of("ts").alias("pane"))
+             .agg(F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("summary")))
+    windows = spread_to_windows(panes).groupBy("e").agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
+    # All counted tags are asked for, so that ties at the last place go to the smaller tag.
+    counted = F.transform(F.expr(f"approx_top_k_estimate(summary, {counters})"),
+                          lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("tag")))
+    top = F.slice(F.array_sort(counted), 1, k)
+    return (windows.select("e", F.posexplode(top).alias("at", "t"))
+            .select(end_ts("e").alias("window_end"), (F.col("at") + 1).alias("rnk"), "t.tag", (-F.col("t.less")).alias("est_n")))
 
 
 def approx_tag_totals(posts: DataFrame) -> DataFrame:

@@ -57,5 +57,5 @@ def author_influence(posts: DataFrame, post_refs: DataFrame, folder: str, tolera
         state = written(state.join(handed, "author_id", "left")
                         .select("author_id", "n_reposts", "n_reposted", (F.col("total") + gain).alias("total"), gain.alias("gain")),
                         f"round-{rounds}")
-    whole = state.agg(F.sum("total").alias("whole"))
-    return state.crossJoin(F.broadcast(whole)).select("author_id", "n_reposted", "n_reposts", (F.col("total") / F.col("whole")).alias("influence"))
+    whole = state.agg(F.sum("total")).first()[0]
+    return state.select("author_id", "n_reposted", "n_reposts", (F.col("total") / F.lit(whole)).alias("influence"))

@@ -11,6 +11,7 @@ from tagpulse.operators.windows import (
     PANES_PER_WINDOW, Sliding, TREND_WINDOWS, end_ts, pane_of, pane_tag_counts,
     spread_to_windows, tag_occurrences, tumbling_spine, window_spine, window_summary,
     window_summary_by_end, window_tag_counts_by_end)
+from tagpulse.streaming.workspace import new_run_dir
 
 # Texts of the live job: the announcement sent to the robot's phone (the number is written
 # directly before the text, with no space) and the two lines printed per window.
@@ -37,14 +38,27 @@ def _ranked(counts_by_end: DataFrame) -> DataFrame:
     return counts_by_end.withColumn("rnk", F.row_number().over(order))
 
 
-def rank_tags(posts: DataFrame, time_col: str = "ts", spec: Sliding = TREND_WINDOWS) -> DataFrame:
+def rank_tags(posts: DataFrame, time_col: str = "ts", spec: Sliding = TREND_WINDOWS,
+              folder: str | None = None) -> DataFrame:
     """``(window_end, tag, n, rnk)``: every tag of every window, ranked by descending count.
 
     Ties go to the smaller tag in code-point order, so ranks are unique.
+
+    A window can hold millions of tags. All counts are therefore sorted in ranges, cut anywhere, and each
+    row notes its range and its place there. Both are kept in a table in the new folder ``folder`` (default:
+    below the session's shared one), as the cuts follow a sample and would differ if computed again. A
+    rank is the place within the range's part of the window, after the window's rows in earlier ranges.
     """
-    return (_ranked(window_tag_counts_by_end(posts, time_col, spec))
-            .select(end_ts("e", spec.slide_us).alias("window_end"), "tag", "n",
-                    F.col("rnk").cast("int")))
+    spark, folder = posts.sparkSession, folder or new_run_dir(posts.sparkSession, "rank-tags")
+    order = F.col("e"), F.desc("n"), F.col("tag")
+    (window_tag_counts_by_end(posts, time_col, spec).repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("range", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()).write.parquet(folder))
+    placed = spark.read.parquet(folder)
+    earlier = Window.partitionBy("e").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("e", "range").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+             .select("e", "range", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift")))
+    return (placed.join(parts, ["e", "range"])
+            .select(end_ts("e", spec.slide_us).alias("window_end"), "tag", "n", (F.col("place") + F.col("shift")).cast("int").alias("rnk")))
 
 
 def top_tags(posts: DataFrame, k: int = 1, time_col: str = "ts",
@@ -113,13 +127,12 @@ def report_lines(summary: DataFrame) -> DataFrame:
 def tied_top_windows(posts: DataFrame, time_col: str = "ts") -> DataFrame:
     """``(window_end, top_n, n_tied, tags)`` for windows whose largest count is shared.
 
-    Each window's largest count is an aggregate (reduced map-side), joined back to the window's
-    counts on the window end; only the tied leaders are then collected.
+    Spark drops all rows below a task's largest count of a window before the shuffle by window, so only
+    the leaders of tasks meet.
     """
-    counts = window_tag_counts_by_end(posts, time_col)
-    top = counts.groupBy("e").agg(F.max("n").alias("top_n"))
-    return (counts.join(top, "e").where(F.col("n") == F.col("top_n"))
-            .groupBy("e", "top_n")
+    place = F.rank().over(Window.partitionBy("e").orderBy(F.desc("n")))
+    return (window_tag_counts_by_end(posts, time_col).withColumn("place", place).where("place = 1")
+            .groupBy("e", F.col("n").alias("top_n"))
             .agg(F.count(F.lit(1)).cast("int").alias("n_tied"),
                  F.sort_array(F.collect_list("tag")).alias("tags"))
             .where(F.col("n_tied") >= 2)

@@ -318,3 +318,16 @@ def test_cascades_follow_long_chains_and_drop_loops(spark, scratch):
                     (10, "reply", 11), (11, "reply", 10), (12, "repost", 10), (13, "reply", 13), (14, "repost", None)]
     got = post_cascades(posts(spark, [(2, 0, "a"), (3, 0, "b")]), table(spark, "post_refs", refs), f"{scratch}/steps").collect()
     assert {tuple(r) for r in got} == {(1, 3, 2, 2, 1), (100, 40, 0, 40, 0)}
+
+
+def test_ranks_run_on_across_the_ranges_of_a_large_window(spark):
+    tags = [f"#{i:04d}" for i in range(3000)]
+    df = posts(spark, [(0, " ".join(tags + tags[5:900:7])), (1, " ".join(reversed(tags))), (40, "#b #a #a")])
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = trends.rank_tags(df).where(F.col("window_end") == F.lit(at(2))).orderBy("rnk").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert [(r.tag, r.n) for r in got] == [(t, 3) for t in tags[5:900:7]] + [(t, 2) for t in tags if t not in tags[5:900:7]]
+    assert [r.rnk for r in got] == list(range(1, 3001))
