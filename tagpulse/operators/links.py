@@ -39,6 +39,26 @@ def low_volume_alerts(device_events: DataFrame, threshold: float = LOW_VOLUME) -
             .select("event_id", "ts", "device_id", "volume"))
 
 
+def device_incidents(device_events: DataFrame, threshold: float = LOW_VOLUME) -> DataFrame:
+    """``(alert_event_id, device_id, alert_ts, n_alerts, lost_ts, restored_ts)``: lost links after low volume.
+
+    A low phase begins with a volume below ``threshold`` while connected, and ends with the next
+    volume that is high enough or the next disconnect, whichever comes first. Phases that a disconnect ends
+    are incidents. So the alerts of a phase share the event that ends it, and are counted by that event; no
+    device's log is scanned as a whole.
+    """
+    state = with_link_state(device_events.select("event_id", "ts", "device_id", "kind", "volume"))
+    volume, lost = (F.col("kind") == "volume") & F.col("volume").isNotNull(), F.col("kind") == "disconnected"
+    state = carry_next(state, ["device_id"], ORDER, F.when(F.col("kind") == "connected", F.col("ts")), "restored_ts")
+    ends = F.when(lost | (volume & (F.col("volume") >= threshold)),
+                  F.struct(lost.alias("lost"), "event_id", "ts", "restored_ts"))
+    state = carry_next(state, ["device_id"], ORDER, ends, "end")
+    alerts = state.where(volume & (F.col("volume") < threshold) & (F.col("link_before") == "connected") & F.col("end.lost"))
+    return (alerts.groupBy("device_id", "end").agg(F.min(F.struct("ts", "event_id")).alias("first"), F.count(F.lit(1)).alias("n_alerts"))
+            .select(F.col("first.event_id").alias("alert_event_id"), "device_id", F.col("first.ts").alias("alert_ts"),
+                    "n_alerts", F.col("end.ts").alias("lost_ts"), F.col("end.restored_ts").alias("restored_ts")))
+
+
 def robot_link_spans(device_events: DataFrame) -> DataFrame:
     """``(start_event_id, device_id, link_start, link_end)``: connected intervals.
 

@@ -126,3 +126,8 @@ def command_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def connection_timeout_audit(spark: SparkSession, root: str) -> DataFrame:
     return connections.connection_timeout_audit(_t(spark, root, "connections"), _t(spark, root, "messages"))
+
+
+def device_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Links lost after the volume fell too low, with start, loss and recovery."""
+    return links.device_incidents(_t(spark, root, "device_events"))

@@ -270,3 +270,20 @@ found AS (
 SELECT conn_id, device_id, opened_at::TIMESTAMP AS opened_at, closed_at::TIMESTAMP AS closed_at, n_messages,
        make_timestamp(epoch_us(start) + 25000000) AS timeout_ts
 FROM spans JOIN found USING (conn_id)"""
+
+DEVICE_INCIDENTS_SQL = """
+WITH e AS (
+  SELECT *, kind = 'disconnected' AS lost, kind = 'disconnected' OR coalesce(kind = 'volume' AND volume >= 0.75, false) AS ends,
+    last_value(CASE WHEN kind <> 'volume' THEN kind END IGNORE NULLS) OVER before AS link
+  FROM device_events
+  WINDOW before AS (PARTITION BY device_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+p AS (
+  SELECT *, coalesce(sum(ends::int) OVER (PARTITION BY device_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS phase,
+    min(CASE WHEN kind = 'connected' THEN ts END) OVER (PARTITION BY device_id ORDER BY ts, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS back
+  FROM e),
+a AS (
+  SELECT device_id, phase, first(event_id ORDER BY ts, event_id) AS alert_event_id, min(ts) AS alert_ts, count(*) AS n_alerts
+  FROM p WHERE kind = 'volume' AND volume < 0.75 AND link = 'connected' GROUP BY ALL)
+SELECT alert_event_id, device_id, alert_ts, n_alerts, p.ts AS lost_ts, p.back AS restored_ts
+FROM a JOIN p USING (device_id, phase) WHERE p.lost
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import approx, cascades, feed, influence, keywords, trends
+from tagpulse.operators import approx, bursts, cascades, feed, influence, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
@@ -193,3 +193,8 @@ def post_cascades(spark: SparkSession, root: str) -> DataFrame:
 def author_influence(spark: SparkSession, root: str) -> DataFrame:
     """Influence of every author who reposts or is reposted; rounds lie under the session's shared folder."""
     return influence.author_influence(_posts(spark, root), read_table(spark, root, "post_refs"), new_run_dir(spark, "author-influence"))
+
+
+def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """When each hashtag was used unusually often, to tell real trends from tags that are always common."""
+    return bursts.tag_bursts(_posts(spark, root))

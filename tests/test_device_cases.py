@@ -98,6 +98,14 @@ def test_low_volume_alerts_only_while_connected(spark):
     assert [(r.event_id, r.volume) for r in got] == [(3, 0.74)]
 
 
+def test_incidents_are_low_phases_that_end_with_a_lost_link(spark):
+    kinds = ["connected", 0.5, 0.8, 0.6, 0.7, None, "connected", "disconnected", 0.2, "connected", "disconnected", "connected", 0.1]
+    rows = [(i, k if isinstance(k, str) else "volume", None if isinstance(k, str) else k) for i, k in enumerate(kinds)]
+    [got] = links.device_incidents(ev(spark, rows)).collect()
+    assert (got.alert_event_id, naive(got.alert_ts), got.n_alerts) == (4, naive(at(3)), 2)
+    assert (naive(got.lost_ts), naive(got.restored_ts)) == (naive(at(7)), naive(at(9)))
+
+
 def test_link_spans_ignore_repeats(spark):
     rows = [(0, "disconnected", None), (1, "connected", None), (2, "connected", None), (3, "volume", 0.5),
             (4, "disconnected", None), (5, "disconnected", None), (7, "connected", None)]
