@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.common import labelled_sample
 
-WORD = re.compile(r"[^\W\d_]+")
-#: Letters of a run that are scored together; longer runs are scored in parts of this length.
+#: Signs such as ½, ² and ③, which count as word characters but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(f"[^\\W\\d_{NUMERALS}]+")
+#: Letters of a run that are looked up together. Scores run on from part to part; learning takes each for a word.
 PART = 40
 #: Probability of a letter that no piece covers.
 UNKNOWN = 1e-7
@@ -106,12 +109,36 @@ class LanguageModel:
 
     def log_probability(self, words: list[str]) -> np.ndarray:
         """Natural logarithm of each word's probability in each language."""
-        parts, owner = parts_of(words)
-        total = self.forward(parts)[[len(p) for p in parts], np.arange(len(parts))]
+        short = [" " + w for w in words if len(w) <= PART]
+        total = self.forward(short)[[len(w) for w in short], np.arange(len(short))]
         found = np.zeros((len(words), len(self.languages)))
-        np.add.at(found, owner, np.log(np.maximum(total, 1e-300)))
+        found[[len(w) <= PART for w in words]] = np.log(np.maximum(total, 1e-300))
+        for i, word in enumerate(words):
+            if len(word) > PART:
+                found[i] = self.long_log_probability(" " + word)
         return found
 
+    def long_log_probability(self, text: str) -> np.ndarray:
+        """The same for one long text: each part goes on from the prefixes that its first pieces can start at."""
+        reach = max(self.by_length, default=1)
+        starts = range(0, len(text), PART)
+        parts = [text[max(0, at - reach):at + PART] for at in starts]
+        pieces: list[list[tuple[int, int, int]]] = [[] for _ in parts]
+        for (end, length), found in self.edges(parts).items():
+            for part, piece in zip(*found):
+                pieces[part].append((end, length, piece))
+        recent, logarithm = np.ones((1, len(self.languages))), np.zeros(len(self.languages))
+        for part, mine in zip(parts, pieces):
+            total = np.zeros((len(part) + 1, len(self.languages)))
+            total[:len(recent)] = recent
+            for end, length, piece in mine:
+                if end >= len(recent):
+                    total[end] += total[end - length] * self.probability[piece]
+            recent = total[-reach - 1:]
+            scale = recent.max(axis=0)
+            recent, logarithm = recent / scale, logarithm + np.log(scale)
+        return logarithm + np.log(np.maximum(recent[-1], 1e-300))
+
     def blocks(self, words: list[str], weight: np.ndarray) -> list[tuple[list[str], np.ndarray, dict]]:
         """The words' parts in blocks of about one length, with the words' counts and the pieces found in them."""
         parts, owner = parts_of(words)

@@ -57,8 +57,15 @@ class CodeIndex:
         found = np.zeros((len(queries), len(self.codes)), bool)
         for part in range(PARTS):
             found |= self.reach[part][queries[:, part]]
-        apart = np.bitwise_count(queries.view(np.uint64) ^ self.codes.view(np.uint64).T)
-        return found & (apart <= self.radius)
+        return found & (self._apart(queries) <= self.radius)
+
+    def _apart(self, queries: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(queries.view(np.uint64) ^ self.codes.view(np.uint64).T)
+
+    def nearest(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query and row, whether the row's code is among the ``k`` nearest ones; ties at the last place count."""
+        apart = self._apart(queries)
+        return apart <= np.partition(apart, min(k, len(self.codes)) - 1, axis=1)[:, min(k, len(self.codes)) - 1, None]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -81,8 +88,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, radi
     The coder learns from at most ``sample_rows`` vectors; every row is coded and indexed. Blocks of queries
     meet blocks of ``block_rows`` rows. In each, probing the byte index retrieves every row whose code is
     within ``radius`` bits of the query's, retrieved rows are ranked by their original components in double
-    precision, and the best ``k`` of each block meet in a ranking per query. A smaller radius is faster and
-    finds less.
+    precision, and the best ``k`` of each block meet in a ranking per query. Where a query finds too few rows
+    of a block, its radius grows until it has ``k``; so it gets ``k`` neighbours, or all if there are fewer.
 
     A query is not its own neighbour (equal ids); ties go to the smaller id. Vectors that `usable` refuses,
     or whose length isn't the most frequent one of the sample, take no part. An empty table gives no rows.
@@ -111,7 +118,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, radi
             index, codes = CodeIndex(coder.encode(x), radius), coder.encode(q)
             for at in range(0, len(q), 256):
                 part = slice(at, at + 256)
-                near = index.within(codes[part]) & (query_ids[part, None] != ids)
+                near = index.within(codes[part])
+                few = near.sum(axis=1) <= k
+                if few.any():
+                    near[few] |= index.nearest(codes[part][few], k + 1)
+                near &= query_ids[part, None] != ids
                 score = np.where(near, q[part] @ x.T, -np.inf)
                 least = np.partition(score, -k, axis=1)[:, -k] if k < len(x) else np.full(len(score), -np.inf)
                 for i, floor in enumerate(least):
