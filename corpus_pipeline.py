@@ -24,16 +24,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.learn_languages(docs, pieces)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language.detect_language(docs, model)["lang_pred"])
-    return (found.filter(F.col("_found") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns))
+    found = docs.select(F.struct("*").alias("doc"), language.detect_language(docs, model)["lang_pred"].alias("found"))
+    return (found.filter(F.col("found") != language.UNDETERMINED)
+            .select(*[F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each text. Documents without an id stay."""
+    """Keeps the document with the smallest id of each text, once if its row is repeated. Documents without an id stay."""
     found = exact_dedup.exact_duplicates(docs)
-    dropped = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    ids = (found.filter("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+           .filter("not kept or n > 1"))
+    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(ids.filter("kept").select("doc_id"), "doc_id", "left_semi").select(
+        F.struct(*docs.columns).alias("doc"), "doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256"))
+    kept = found.filter("kept").select("doc_id", "text_sha256")
+    return single.union(repeated.join(kept, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select("doc.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
