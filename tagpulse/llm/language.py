@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import re
-import sys
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,9 +13,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm.common import labelled_sample
 
-#: Signs such as ½, ² and ③, which count as word characters but are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(f"[^\\W\\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a run that are looked up together. Scores run on from part to part; learning takes each for a word.
 PART = 40
 #: Probability of a letter that no piece covers.
@@ -31,6 +28,14 @@ UNDETERMINED = "und"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text in lower case. Signs such as ½, ² and ③ match `WORD` but are no letters."""
+    words = WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def read_pieces(path: str) -> list[str]:
     """The pieces of a public rank file that are letters only, with or without the space that starts a word."""
     pieces = set()
@@ -40,7 +45,7 @@ def read_pieces(path: str) -> list[str]:
                 piece = base64.b64decode(line.split()[0]).decode("utf-8").lower()
             except (UnicodeDecodeError, IndexError):
                 continue
-            if WORD.fullmatch(piece.removeprefix(" ")):
+            if piece.removeprefix(" ").isalpha():
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -219,7 +224,7 @@ def learn_languages(docs: DataFrame, pieces: list[str], label_col: str = "lang",
     """
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: WORD.findall(text.lower()))
+        return texts.map(words_of)
 
     labels = docs.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     sample = labelled_sample(docs, labels, per_language, id_col, text_col)
@@ -258,7 +263,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
             kept.append(WordScores(shared.value))
         scores, found, group, size = kept[0], [], [], 0
         for text in texts:
-            group.append(WORD.findall(text.lower()) if text else [])
+            group.append(words_of(text) if text else [])
             size += len(group[-1])
             if size >= GROUP_WORDS:
                 found += scores.judged(group)

@@ -16,7 +16,7 @@ def test_few_or_far_vectors_still_get_all_their_neighbours(spark):
 
 
 def test_numerals_are_no_letters():
-    assert language.WORD.findall("½ ² ③ Ⅳ 12 _ a½b é 中一") == ["a", "b", "é", "中一"]
+    assert language.words_of("½ ² ③ Ⅳ 12 _ A½b é 中一") == ["a", "b", "é", "中一"]
 
 
 def test_long_words_sum_all_segmentations():
