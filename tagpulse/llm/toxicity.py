@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,9 +33,10 @@ PATTERNS = {
     "dismissal": ("shut go get", r"\bshut up\b|\bgo to hell\b|\bget lost\b"),
     "address": ("you", r"\byou(?: are|'re|) (?:a |an |all |such a |so )?(?:idiot|moron|loser|clown|stupid|pathetic|worthless|disgusting|scum|trash)"),
 }
-#: Voters whose word stems are learned from labelled texts.
-LEARNED = 3
-VOTERS = [*LEXICONS, *PATTERNS, *(f"learned {i}" for i in range(LEARNED))]
+#: Voters whose word stems are learned from labelled texts. The first ones vote for any word with one of their
+#: stems, the others only if a text has two different words with the same stem.
+ONCE, TWICE = 3, 3
+VOTERS = [*LEXICONS, *PATTERNS, *(f"learned {i}" for i in range(ONCE)), *(f"learned twice {i}" for i in range(TWICE))]
 _LEXICONS = [frozenset(words.split()) for words in LEXICONS.values()]
 _LISTED = frozenset().union(*_LEXICONS)
 _PATTERNS = [(frozenset(words.split()), re.compile(pattern)) for words, pattern in PATTERNS.values()]
@@ -73,9 +75,12 @@ class Voters:
     def terms(self, words: set[str]) -> set[str]:
         """The terms of a text's distinct words in lower case; a word with a learned stem is only the stem and a dash.
 
-        Words of the lexicons also add a term for the first and one for the second of them, so rare ones count too.
+        Two or more different words with the same stem add the stem and a plus sign. Words of the lexicons also add a term for the first and one for the second of them, so rare ones count too.
         """
-        found = set(map(self.known.__getitem__, words))
+        terms = list(map(self.known.__getitem__, words))
+        found = set(terms)
+        if len(found) < len(terms):  # Only stems can repeat.
+            found.update(t[:-1] + "+" for t, n in Counter(terms).items() if n > 1)
         found.update(("1 listed", "2 listed")[:len(words & _LISTED)])
         return found
 
@@ -84,10 +89,10 @@ class Voters:
         lower = (text or "").lower()
         words = set(WORD.findall(lower))
         terms = self.terms(words)
-        learned = {self.stems[t[:-1]] for t in terms if t[-1] == "-"}
+        learned = {self.stems[t[:-1]] for t in terms if t[-1] == "+" or t[-1] == "-" and self.stems[t[:-1]] < ONCE}
         found = [not terms.isdisjoint(x) for x in _LEXICONS]
         found += [not words.isdisjoint(cues) and bool(p.search(lower)) for cues, p in _PATTERNS]
-        return sum(v << i for i, v in enumerate([*found, *(i in learned for i in range(LEARNED))]))
+        return sum(v << i for i, v in enumerate([*found, *(i in learned for i in range(ONCE + TWICE))]))
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_label: int = 5000,
@@ -95,26 +100,40 @@ def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Stems of words that texts labelled 1 use and others don't, from at most ``per_label`` texts of each label.
 
     A stem counts if at least three different words with it occur in toxic texts, ``odds`` times as often as
-    in others. So a word that only copies of one text share doesn't count. The most frequent stems are taken
-    first, less what others' use of them counts against them, and none that continues or begins another one.
+    in others. So a word that only copies of one text share doesn't count. A stem that other texts use as well
+    may still tell toxic ones by two different words with it in one text; those pairs are held to the same
+    measure and come first. Then the most frequent stems are taken first, less what others' use of them counts
+    against them, and none that continues or begins another one.
     """
-    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(set(WORD.findall(t.lower())))), "array<string>")
-    sample = labelled_sample(docs, labels, per_label, id_col, text_col)
-    by_word = (sample.select("label", F.explode(words("text")).alias("word")).groupBy("word")
+    @F.pandas_udf("array<string>")
+    def forms(texts: pd.Series) -> pd.Series:
+        """Each word of a text, and each stem of two or more followed by the first two of them."""
+        found = []
+        for text in texts:
+            words, first, second = sorted(set(WORD.findall(text.lower()))), {}, {}
+            for word in words:
+                for n in STEMS:
+                    if n <= len(word) and first.setdefault(word[:n], word) is not word:
+                        second.setdefault(word[:n], word)
+            found.append(words + [f"{stem} {first[stem]} {word}" for stem, word in second.items()])
+        return pd.Series(found, dtype=object)
+
+    by_form = (labelled_sample(docs, labels, per_label, id_col, text_col).select("label", F.explode(forms("text")).alias("form")).groupBy("form")
                .agg(F.sum((F.col("label") == 1).cast("long")).alias("toxic"), F.sum((F.col("label") == 0).cast("long")).alias("other")))
     sizes = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     share = max(min(sizes.get(1, 0), per_label), 1) / max(min(sizes.get(0, 0), per_label), 1)
-    lengths = F.array(*map(F.lit, STEMS))
-    found = (by_word.select("word", "toxic", "other", F.explode(F.filter(lengths, lambda n: n <= F.length("word"))).alias("n"))
-             .groupBy(F.expr("substring(word, 1, n)").alias("stem"))
+    twice = F.col("form").contains(" ")
+    begins = F.transform(F.filter(F.array(*map(F.lit, STEMS)), lambda n: n <= F.length("form")), lambda n: F.substr("form", F.lit(1), n))
+    found = (by_form.select("toxic", "other", twice.alias("twice"), F.explode(F.when(twice, F.array(F.substring_index("form", " ", 1))).otherwise(begins)).alias("stem"))
+             .groupBy("stem", "twice")
              .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.sum((F.col("toxic") > 0).cast("int")).alias("forms"))
              .filter((F.col("forms") >= 3) & (F.col("toxic") >= 5) & (F.col("toxic") >= odds * share * (F.col("other") + 0.5)))
-             .orderBy((F.col("toxic") - 4 * odds * share * F.col("other")).desc(), F.length("stem"), "stem").limit(20 * most).collect())
-    stems: list[str] = []
+             .orderBy(F.desc("twice"), (F.col("toxic") - odds * share * F.col("other")).desc(), F.length("stem"), "stem").limit(20 * most).collect())
+    stems: dict[str, int] = {}
     for row in found:
         if len(stems) < most and not any(row["stem"].startswith(s) or s.startswith(row["stem"]) for s in stems):
-            stems.append(row["stem"])
-    return Voters({s: i % LEARNED for i, s in enumerate(stems)})
+            stems[row["stem"]] = ONCE + len(stems) % TWICE if row["twice"] else len(stems) % ONCE
+    return Voters(stems)
 
 
 @dataclass
@@ -133,8 +152,14 @@ class LabelModel:
         return [sum((patterns >> v & 1) << i for i, v in enumerate(g)) for g in self.groups]
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
-        """Probability that the label is toxic for each pattern of votes."""
-        log = np.log([[1 - self.prior], [self.prior]]) + sum(np.log(t[:, c]) for t, c in zip(self.tables, self._cells(patterns)))
+        """Probability that the label is toxic for each pattern of votes.
+
+        A voter without a vote abstains. Most know one language or one kind of abuse only, so their silence says
+        nothing about a text that others vote on. It counts only if all are silent.
+        """
+        silent = patterns == 0
+        log = np.log([[1 - self.prior], [self.prior]]) + sum(
+            np.where((c > 0) | silent, np.log(t[:, c]), 0.0) for t, c in zip(self.tables, self._cells(patterns)))
         return 1 / (1 + np.exp(np.clip(log[0] - log[1], -35, 35)))
 
     @classmethod
