@@ -68,10 +68,9 @@ def private_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    docs = _table(spark, root, "documents")
-    encode, decode = pieces.piece_columns(spark, pieces.PieceModel.from_file(_tokenizer("piece_bpe_32k.model"), ranked=True))
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), (decode("ids") == F.col("text")).alias("restored"))
+    _, _, encode = pieces.piece_columns(spark, pieces.PieceModel.from_file(_tokenizer("piece_bpe_32k.model"), ranked=True))
+    return (_table(spark, root, "documents").select("doc_id", encode("text").alias("r"))
+            .select("doc_id", "r.ids", F.size("r.ids").alias("n_pieces"), "r.restored"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 SPACE = b"\xff"
 #: A run of spaces and what follows up to the next one. No piece reaches across.
 CHUNK = re.compile(" +[^ ]*")
-#: Bytes of a chunk up to which many are searched at once.
+#: Characters of a chunk up to which many are searched at once, and their ids kept.
 SHORT = 48
 #: What a character without a piece costs beyond the worst piece.
 UNKNOWN_COST = 10.0
 #: Chunks whose ids a worker keeps before it starts anew, and characters of the texts that are cut together.
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 200_000
 GROUP_CHARS = 1_000_000
 
 
@@ -107,6 +108,7 @@ class PieceModel:
         arrays = double_array(self.searchable)
         # Padding lets a lookup run past the last node.
         self.base, self.check, self.values = (np.array(x + [-1] * 256, dtype=np.int32) for x in arrays)
+        self.plain = tuple(array("i", x.tobytes()) for x in (self.base, self.check, self.values))
         self.known: dict[str, bytes] = {}
 
     def __getstate__(self):
@@ -145,16 +147,43 @@ class PieceModel:
             better = total[start, rows] + self.unknown > total[start + width, rows]
             at, to = rows[better], (start + width)[better]
             total[to, at], came[to, at], by[to, at] = total[start, at] + self.unknown, start, -1
-        found = []
-        for chunk, starts, pieces in zip(chunks, came.T.tolist(), by.T.tolist()):
-            ids, end = [], len(chunk)
-            while end:
-                start, piece = starts[end], pieces[end]
-                ids += [piece] if piece >= 0 else [
-                    self.searchable[SPACE] if b == SPACE[0] else self.byte_ids[b] for b in reversed(chunk[start:end])]
-                end = start
-            found.append(array("i", reversed(ids)).tobytes())
-        return found
+        return [self._ids(*found) for found in zip(chunks, came.T.tolist(), by.T.tolist())]
+
+    def best_of_long(self, chunk: bytes) -> bytes:
+        """The same as `best` for one chunk, place by place; for texts without spaces, where a chunk is a whole text."""
+        base, check, values = self.plain
+        scores, size = self.log_scores, len(chunk)
+        total = array("d", [-math.inf]) * (size + 5)
+        total[0] = 0.0
+        came, by = array("i", [0]) * (size + 5), array("i", [-1]) * (size + 5)
+        for start in range(size):
+            reached = total[start]
+            if reached == -math.inf:
+                continue
+            node, end = 0, start
+            while end < size:
+                child = base[node] + chunk[end]
+                if child <= 0 or check[child] != node:
+                    break
+                node, end = child, end + 1
+                piece = values[node]
+                if piece >= 0 and reached + scores[piece] > total[end]:
+                    total[end], came[end], by[end] = reached + scores[piece], start, piece
+            lead = chunk[start]
+            end = start + 1 + (0 if lead == SPACE[0] else (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0))
+            if reached + self.unknown > total[end]:
+                total[end], came[end], by[end] = reached + self.unknown, start, -1
+        return self._ids(chunk, came, by)
+
+    def _ids(self, chunk: bytes, starts, pieces) -> bytes:
+        """The ids on the way back from a chunk's end, given where each place's last piece starts and which it is."""
+        ids, end = [], len(chunk)
+        while end:
+            start, piece = starts[end], pieces[end]
+            ids += [piece] if piece >= 0 else [
+                self.searchable[SPACE] if b == SPACE[0] else self.byte_ids[b] for b in reversed(chunk[start:end])]
+            end = start
+        return array("i", reversed(ids)).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, with the marker of white space before it; none for an empty or null text.
@@ -176,15 +205,17 @@ class PieceModel:
             known.clear()
         # The usual text has single spaces only; its chunks are known by what follows the space.
         cut = [[] if not t else CHUNK.findall(" " + t) if "  " in t or t[0] == " " else t.split(" ") for t in texts]
+        marked = lambda c: (c if c[:1] == " " else " " + c).encode().replace(b" ", SPACE)
         new = sorted({c for chunks in cut for c in chunks if c not in known}, key=len)
-        at = 0
-        while at < len(new):
-            part = new[at:at + (8192 if len(new[at]) <= SHORT else 1)]
-            part = [c for c in part if len(c) <= SHORT] or part
-            at += len(part)
-            marked = [(c if c[:1] == " " else " " + c).encode().replace(b" ", SPACE) for c in part]
-            known.update(zip(part, self.best(marked)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in cut]
+        short = bisect_right(new, SHORT, key=len)
+        for at in range(0, short, 8192):
+            part = new[at:min(at + 8192, short)]
+            known.update(zip(part, self.best([marked(c) for c in part])))
+        known.update((c, self.best_of_long(marked(c))) for c in new[short:])
+        found = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32) for chunks in cut]
+        for chunk in new[short:]:
+            del known[chunk]
+        return found
 
     def decode(self, ids) -> str:
         """The text of the ids: markers become spaces and the first one is dropped."""
@@ -192,7 +223,10 @@ class PieceModel:
 
 
 def piece_columns(spark: SparkSession, model: PieceModel):
-    """Two column functions of the model: ``encode(text)``, an array of ids, and ``decode(ids)``, the text.
+    """Three column functions of the model.
+
+    ``encode(text)`` is an array of ids, and ``decode(ids)`` the text. ``encode_and_check(text)`` has the ids and
+    whether decoding them gives the text back (``restored``), found in one pass by one worker.
 
     Decoding an encoded text gives it back exactly, whatever its characters. Null counts as empty. The ids
     are marked as nondeterministic, so that using them twice doesn't encode every text twice.
@@ -207,4 +241,11 @@ def piece_columns(spark: SparkSession, model: PieceModel):
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([shared.value.decode(i if i is not None else ()) for i in ids], dtype=object)
 
-    return encode.asNondeterministic(), decode
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode_and_check(texts: pd.Series) -> pd.DataFrame:
+        texts = texts.tolist()
+        ids = shared.value.encode(texts)
+        restored = [shared.value.decode(i) == (t or "") for i, t in zip(ids, texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    return encode.asNondeterministic(), decode, encode_and_check.asNondeterministic()

@@ -95,9 +95,13 @@ def test_neighbours_are_found(spark):
 
 def test_pieces_give_texts_back_and_score_best(spark, tokenizers):
     model = pieces.PieceModel.from_file(os.path.join(tokenizers, "piece_bpe_32k.model"), ranked=True)
-    encode, decode = pieces.piece_columns(spark, model)
+    encode, decode, encode_and_check = pieces.piece_columns(spark, model)
     got = docs(spark, ODD).select("text", encode(F.col("text")).alias("ids")).select("text", decode("ids").alias("back")).collect()
     assert [r.back for r in got] == [r.text or "" for r in got]
+    checked = docs(spark, ODD).select(encode_and_check("text").alias("r")).select("r.*").collect()
+    assert all(r.restored for r in checked) and [model.decode(r.ids) for r in checked] == [t or "" for t in ODD]
+    chunks = [(" " + t).encode().replace(b" ", pieces.SPACE) for t in ("things", "日本語の文字と漢字" * 9, "é😀x", "a" * 99)]
+    assert model.best(chunks) == [model.best_of_long(c) for c in chunks]
 
     def best(chunk):
         return max([model.log_scores[model.searchable[chunk]] if chunk in model.searchable else -math.inf]
@@ -176,6 +180,19 @@ def test_quality_and_toxicity_of_held_out_texts(spark):
     assert np.mean([(score[i] >= 0.7) == (i >= 120) for i in range(0, 180, 3)]) > 0.9 and score[181] < 0.5
 
 
+def test_two_words_of_one_stem_tell_toxic_texts(spark):
+    # Made-up insults: toxic texts hold two forms of one stem, others at most one.
+    rnd = random.Random(4)
+    form = lambda: "zorgu" + "".join(rnd.choices("bcdfg", k=4))
+    texts = [prose("aa", rnd, 40) + f" {form()} and {form()}" for _ in range(90)]
+    texts += [prose("aa", rnd, 40) + (f" {form()}" if i % 3 == 0 else "") for i in range(210)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 90)) for i in range(300) if i % 3 != 1], "id long, label int")
+    model = toxicity.learn_toxicity(table, labels)
+    assert any(s.startswith("zor") and voter >= toxicity.ONCE for s, voter in model.voters.stems.items())
+    assert np.mean([(model.score(t) >= 0.7) == (i < 90) for i, t in enumerate(texts) if i % 3 == 1]) > 0.95
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rnd = random.Random(2)
     texts = [" ".join(rnd.choice(["the red fox", "A blue whale"]) for _ in range(40)) for _ in range(60)] + ["", None, "unseen"]
