@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import approx, bursts, cascades, feed, influence, keywords, trends
+from tagpulse.operators import approx, bursts, campaigns, cascades, enriched, feed, influence, keywords, trends
 from tagpulse.operators.windows import tag_occurrences
 from tagpulse.plans.output import write_table
 from tagpulse.sources import check_landed_schema, read_table
@@ -198,3 +198,20 @@ def author_influence(spark: SparkSession, root: str) -> DataFrame:
 def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
     """When each hashtag was used unusually often, to tell real trends from tags that are always common."""
     return bursts.tag_bursts(_posts(spark, root))
+
+
+def coordinated_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of accounts that repeatedly repost the same posts within seconds, to find campaigns behind a trend."""
+    return campaigns.coordinated_accounts(_posts(spark, root), read_table(spark, root, "post_refs"))
+
+
+def enriched_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the table that dashboards read and, beside it, the unusable landed rows with their reason.
+
+    Both lie below ``out``, or below a new folder of the session's shared one. Returns the written posts.
+    """
+    out = out or new_run_dir(spark, "enriched-posts")
+    landed = _posts(spark, root)
+    write_table(feed.invalid_posts(landed), f"{out}/quarantine")
+    table = enriched.enriched_posts(landed, read_table(spark, root, "post_refs"), read_table(spark, root, "track_terms"))
+    return write_table(table, f"{out}/posts")

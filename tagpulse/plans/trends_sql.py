@@ -296,3 +296,30 @@ SELECT root AS root_post_id, count(DISTINCT b.post_id) AS n_posts,
        count(DISTINCT b.post_id) FILTER (kind = 'repost') AS n_reposts, max(depth)::BIGINT AS max_depth,
        count(DISTINCT author_id) AS n_authors
 FROM below b LEFT JOIN posts p ON p.post_id = b.post_id GROUP BY root"""
+
+COORDINATED_ACCOUNTS_SQL = """
+WITH first AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+r AS (SELECT DISTINCT ref_post_id, author_id, epoch_us(ts) AS us FROM post_refs JOIN first USING (post_id)
+      WHERE kind = 'repost' AND ref_post_id IS NOT NULL AND ts IS NOT NULL),
+sizes AS (SELECT author_id, count(DISTINCT ref_post_id) AS n FROM r GROUP BY author_id),
+met AS (
+  SELECT a.author_id AS author_a, b.author_id AS author_b, count(DISTINCT ref_post_id) AS n_posts
+  FROM r a JOIN r b USING (ref_post_id)
+  WHERE a.author_id < b.author_id AND abs(a.us - b.us) <= 10000000 GROUP BY ALL)
+SELECT author_a, author_b, n_posts, n_posts / least(a.n, b.n) AS overlap
+FROM met JOIN sizes a ON a.author_id = author_a JOIN sizes b ON b.author_id = author_b WHERE n_posts > 1"""
+
+ENRICHED_POSTS_SQL = r"""
+WITH clean AS (SELECT * FROM posts WHERE ts IS NOT NULL AND text IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+refs AS (SELECT DISTINCT post_id, kind, ref_post_id FROM post_refs),
+terms AS (SELECT term_id, list_filter(regexp_split_to_array(lower(term), '[^\p{L}\p{N}_]+'), lambda w: w <> '') AS tw FROM track_terms),
+split AS (SELECT post_id, list_transform(regexp_split_to_array(text, '[^\p{L}\p{N}_]+'), lambda w: lower(w)) AS pw FROM clean),
+found AS (SELECT post_id, list(term_id ORDER BY term_id) AS term_ids FROM split, terms
+          WHERE len(tw) > 0 AND list_has_all(pw, tw) GROUP BY post_id),
+passed AS (SELECT ref_post_id AS post_id, count(*) FILTER (kind = 'repost') AS n_reposts, count(*) FILTER (kind = 'reply') AS n_replies
+           FROM refs WHERE ref_post_id IS NOT NULL GROUP BY ALL)
+SELECT c.post_id, ts::TIMESTAMP AS ts, author_id, lang, text,
+       list_filter(string_split(text, ' '), lambda t: starts_with(t, '#')) AS tags, coalesce(term_ids, []) AS term_ids,
+       kind, ref_post_id, coalesce(n_reposts, 0) AS n_reposts, coalesce(n_replies, 0) AS n_replies
+FROM clean c LEFT JOIN found USING (post_id) LEFT JOIN refs r ON r.post_id = c.post_id LEFT JOIN passed p ON p.post_id = c.post_id"""
