@@ -3,7 +3,7 @@
 Candidates lie in Parquet blocks in the order of a Hilbert curve, so that a block holds vectors near to each
 other, and each block has a zone map: the smallest and the largest value of every dimension. By interval
 arithmetic, an anchor's inner products with the rows of a block lie between two bounds. An anchor reads only the
-blocks whose bounds meet one of its windows of wanted scores.
+blocks whose bounds meet one of its windows of wanted scores and can still improve what it found in other blocks.
 """
 
 from __future__ import annotations
@@ -24,11 +24,9 @@ SCALE = 256
 BLOCK_ROWS = 1024
 #: The curve runs through the dimensions of largest variance, each cut into 2^7 cells.
 CURVE_DIMS, CURVE_BITS = 8, 7
-#: Anchors, and zone maps, that one task compares.
-GROUP = 2048
+#: Anchors and blocks that one task compares, and the anchors that it compares with a block at once.
+PART, CHUNK, SLICE = 32768, 32, 256
 LOWEST, HIGHEST = 1 - (1 << 63), (1 << 63) - 1
-#: What an anchor looks for in a block; ``windows`` holds an id, a lowest and a highest score for each window.
-REQUEST = "part int, vec_id long, label long, vector array<long>, windows array<long>, block long"
 
 
 def hilbert_place(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -119,7 +117,7 @@ def _windows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def blocks_to_read(anchors: np.ndarray, low: np.ndarray, high: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each anchor has a window (from ``least`` to ``most``) that a block's scores can meet, and the upper bounds.
+    """Whether each anchor has a window (from ``least`` to ``most``) that a block's scores can meet, and their upper bounds.
 
     Bounds are widened a little, as sums of large numbers are rounded.
     """
@@ -127,66 +125,75 @@ def blocks_to_read(anchors: np.ndarray, low: np.ndarray, high: np.ndarray, least
     top, bottom = up @ high.T + down @ low.T, up @ low.T + down @ high.T
     slack = 1 + 1e-9 * np.maximum(abs(top), abs(bottom))
     meets = (least[:, :, None] <= (top + slack)[:, None]) & (most[:, :, None] >= (bottom - slack)[:, None])
-    return (meets & (least <= most)[:, :, None]).any(axis=1), top
-
-
-def _choose(best_only: bool):
-    def choose(asked: pa.Table, zones: pa.Table) -> pa.Table:
-        rows = blocks = np.zeros(0, np.int64)
-        if len(asked) and len(zones):
-            _, least, most = _windows(asked["windows"])
-            reads, top = blocks_to_read(_matrix(asked["vector"]), _matrix(zones["low"]), _matrix(zones["high"]), least, most)
-            if best_only:
-                reads &= np.arange(len(zones)) == top.argmax(axis=1)[:, None]
-            rows, blocks = np.nonzero(reads)
-        chosen = asked.take(rows)
-        lists = [chosen[c].cast(pa.list_(pa.int64())) for c in ("vector", "windows")]
-        return pa.table([chosen["part"], chosen["vec_id"], chosen["label"], *lists, pa.array(zones["block"].to_numpy()[blocks], pa.int64())],
-                        names=["part", "vec_id", "label", "vector", "windows", "block"])
-    return choose
-
-
-def _products(a: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Exact inner products: doubles hold them up to 2^53."""
-    if float(abs(a).max()) * float(abs(x).max()) * a.shape[1] < 1 << 53:
-        return (a.astype(float) @ x.T.astype(float)).astype(np.int64)
-    return a @ x.T
-
-
-def _read(take: int, same_label: bool):
-    def read(asked: pa.Table, blocks: pa.Table) -> pa.Table:
+    return (meets & (least <= most)[:, :, None]).any(axis=1), top + slack
+
+
+def _products(a: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, int]:
+    """Exact inner products, in the smallest type that holds them, and a bound that they don't reach."""
+    largest = float(abs(a).max()) * float(abs(x).max()) * a.shape[1]
+    for kind, bits in ((np.float32, 24), (np.float64, 53)):
+        if largest < 1 << bits:
+            return a.astype(kind) @ x.T.astype(kind), 1 << bits
+    return a @ x.T, HIGHEST
+
+
+def _best_of_slice(asked: pa.Table, blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], low: np.ndarray, high: np.ndarray,
+                   take: int, same_label: bool) -> np.ndarray:
+    """anchor_id, key, vec_id and score, one row of the array each, of the ``take`` best rows in each window.
+
+    Once a window has ``take`` rows, only better ones count, so few rows of later blocks are looked at.
+    """
+    anchors, own, label = _matrix(asked["vector"]), asked["vec_id"].to_numpy(), asked["label"].to_numpy()
+    keys, least, most = _windows(asked["windows"])
+    reads, top = blocks_to_read(anchors, low, high, least, most)
+    width, floor, last = keys.shape[1], least.copy(), np.full(keys.shape, HIGHEST)
+    best = np.zeros((3, 0), np.int64)
+    for at in np.argsort(-top.max(axis=0), kind="stable"):
+        ids, labels, x = blocks[at]
+        rows = np.flatnonzero(reads[:, at] & (top[:, at] >= floor.min(axis=1)))
+        if not len(rows):
+            continue
+        scores, bound = _products(anchors[rows], x)
+        start, end = (np.clip(v, -bound, bound).astype(scores.dtype)[:, None] for v in (floor[rows].min(axis=1), most[rows].max(axis=1)))
+        i, j = np.nonzero((scores >= start) & (scores <= end) & ((labels == label[rows, None]) == same_label))
+        score, i, found = scores[i, j].astype(np.int64)[:, None], rows[i], ids[j][:, None]
+        better = (score > floor[i]) | (score == floor[i]) & (found <= last[i])
+        hit, window = np.nonzero(better & (score <= most[i]) & (found != own[i, None]))
+        if not len(hit):
+            continue
+        best = np.concatenate([best, [i[hit] * width + window, -score[hit, 0], found[hit, 0]]], axis=1)
+        best = best[:, np.lexsort(best[::-1])]
+        rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+        best, rank = best[:, rank < take], rank[rank < take]
+        slots, worst, ids = best[:, rank == take - 1]
+        floor.flat[slots], last.flat[slots] = -worst, ids
+    return np.stack([own[best[0] // width], keys.ravel()[best[0]], best[2], -best[1]])
+
+
+def _best_rows(take: int, same_label: bool):
+    def search(asked: pa.Table, chunk: pa.Table) -> pa.Table:
         found = [np.zeros((4, 0), np.int64)]
-        if len(asked) and len(blocks):
-            ids, labels = (blocks[c].combine_chunks().flatten().to_numpy() for c in ("ids", "labels"))
-            scores = _products(_matrix(asked["vector"]), blocks["vectors"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
-            keys, least, most = _windows(asked["windows"])
-            for i, (anchor, label) in enumerate(zip(asked["vec_id"].to_pylist(), asked["label"].to_pylist())):
-                rows = np.flatnonzero(((labels == label) == same_label) & (ids != anchor) & (scores[i] >= least[i].min()))
-                rows = rows[np.lexsort((ids[rows], -scores[i, rows]))]
-                falling = -scores[i, rows]
-                for key, start, end in zip(keys[i], np.searchsorted(falling, -most[i]), np.searchsorted(falling, -least[i], "right")):
-                    best = rows[start:min(end, start + take)]
-                    found.append(np.stack([np.full(len(best), anchor), np.full(len(best), key), ids[best], scores[i, best]]))
+        if len(asked) and len(chunk):
+            lists = [[row.values.to_numpy() for row in chunk[c]] for c in ("ids", "labels", "vectors")]
+            blocks = [(ids, labels, x.reshape(len(ids), -1)) for ids, labels, x in zip(*lists)]
+            low, high = _matrix(chunk["low"]), _matrix(chunk["high"])
+            found += [_best_of_slice(asked.slice(at, SLICE), blocks, low, high, take, same_label) for at in range(0, len(asked), SLICE)]
         return pa.table(list(np.concatenate(found, axis=1)), names=["anchor_id", "key", "vec_id", "score"])
-    return read
+    return search
 
 
-def _search(index: DataFrame, anchors: DataFrame, take: int, same_label: bool, best_only: bool = False) -> DataFrame:
+def _search(index: DataFrame, anchors: DataFrame, take: int, same_label: bool) -> DataFrame:
     """The ``take`` rows with the highest scores in each window of each anchor: anchor_id, key, vec_id, score, rank.
 
-    With ``best_only``, anchors read the block with the highest bound of each group of blocks alone.
+    Every part of the anchors meets every chunk of the blocks in one task, which returns the best rows of that chunk.
     """
-    parts, chunks = (max(1, -(-df.count() // GROUP)) for df in (anchors, index))
+    parts, chunks = (max(1, -(-df.count() // size)) for df, size in ((anchors, PART), (index, CHUNK)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = anchors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("chunk", every(chunks))
-    zones = (index.select("block", "low", "high", F.pmod(F.xxhash64("block"), F.lit(chunks)).cast("int").alias("chunk"))
-             .withColumn("part", every(parts)))
-    chosen = cut_lineage(asked.groupBy("part", "chunk").cogroup(zones.groupBy("part", "chunk")).applyInArrow(
-        _choose(best_only), REQUEST))
-    readers = chosen.select(F.col("block").alias("read"), F.col("part").alias("reader")).distinct()
-    payload = index.select("block", "ids", "labels", "vectors").join(readers, F.col("block") == F.col("read"))
-    found = (chosen.groupBy("block", "part").cogroup(payload.groupBy("read", "reader"))
-             .applyInArrow(_read(take, same_label), "anchor_id long, key long, vec_id long, score long"))
+    dealt = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    asked = anchors.withColumn("part", dealt("vec_id", parts)).withColumn("chunk", every(chunks))
+    blocks = index.withColumn("chunk", dealt("block", chunks)).withColumn("part", every(parts))
+    found = (asked.groupBy("part", "chunk").cogroup(blocks.groupBy("part", "chunk"))
+             .applyInArrow(_best_rows(take, same_label), "anchor_id long, key long, vec_id long, score long"))
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= take)
 
@@ -200,8 +207,6 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     steps of 1/256 per component. For each of them follow the ``negatives`` rows of other labels that score
     highest within ``low_percent`` to ``high_percent`` percent of the positive's score. Ties go to the smaller id.
 
-    The first search looks into the most promising blocks only; its results bound how low a positive can score.
-
     Rows with a null id, label, vector or component, with an infinite one, with an empty vector, or whose vector
     hasn't the most frequent length take no part. Of rows with equal ids, the smallest label and vector count.
     Scores must fit 64 bits. Empty tables give no rows.
@@ -216,18 +221,15 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     window = lambda key, low, high: F.array(*[c.cast("long") for c in (key, low, high)])
     anchors = rows.join(anchors.select(F.col(id_col).cast("long").alias("vec_id")), "vec_id", "left_semi")
 
-    near = _search(index, anchors.withColumn("windows", window(F.lit(0), F.lit(LOWEST), F.lit(HIGHEST))), positives, True, True)
-    floors = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.min("score").alias("floor"), F.count("*").alias("n")).filter(F.col("n") == positives)
-    floor = F.coalesce("floor", F.lit(LOWEST))
-    anchors = anchors.join(floors, "vec_id", "left").withColumn("windows", window(F.lit(0), floor, F.lit(HIGHEST))).drop("floor", "n")
-    best = cut_lineage(_search(index, cut_lineage(anchors), positives, True)
+    asked = anchors.withColumn("windows", window(F.lit(0), F.lit(LOWEST), F.lit(HIGHEST)))
+    best = cut_lineage(_search(index, asked, positives, True)
                        .select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")))
 
     bounds = (best.filter("positive_score >= 0").withColumn("low", F.expr(f"({low_percent} * positive_score + 99) div 100"))
               .withColumn("high", F.expr(f"{high_percent} * positive_score div 100")).filter("low <= high")
               .groupBy(F.col("anchor_id").alias("vec_id"))
               .agg(F.flatten(F.collect_list(window(F.col("positive_id"), F.col("low"), F.col("high")))).alias("windows")))
-    found = _search(index, cut_lineage(anchors.drop("windows").join(bounds, "vec_id")), negatives, False)
+    found = _search(index, cut_lineage(anchors.join(bounds, "vec_id")), negatives, False)
     return (found.withColumnsRenamed({"key": "positive_id", "vec_id": "negative_id", "score": "negative_score"})
             .join(best, ["anchor_id", "positive_id"])
             .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))

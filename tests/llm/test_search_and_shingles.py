@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagpulse.llm import hard_negatives, lexical_search, minhash
@@ -143,3 +144,18 @@ def test_negatives_equal_all_comparisons(spark, scale):
     got = hard_negatives.hard_negatives(table, table.filter("vec_id % 25 = 0"), block_rows=32)
     assert sorted(tuple(r) for r in got.collect()) == sorted(mined(rows, range(0, 500, 25)))
     assert hard_negatives.hard_negatives(table.limit(0), table).count() == 0
+
+
+def test_a_task_returns_only_the_best_rows_of_all_its_blocks():
+    rng = np.random.default_rng(8)
+    x, anchors = rng.integers(-200, 200, (40, 50, 6)), rng.integers(-200, 200, (300, 6))
+    x[5:30] = x[5, 0]
+    ids = rng.permutation(2000).reshape(40, 50)
+    everything = [0, hard_negatives.LOWEST, hard_negatives.HIGHEST]
+    asked = pa.table({"vec_id": range(5000, 5300), "label": [1] * 300, "vector": anchors.tolist(), "windows": [everything] * 300})
+    blocks = pa.table({"ids": ids.tolist(), "labels": [[1] * 50] * 40, "vectors": x.reshape(40, -1).tolist(),
+                       "low": x.min(axis=1).tolist(), "high": x.max(axis=1).tolist()})
+    got = hard_negatives._best_rows(3, True)(asked, blocks)
+    scores, ids = anchors @ x.reshape(-1, 6).T, ids.ravel()
+    want = {(5000 + a, int(ids[i]), int(scores[a, i])) for a in range(300) for i in np.lexsort((ids, -scores[a]))[:3]}
+    assert len(got) == 900 and set(zip(*(got[c].to_pylist() for c in ("anchor_id", "vec_id", "score")))) == want
