@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.timebins import SECOND_US, micros, to_ts
-from tagpulse.operators.ordered import carry_next, running_sum, with_bucket
+from tagpulse.operators.ordered import next_within, running_sum, scan, with_bucket
 
 # Silence after which a connection is cut: 15 seconds and one extension of 10.
 IDLE_TIMEOUT_SECONDS = 25
@@ -65,20 +65,20 @@ def connection_timeout_audit(connections: DataFrame, messages: DataFrame) -> Dat
     running counts. The first silence that is too long starts at the accept or at the first message
     after it that no other one follows in time; later messages cannot start an earlier one.
     """
-    limit = F.lit(IDLE_TIMEOUT_SECONDS * SECOND_US)
+    limit_us = IDLE_TIMEOUT_SECONDS * SECOND_US
+    limit = F.lit(limit_us)
     closed = F.when(F.col("closed_at") >= F.col("opened_at"), F.col("closed_at"))
-    heard = with_bucket(messages.where("channel = 'socket'").select("device_id", "ts", F.col("msg_id").alias("id")), "ts")
-    heard = carry_next(heard, ["device_id"], ["ts", "id"], F.col("ts"), "next_ts")
-    silent = F.col("next_ts").isNull() | (micros("next_ts") - micros("ts") > limit)
-    heard = heard.select("device_id", "ts", "id", F.lit(_MESSAGE).alias("side"), F.when(silent, F.col("ts")).alias("silent_from"))
+    heard = messages.where("channel = 'socket'").select("device_id", "ts", F.col("msg_id").alias("id"))
+    heard = next_within(heard, ["device_id"], "ts", limit_us, "next_ts")
+    heard = heard.select("device_id", "ts", "id", F.lit(_MESSAGE).alias("side"),
+                         F.when(F.col("next_ts").isNull(), F.col("ts")).alias("silent_from"))
     ends = connections.select("device_id", F.col("conn_id").alias("id"), "opened_at", "closed_at", closed.alias("end"))
     opens = ends.withColumn("ts", F.col("opened_at")).withColumn("side", F.lit(_ACCEPT))
     closes = ends.where("end is not null").select("device_id", "id", F.col("end").alias("ts"), F.lit(_CLOSE).alias("side"))
     log = with_bucket(heard.unionByName(opens, allowMissingColumns=True).unionByName(closes, allowMissingColumns=True), "ts")
-    keys, order, is_message = ["device_id"], ["ts", "side", "id"], F.col("side") == _MESSAGE
-    log = running_sum(log, keys, order, is_message.cast("long"), "seen")
-    log = carry_next(log, keys, order, F.when(is_message, F.col("ts")), "first_ts")
-    log = carry_next(log, keys, order, F.col("silent_from"), "silence_ts")
+    is_message = F.col("side") == _MESSAGE
+    log = scan(log, ["device_id"], ["ts", "side", "id"], seen=("sum", is_message.cast("long")),
+               first_ts=("next", F.when(is_message, F.col("ts"))), silence_ts=("next", F.col("silent_from")))
     at_accept = F.max(F.when(F.col("side") == _ACCEPT, F.struct("opened_at", "closed_at", "end", "seen", "first_ts", "silence_ts")))
     per_connection = (log.where(~is_message).groupBy("device_id", F.col("id").alias("conn_id"))
                       .agg(at_accept.alias("a"), F.max(F.when(F.col("side") == _CLOSE, F.col("seen"))).alias("seen_at_close"))

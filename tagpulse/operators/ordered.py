@@ -8,6 +8,9 @@ with a third of a log would sort in one task. Here each key's rows are cut into
 2. across buckets from one summary row per ``(key, bucket)`` (a key has at most one summary
    per bucket of its time span), which is joined back on ``(key, bucket)``.
 
+Buckets are wide enough that most hold many rows, so there are few summary rows. Each scan reads its
+rows twice: several values are carried in one scan, not in scans of scans.
+
 The join reuses the ``(key, bucket)`` hash partitioning of the rows, so the large side is
 shuffled once, as with a plain window. Ordering columns must begin with the bucketed time, so
 bucket order agrees with row order.
@@ -23,71 +26,74 @@ from pyspark.sql import functions as F
 from tagpulse.functions.timebins import SECOND_US, bin_index, micros
 
 # Default bucket width of ordered per-key scans.
-BUCKET_US = SECOND_US
+BUCKET_US = 3600 * SECOND_US
 BUCKET = "_bucket"
 
-_UNB_PREC = Window.unboundedPreceding
-_UNB_FOLL = Window.unboundedFollowing
-
 
 def with_bucket(df: DataFrame, time_col: str, width_us: int = BUCKET_US) -> DataFrame:
     return df.withColumn(BUCKET, bin_index(micros(time_col), width_us))
 
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **carried: tuple[str, Column]) -> DataFrame:
+    """Add a column for each of ``carried``, a kind and a value, in per-key order ``order``.
+
+    ``last`` is the last non-null value before each row, ``latest`` the last one before or at it, ``next``
+    the first one after it, and ``sum`` the sum up to and including the row. ``df`` must carry the bucket
+    column. Ties in ``order`` are numbered by row, so the order must be total where it matters.
+    """
+    df = df.withColumns({f"_v_{out}": value for out, (_, value) in carried.items()})
+    inside, summaries, across = {}, [], []
+    for out, (kind, _) in carried.items():
+        value, ahead = F.col(f"_v_{out}"), kind == "next"
+        # Looking ahead is looking back in falling order, which Spark does in one pass over a bucket.
+        turned = [F.desc(c) if ahead else F.asc(c) for c in (*order, BUCKET)]
+        rows = Window.partitionBy(*keys, BUCKET).orderBy(*turned[:-1]).rowsBetween(
+            Window.unboundedPreceding, 0 if kind in ("latest", "sum") else -1)
+        buckets = Window.partitionBy(*keys).orderBy(turned[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        if kind == "sum":
+            inside[f"_in_{out}"] = F.sum(value).over(rows)
+            summaries.append(F.sum(value).alias(f"_s_{out}"))
+            across.append(F.coalesce(F.sum(f"_s_{out}").over(buckets), F.lit(0)).alias(f"_c_{out}"))
+        else:
+            inside[f"_in_{out}"] = F.last(value, ignorenulls=True).over(rows)
+            outermost = F.when(value.isNotNull(), F.struct(*order, value.alias("v")))
+            summaries.append((F.min if ahead else F.max)(outermost).getField("v").alias(f"_s_{out}"))
+            across.append(F.last(f"_s_{out}", ignorenulls=True).over(buckets).alias(f"_c_{out}"))
+    carry = df.groupBy(*keys, BUCKET).agg(*summaries).select(*keys, BUCKET, *across)
+    both = {out: F.col(f"_in_{out}") + F.col(f"_c_{out}") if kind == "sum" else F.coalesce(f"_in_{out}", f"_c_{out}")
+            for out, (kind, _) in carried.items()}
+    return (df.withColumns(inside).join(carry, [*keys, BUCKET], "left").withColumns(both)
+            .drop(*[f"_{part}_{out}" for out in carried for part in ("v", "in", "c")]))
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                out: str, include_current: bool = False) -> DataFrame:
     """Add ``out``: the last non-null ``value`` before each row (or at it, with
     ``include_current``) in per-key order ``order``. ``df`` must carry the bucket column."""
-    tmp = f"_v_{out}"
-    df = df.withColumn(tmp, value)
-    end = 0 if include_current else -1
-    w_in = (Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
-            .rowsBetween(_UNB_PREC, end))
-    df = df.withColumn(f"_in_{out}", F.last(tmp, ignorenulls=True).over(w_in))
-    last_in_bucket = F.max(F.when(F.col(tmp).isNotNull(), F.struct(*_cols(order), F.col(tmp).alias("v"))))
-    summary = (df.groupBy(*keys, BUCKET).agg(last_in_bucket.alias("s"))
-               .select(*keys, BUCKET, F.col("s.v").alias("_s")))
-    w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(_UNB_PREC, -1)
-    carry = summary.select(*keys, BUCKET, F.last("_s", ignorenulls=True).over(w_b).alias(f"_c_{out}"))
-    return (df.join(carry, [*keys, BUCKET], "left")
-            .withColumn(out, F.coalesce(F.col(f"_in_{out}"), F.col(f"_c_{out}")))
-            .drop(tmp, f"_in_{out}", f"_c_{out}"))
+    return scan(df, keys, order, **{out: ("latest" if include_current else "last", value)})
 
 
 def carry_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                out: str) -> DataFrame:
     """Add ``out``: the first non-null ``value`` strictly after each row in per-key order."""
-    tmp = f"_v_{out}"
-    df = df.withColumn(tmp, value)
-    w_in = (Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
-            .rowsBetween(1, _UNB_FOLL))
-    df = df.withColumn(f"_in_{out}", F.first(tmp, ignorenulls=True).over(w_in))
-    first_in_bucket = F.min(F.when(F.col(tmp).isNotNull(), F.struct(*_cols(order), F.col(tmp).alias("v"))))
-    summary = (df.groupBy(*keys, BUCKET).agg(first_in_bucket.alias("s"))
-               .select(*keys, BUCKET, F.col("s.v").alias("_s")))
-    w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, _UNB_FOLL)
-    carry = summary.select(*keys, BUCKET, F.first("_s", ignorenulls=True).over(w_b).alias(f"_c_{out}"))
-    return (df.join(carry, [*keys, BUCKET], "left")
-            .withColumn(out, F.coalesce(F.col(f"_in_{out}"), F.col(f"_c_{out}")))
-            .drop(tmp, f"_in_{out}", f"_c_{out}"))
+    return scan(df, keys, order, **{out: ("next", value)})
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                 out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including each row in per-key
     order (ties in ``order`` are numbered by row, so the order must be total where it matters)."""
-    tmp = f"_v_{out}"
-    df = df.withColumn(tmp, value)
-    w_in = (Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
-            .rowsBetween(_UNB_PREC, 0))
-    df = df.withColumn(f"_in_{out}", F.sum(tmp).over(w_in))
-    summary = df.groupBy(*keys, BUCKET).agg(F.sum(tmp).alias("_s"))
-    w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(_UNB_PREC, -1)
-    carry = summary.select(*keys, BUCKET, F.coalesce(F.sum("_s").over(w_b), F.lit(0)).alias(f"_c_{out}"))
-    return (df.join(carry, [*keys, BUCKET], "left")
-            .withColumn(out, F.col(f"_in_{out}") + F.col(f"_c_{out}"))
-            .drop(tmp, f"_in_{out}", f"_c_{out}"))
+    return scan(df, keys, order, **{out: ("sum", value)})
+
+
+def next_within(df: DataFrame, keys: Sequence[str], time_col: str, horizon_us: int, out: str) -> DataFrame:
+    """Add ``out``: the time of the next row of the same keys, null if it is more than ``horizon_us`` later or there is none.
+
+    Rows near the start of a bucket are also shown to the bucket before it, so no summaries are needed. Of
+    rows at the same time, all but one have that time as their next.
+    """
+    at, bucket = micros(time_col), lambda us: bin_index(us, BUCKET_US)
+    shown = df.withColumn(BUCKET, F.explode(F.sequence(bucket(at - horizon_us), bucket(at))))
+    following = F.lead(time_col).over(Window.partitionBy(*keys, BUCKET).orderBy(time_col))
+    return (shown.withColumn(out, following).where(F.col(BUCKET) == bucket(at)).drop(BUCKET)
+            .withColumn(out, F.when(micros(out) - at <= horizon_us, F.col(out))))

@@ -78,3 +78,15 @@ def test_no_window_sorts_a_whole_device(spark, data_dir, name):
             raise AssertionError(f"window over a whole device: {spec}")
         if keys[0].startswith("device_id#") and " ASC" in keys[1]:
             assert keys[1].startswith("_bucket#"), spec
+
+
+#: Jobs that look ahead in a device's log, and how often each may read its tables.
+LOOKING_AHEAD = {"connection_timeout_audit": 7}
+
+
+@pytest.mark.parametrize("name", LOOKING_AHEAD)
+def test_looking_ahead_takes_one_pass_and_few_reads(spark, data_dir, name):
+    """A frame that ends at the last row is computed anew for every row, so its time grows with the square of a log."""
+    plan = plan_text(getattr(devices, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "unboundedfollowing" not in plan.lower(), plan
+    assert plan.count("FileScan") <= LOOKING_AHEAD[name], plan
