@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.codes import battery_percent, event_name, is_battery, is_sensor, sensor_flags
-from tagpulse.operators.ordered import carry_last, carry_next, running_sum, with_bucket
+from tagpulse.operators.ordered import carry_last, carry_next, running_sum, scan, with_bucket
 
 LINK_KINDS = ("connected", "disconnected")
 # Volume below this fraction blocks the robot's commands.
@@ -44,19 +44,22 @@ def device_incidents(device_events: DataFrame, threshold: float = LOW_VOLUME) ->
 
     A low phase begins with a volume below ``threshold`` while connected, and ends with the next
     volume that is high enough or the next disconnect, whichever comes first. Phases that a disconnect ends
-    are incidents. So the alerts of a phase share the event that ends it, and are counted by that event; no
-    device's log is scanned as a whole.
+    are incidents. So the alerts of a phase share the event that ends it, and are counted by that event, which
+    itself knows the recovery; no device's log is scanned as a whole.
     """
-    state = with_link_state(device_events.select("event_id", "ts", "device_id", "kind", "volume"))
+    events = with_bucket(device_events.select("event_id", "ts", "device_id", "kind", "volume"), "ts")
     volume, lost = (F.col("kind") == "volume") & F.col("volume").isNotNull(), F.col("kind") == "disconnected"
-    state = carry_next(state, ["device_id"], ORDER, F.when(F.col("kind") == "connected", F.col("ts")), "restored_ts")
-    ends = F.when(lost | (volume & (F.col("volume") >= threshold)),
-                  F.struct(lost.alias("lost"), "event_id", "ts", "restored_ts"))
-    state = carry_next(state, ["device_id"], ORDER, ends, "end")
-    alerts = state.where(volume & (F.col("volume") < threshold) & (F.col("link_before") == "connected") & F.col("end.lost"))
-    return (alerts.groupBy("device_id", "end").agg(F.min(F.struct("ts", "event_id")).alias("first"), F.count(F.lit(1)).alias("n_alerts"))
+    this = F.struct(lost.alias("lost"), "event_id", "ts")
+    state = scan(events, ["device_id"], ORDER, link=("last", _link_kind()),
+                 end=("next", F.when(lost | (volume & (F.col("volume") >= threshold)), this)),
+                 restored_ts=("next", F.when(F.col("kind") == "connected", F.col("ts"))))
+    alert = volume & (F.col("volume") < threshold) & (F.col("link") == "connected") & F.col("end.lost")
+    return (state.where(lost | alert).groupBy("device_id", F.when(lost, this).otherwise(F.col("end")).alias("end"))
+            .agg(F.min(F.when(~lost, F.struct("ts", "event_id"))).alias("first"), F.count(F.when(~lost, 1)).alias("n_alerts"),
+                 F.max(F.when(lost, F.col("restored_ts"))).alias("restored_ts"))
+            .where("n_alerts > 0")
             .select(F.col("first.event_id").alias("alert_event_id"), "device_id", F.col("first.ts").alias("alert_ts"),
-                    "n_alerts", F.col("end.ts").alias("lost_ts"), F.col("end.restored_ts").alias("restored_ts")))
+                    "n_alerts", F.col("end.ts").alias("lost_ts"), "restored_ts"))
 
 
 def robot_link_spans(device_events: DataFrame) -> DataFrame:
