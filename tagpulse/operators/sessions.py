@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.timebins import SECOND_US, micros, to_ts
-from tagpulse.operators.ordered import carry_last, carry_next, with_bucket
+from tagpulse.operators.ordered import carry_last, next_within, with_bucket
 
 IDLE_WARN_US = 15 * SECOND_US
 IDLE_GAP_US = 25 * SECOND_US
@@ -77,8 +77,7 @@ def idle_alerts(messages: DataFrame, warn_us: int = IDLE_WARN_US,
     """``(device_id, alert_ts, kind)``: a ``warn`` ``warn_us`` into every silence longer than
     that, and a ``timeout`` ``gap_us`` into every silence longer than that (the silence after a
     device's last message never ends)."""
-    times = with_bucket(socket_messages(messages).distinct(), "ts")
-    nxt = carry_next(times, ["device_id"], ["ts"], F.col("ts"), "next_ts")
+    nxt = next_within(socket_messages(messages), ["device_id"], "ts", max(warn_us, gap_us), "next_ts")
     silence = micros("next_ts") - micros("ts")
     alerts = F.array_compact(F.array(
         F.when(F.col("next_ts").isNull() | (silence > warn_us),

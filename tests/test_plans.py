@@ -81,7 +81,7 @@ def test_no_window_sorts_a_whole_device(spark, data_dir, name):
 
 
 #: Jobs that look ahead in a device's log, and how often each may read its tables.
-LOOKING_AHEAD = {"connection_timeout_audit": 7, "command_latency": 2, "device_incidents": 2}
+LOOKING_AHEAD = {"connection_timeout_audit": 7, "command_latency": 2, "device_incidents": 2, "idle_alerts": 1}
 
 
 @pytest.mark.parametrize("name", LOOKING_AHEAD)
