@@ -5,18 +5,23 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import labelled_sample
-from tagpulse.llm.logistic import fit_logistic
+from tagpulse.llm.common import cut_lineage
 
 SIGNS = re.compile(r"[^\w\s.,;:'\"?()-]")
 UPPER = re.compile(r"[A-ZÀ-Þ]")
+#: Documents of a group whose pairs are compared, and how many of each label it has at least on average.
+GROUP, LEAST = 128, 16
+#: Weight of the squared weights next to the mean loss.
+PENALTY = 1e-3
 
 
 def describe(text: str) -> list[float]:
@@ -46,46 +51,115 @@ class QualityModel:
     weights: np.ndarray
     threshold: float
 
+    def raw(self, measures: np.ndarray) -> np.ndarray:
+        return (measures - self.mean) / self.scale @ self.weights
+
     def score(self, texts: list[str | None]) -> np.ndarray:
         """From 0 to 1; 0.5 is the threshold."""
-        raw = (np.array([describe(t or "") for t in texts]).reshape(len(texts), -1) - self.mean) / self.scale @ self.weights
+        raw = self.raw(np.array([describe(t or "") for t in texts]).reshape(len(texts), len(self.mean)))
         return 1 / (1 + np.exp(-np.clip(raw - self.threshold, -35, 35)))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  per_label: int = 5000, pairs: int = 100_000, seed: int = 11) -> QualityModel:
+def _groups(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """All rows (id, label, x) dealt to groups by a hash: good and bad, the measures of either label.
+
+    Documents of a rare label go to several groups, so that every document meets some of the other label.
+    """
+    groups = -(-sum(sizes.values()) // GROUP)
+    copies = F.when(F.col("label") == 1, -(-LEAST * groups // sizes[1])).otherwise(-(-LEAST * groups // sizes[0]))
+    turns = F.sequence(F.lit(1), F.least(copies, F.lit(groups)))
+    side = lambda label: F.sort_array(F.collect_list(F.when(F.col("label") == label, F.col("x"))))
+    return (rows.withColumn("turn", F.explode(turns)).groupBy(F.pmod(F.pmod(F.xxhash64("id"), F.lit(groups)) + F.col("turn"), F.lit(groups)).alias("group"))
+            .agg(side(1).alias("good"), side(0).alias("bad")))
+
+
+def _pair_sums(groups: DataFrame, scale: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Loss, slope and curvature at ``weights``, over all pairs of a good and a bad document of one group.
+
+    Each task adds up its own groups.
+    """
+    width = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 + width + width * width)
+        for batch in batches:
+            for good, bad in zip(batch["good"].to_pylist(), batch["bad"].to_pylist()):
+                worse = np.array(bad).reshape(-1, width)
+                for better in good:
+                    x = (np.array(better) - worse) / scale
+                    raw = x @ weights
+                    wrong = 1 / (1 + np.exp(np.clip(raw, -35, 35)))
+                    bend = (x * (wrong * (1 - wrong))[:, None]).T @ x
+                    total += np.concatenate([[len(x), np.logaddexp(0, -raw).sum()], -wrong @ x, bend.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
+
+    n, loss, *rest = np.sum([r["sums"] for r in groups.mapInArrow(add, "sums array<double>").collect()], axis=0)
+    n, rest = max(n, 1), np.array(rest)
+    return (loss / n + PENALTY * weights @ weights, rest[:width] / n + 2 * PENALTY * weights,
+            rest[width:].reshape(width, width) / n + 2 * PENALTY * np.eye(width))
+
+
+def _fit_pairs(groups: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Weights of least loss, by Newton steps that are halved where they overshoot."""
+    weights = np.zeros(len(scale))
+    loss, slope, bend = _pair_sums(groups, scale, weights)
+    while True:
+        step = np.linalg.solve(bend, slope)
+        while slope @ step > 1e-9:
+            sums = _pair_sums(groups, scale, weights - step)
+            if sums[0] < loss:
+                break
+            step = step / 2
+        else:
+            return weights.round(9)
+        weights, (loss, slope, bend) = weights - step, sums
+
+
+def _threshold(scores: DataFrame, below: int) -> float:
+    """The value between the ``below`` lowest scores and the others, from counts of all scores in ever finer bins."""
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    for _ in range(3):
+        width = (high - low) / 1000
+        if not width:
+            break
+        place = F.greatest(F.lit(0), F.least(F.lit(1000), F.ceil((F.col("score") - low) / width)))
+        counts = sorted(scores.groupBy(place.alias("place")).count().collect())
+        reached = np.cumsum([c for _, c in counts])
+        at = counts[int(np.searchsorted(reached, below))][0]
+        low, high = low + max(at - 1, 0) * width, low + at * width
+    following = scores.filter(F.col("score") > high).agg(F.min("score")).first()[0]
+    return high if following is None else (high + following) / 2
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Learns from preference pairs: a document labelled 1 is preferred to one labelled 0.
 
-    ``labels`` has the columns id and label.
-    At most ``per_label`` documents of each label are measured in tasks. ``pairs`` random pairs of them are
-    fitted by the logistic loss on the differences of their measures (Bradley-Terry), so only the order of
-    documents counts. The threshold is the quantile of the sample's scores that leaves below it the share
-    of documents labelled 0 among all labelled ones. With fewer than two labels every score is 0.5.
+    ``labels`` has the columns id and label. All labelled documents are measured, and dealt to groups. The pairs
+    within the groups are fitted by the logistic loss on the differences of their measures (Bradley-Terry), so
+    only the order of documents counts. The threshold leaves as many labelled documents below it as are labelled
+    0. With fewer than two labels every score is 0.5.
     """
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(describe)
 
-    shares = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
-    rows = labelled_sample(docs, labels, per_label, id_col, text_col).select("label", measured("text").alias("x")).collect()
-    good, bad = (np.array(sorted(r["x"] for r in rows if r["label"] == v)).reshape(-1, len(describe(""))) for v in (1, 0))
-    both = np.concatenate([good, bad])
-    if not len(good) or not len(bad):
-        width = both.shape[1]
+    known = labels.filter("id is not null and label in (0, 1)").select("id", "label").distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    rows = cut_lineage(texts.join(known, "id").select("id", "label", measured("text").alias("x")))
+    sizes, width = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}, len(describe(""))
+    if len(sizes) < 2:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-6
-    rng = np.random.default_rng(seed)
-    one, other = good[rng.integers(len(good), size=pairs)], bad[rng.integers(len(bad), size=pairs)]
-    # Both directions of each pair, so that the classes of the loss are even.
-    turn = np.where(rng.random(pairs) < 0.5, 1.0, -1.0)
-    weights = fit_logistic((one - other) / scale * turn[:, None], (turn > 0).astype(float), intercept=False)[:-1]
-    score = lambda x: (x - mean) / scale @ weights
-    # The sample may be balanced differently from the labels: each side is weighed by its share of all.
-    scores = np.concatenate([score(good), score(bad)])
-    weight = np.concatenate([np.full(len(good), shares.get(1, 0) / len(good)), np.full(len(bad), shares.get(0, 0) / len(bad))])
-    order = np.argsort(scores)
-    at = min(int(np.searchsorted(np.cumsum(weight[order]), shares.get(0, 0))), len(order) - 2)
-    return QualityModel(mean, scale, weights, float(scores[order][at:at + 2].mean()))
+    spread = rows.select(F.posexplode("x")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
+    _, mean, scale = np.array(spread).T.round(12)
+    scale = scale + 1e-6
+    model = QualityModel(mean, scale, _fit_pairs(cut_lineage(_groups(rows, sizes)), scale), 0.0)
+
+    @F.pandas_udf("double")
+    def score(x: pd.Series) -> pd.Series:
+        return pd.Series(model.raw(np.stack(x.to_numpy())))
+
+    model.threshold = _threshold(cut_lineage(rows.select(score("x").alias("score"))), sizes[0])
+    return model
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:

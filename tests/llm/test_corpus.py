@@ -240,3 +240,16 @@ def test_logistic_regression_ends_at_the_least_loss():
     weights = fit_logistic(x, target, penalty=2e-4)
     p = 1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))
     assert np.abs(x.T @ (p - target) / len(x) + 4e-4 * weights[:-1]).max() < 1e-4
+
+
+def test_quality_learns_from_every_labelled_text(spark):
+    texts = [f"{'plain words of text' if i % 4 else '@@ ## %% && **'} {i}" for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "id long, label int")
+    rows = spark.createDataFrame([(i, int(i % 4 > 0), quality.describe(t)) for i, t in enumerate(texts)], "id long, label int, x array<double>")
+    groups = quality._groups(rows, {1: 300, 0: 100}).collect()
+    assert {tuple(x) for g in groups for x in g.good + g.bad} == {tuple(quality.describe(t)) for t in texts}
+    assert all(g.good and g.bad for g in groups)
+    model = quality.learn_quality(docs(spark, texts), labels)
+    assert ((model.score(texts) >= 0.5) == [i % 4 > 0 for i in range(400)]).all()
+    scores = spark.createDataFrame([(float(i * i),) for i in range(3000)], "score double")
+    assert all((k - 1) ** 2 < quality._threshold(scores, k) < k * k for k in (1, 2, 700, 2999))
