@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ UNKNOWN_COST = 10.0
 #: Chunks whose ids a worker keeps before it starts anew, and characters of the texts that are cut together.
 KEPT_CHUNKS = 200_000
 GROUP_CHARS = 1_000_000
+#: Texts of a column that are held as strings at once.
+HELD_TEXTS = 256
 
 
 def double_array(keys: dict[bytes, int]) -> tuple[list[int], list[int], list[int]]:
@@ -147,7 +150,11 @@ class PieceModel:
             better = total[start, rows] + self.unknown > total[start + width, rows]
             at, to = rows[better], (start + width)[better]
             total[to, at], came[to, at], by[to, at] = total[start, at] + self.unknown, start, -1
-        return [self._ids(*found) for found in zip(chunks, came.T.tolist(), by.T.tolist())]
+        found = []
+        for at in range(0, count, 512):  # lists of numbers take much more memory than arrays
+            part = slice(at, at + 512)
+            found += map(self._ids, chunks[part], came[:, part].T.tolist(), by[:, part].T.tolist())
+        return found
 
     def best_of_long(self, chunk: bytes) -> bytes:
         """The same as `best` for one chunk, place by place; for texts without spaces, where a chunk is a whole text."""
@@ -222,6 +229,18 @@ class PieceModel:
         return b"".join(map(self.pieces.__getitem__, ids)).replace(SPACE, b" ")[1:].decode("utf-8", "replace")
 
 
+def encoded_column(model: PieceModel, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The ids of each text, and whether decoding them gives it back. Few texts and ids are Python objects at a time."""
+    ids, restored = [], []
+    for at in range(0, len(texts) or 1, HELD_TEXTS):
+        part = texts.slice(at, HELD_TEXTS).to_pylist()
+        found = model.encode(part)
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids.append(pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found])))
+        restored += [model.decode(i) == (t or "") for i, t in zip(found, part)]
+    return pa.concat_arrays(ids), pa.array(restored, pa.bool_())
+
+
 def piece_columns(spark: SparkSession, model: PieceModel):
     """Three column functions of the model.
 
@@ -241,11 +260,8 @@ def piece_columns(spark: SparkSession, model: PieceModel):
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([shared.value.decode(i if i is not None else ()) for i in ids], dtype=object)
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode_and_check(texts: pd.Series) -> pd.DataFrame:
-        texts = texts.tolist()
-        ids = shared.value.encode(texts)
-        restored = [shared.value.decode(i) == (t or "") for i, t in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode_and_check(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(encoded_column(shared.value, texts), ["ids", "restored"])
 
     return encode.asNondeterministic(), decode, encode_and_check.asNondeterministic()

@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -253,3 +255,18 @@ def test_quality_learns_from_every_labelled_text(spark):
     assert ((model.score(texts) >= 0.5) == [i % 4 > 0 for i in range(400)]).all()
     scores = spark.createDataFrame([(float(i * i),) for i in range(3000)], "score double")
     assert all((k - 1) ** 2 < quality._threshold(scores, k) < k * k for k in (1, 2, 700, 2999))
+
+
+def test_memory_of_piece_search_and_columns_of_texts(tokenizers):
+    model = pieces.PieceModel.from_file(os.path.join(tokenizers, "piece_bpe_32k.model"), ranked=True)
+    chunks = [pieces.SPACE + f"{i:05d}".encode() * 9 for i in range(8192)]
+    tracemalloc.start()
+    try:
+        model.best(chunks)
+        assert tracemalloc.get_traced_memory()[1] < 14e6
+    finally:
+        tracemalloc.stop()
+    texts = (ODD[:-1] * 40)[:300]
+    ids, restored = pieces.encoded_column(model, pa.array(texts))
+    assert [i.tolist() for i in model.encode(texts)] == ids.to_pylist() and all(restored.to_pylist())
+    assert len(pieces.encoded_column(model, pa.array([], pa.string()))[0]) == 0
