@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.commands import ANNOUNCEMENT_PATTERN, decoded_text, route
 from tagpulse.functions.timebins import duration_seconds
 from tagpulse.operators.links import LINK_KINDS, LOW_VOLUME
-from tagpulse.operators.ordered import carry_last, carry_next, with_bucket
+from tagpulse.operators.ordered import BUCKET, carry_last, carry_next, with_bucket
 
 COMMAND_LOG_COLUMNS = ["msg_id", "ts", "device_id", "channel", "text", "command", "opcode"]
 
@@ -68,10 +68,13 @@ def received_announcements(messages: DataFrame) -> DataFrame:
 def command_latency(messages: DataFrame) -> DataFrame:
     """``(msg_id, ts, device_id, command_msg_id, latency_seconds)``: for every trend announcement
     received, the next command on the device and the time until it; null if none follows."""
-    log = route_commands(messages).withColumn("announced", _announced_number(F.col("text")).isNotNull())
-    log = with_bucket(log.where(F.col("announced") | F.col("command").isNotNull()), "ts")
-    command = F.when(F.col("command").isNotNull(), F.struct("msg_id", "ts"))
-    return (carry_next(log, ["device_id"], ["ts", "msg_id"], command, "next").where("announced")
+    text = messages.select("msg_id", "ts", "device_id", "channel", decoded_text("payload").alias("text"))
+    is_command = F.when(route().isNotNull(), True).when(_announced_number(F.col("text")).isNotNull(), False)
+    log = text.select("msg_id", "ts", "device_id", is_command.alias("is_command")).where("is_command is not null")
+    # Dealt out here, so that the texts are decoded and shuffled once for both levels of the scan.
+    log = with_bucket(log, "ts").repartition("device_id", BUCKET)
+    command = F.when(F.col("is_command"), F.struct("msg_id", "ts"))
+    return (carry_next(log, ["device_id"], ["ts", "msg_id"], command, "next").where("not is_command")
             .select("msg_id", "ts", "device_id", F.col("next.msg_id").alias("command_msg_id"),
                     duration_seconds(F.col("next.ts"), "ts").alias("latency_seconds")))
 

@@ -9,7 +9,8 @@ with a third of a log would sort in one task. Here each key's rows are cut into
    per bucket of its time span), which is joined back on ``(key, bucket)``.
 
 Buckets are wide enough that most hold many rows, so there are few summary rows. Each scan reads its
-rows twice: several values are carried in one scan, not in scans of scans.
+rows twice: several values are carried in one scan, not in scans of scans. Where reading is costly and the
+summaries need all columns, rows repartitioned by ``(key, bucket)`` beforehand are read and shuffled once.
 
 The join reuses the ``(key, bucket)`` hash partitioning of the rows, so the large side is
 shuffled once, as with a plain window. Ordering columns must begin with the bucketed time, so
@@ -19,6 +20,8 @@ bucket order agrees with row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,11 +62,16 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], **carried: tu
             outermost = F.when(value.isNotNull(), F.struct(*order, value.alias("v")))
             summaries.append((F.min if ahead else F.max)(outermost).getField("v").alias(f"_s_{out}"))
             across.append(F.last(f"_s_{out}", ignorenulls=True).over(buckets).alias(f"_c_{out}"))
-    carry = df.groupBy(*keys, BUCKET).agg(*summaries).select(*keys, BUCKET, *across)
-    both = {out: F.col(f"_in_{out}") + F.col(f"_c_{out}") if kind == "sum" else F.coalesce(f"_in_{out}", f"_c_{out}")
+    places = [*keys, BUCKET]
+    carry = df.groupBy(*places).agg(*summaries).select(*[F.col(k).alias(f"_k_{k}") for k in places], *across)
+    # A plain equality would filter nulls on the summaries' side only, and both sides could not share one shuffle.
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in places])
+    known = reduce(and_, [F.col(k).isNotNull() for k in places])
+    before = {out: F.when(known, F.col(f"_c_{out}")) for out in carried}
+    both = {out: F.col(f"_in_{out}") + before[out] if kind == "sum" else F.coalesce(F.col(f"_in_{out}"), before[out])
             for out, (kind, _) in carried.items()}
-    return (df.withColumns(inside).join(carry, [*keys, BUCKET], "left").withColumns(both)
-            .drop(*[f"_{part}_{out}" for out in carried for part in ("v", "in", "c")]))
+    return (df.withColumns(inside).join(carry, same, "left").withColumns(both)
+            .drop(*[f"_k_{k}" for k in places], *[f"_{part}_{out}" for out in carried for part in ("v", "in", "c")]))
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,

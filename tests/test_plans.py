@@ -90,3 +90,9 @@ def test_looking_ahead_takes_one_pass_and_few_reads(spark, data_dir, name):
     plan = plan_text(getattr(devices, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "unboundedfollowing" not in plan.lower(), plan
     assert plan.count("FileScan") <= LOOKING_AHEAD[name], plan
+
+
+def test_command_latency_decodes_and_shuffles_the_log_once(spark, data_dir):
+    latency = devices.command_latency(spark, os.path.join(data_dir, "sf0.001"))
+    assert latency.collect()
+    assert "ReusedExchange" in plan_text(latency)
