@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a third of them is held out from learning."""
     docs = _table(spark, root, "documents")
     held_out = in_fold("doc_id", 3, 1)
-    model = quality.learn_quality(docs, _labels(spark, root, "quality").filter(~in_fold("id", 3, 1)))
+    model = quality.learn_quality(docs.filter(~held_out), _labels(spark, root, "quality").filter(~in_fold("id", 3, 1)))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -131,6 +131,17 @@ def _threshold(scores: DataFrame, below: int) -> float:
     return high if following is None else (high + following) / 2
 
 
+def labelled_measures(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The measures of all labelled texts: id, label, x. Texts are measured where they are read; only measures are joined."""
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return texts.map(describe)
+
+    known = labels.filter("id is not null and label in (0, 1)").select("id", "label").distinct()
+    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    return texts.select(F.col(id_col).alias("id"), measured(text_col).alias("x")).join(known, "id").select("id", "label", "x")
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Learns from preference pairs: a document labelled 1 is preferred to one labelled 0.
 
@@ -139,13 +150,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     only the order of documents counts. The threshold leaves as many labelled documents below it as are labelled
     0. With fewer than two labels every score is 0.5.
     """
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return texts.map(describe)
-
-    known = labels.filter("id is not null and label in (0, 1)").select("id", "label").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-    rows = cut_lineage(texts.join(known, "id").select("id", "label", measured("text").alias("x")))
+    rows = cut_lineage(labelled_measures(docs, labels, id_col, text_col))
     sizes, width = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}, len(describe(""))
     if len(sizes) < 2:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)

@@ -257,6 +257,19 @@ def test_quality_learns_from_every_labelled_text(spark):
     assert all((k - 1) ** 2 < quality._threshold(scores, k) < k * k for k in (1, 2, 700, 2999))
 
 
+def test_texts_are_measured_before_labels_are_joined(spark):
+    """So the shuffle of the join holds a few numbers for each text, whatever its length."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labels = spark.createDataFrame([(i, i % 2) for i in range(len(ODD))], "id long, label int")
+        rows = quality.labelled_measures(docs(spark, ODD), labels)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert 0 <= plan.index("SortMergeJoin") < plan.index("ArrowEvalPython"), plan
+        assert {r.id: r.x for r in rows.collect()} == {i: quality.describe(t) for i, t in enumerate(ODD) if t is not None}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_memory_of_piece_search_and_columns_of_texts(tokenizers):
     model = pieces.PieceModel.from_file(os.path.join(tokenizers, "piece_bpe_32k.model"), ranked=True)
     chunks = [pieces.SPACE + f"{i:05d}".encode() * 9 for i in range(8192)]
