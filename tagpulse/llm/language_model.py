@@ -6,7 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ HELD_COUNTS = 1_000_000
 CLASS_CONTEXT, WORD_CONTEXT = 2, 3
 #: Contexts that a task goes through in each round of fitting, and parts in which it sends its sums.
 TASK_CONTEXTS, SLICES = 2_000_000, 16
+#: Training tokens for each part of `context_counts`, and bits of a feature row in the key of a context.
+PART_TOKENS, ROW_BITS = 1_000_000, 14
+#: Logarithm of the largest factor in each row of `MaxentModel.factors`. Products of three fit a 32-bit float with room below.
+HEIGHT = 25
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -77,16 +81,17 @@ def class_rows(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     keys = feature_rows(ids, first)
     spread = (keys * np.int64(-7046029254386353131)) >> 40 & 0xFFFFFF
     own = CLASS_ROWS // 2
-    rows = np.where(keys < own, keys, own + spread % (CLASS_ROWS - own))
-    rows[2] = spread[2] % CLASS_ROWS
+    # Numbers of rows are powers of two, so a mask is the remainder.
+    rows = np.where(keys < own, keys, own + (spread & own - 1))
+    rows[2] = spread[2] & CLASS_ROWS - 1
     return rows
 
 
 def word_rows(rows: np.ndarray) -> np.ndarray:
     """Row of each feature for the choice of a word, from that for the class: fewer tokens have rows of their own."""
     own = WORD_ROWS // 2
-    found = np.where(rows < own, rows, own + rows % (WORD_ROWS - own))
-    found[2] = rows[2] % WORD_ROWS
+    found = np.where(rows < own, rows, own + (rows & own - 1))
+    found[2] = rows[2] & WORD_ROWS - 1
     return found
 
 
@@ -117,39 +122,19 @@ class MaxentModel:
         return cls(np.log(classes / classes.sum()).astype("f4"), np.log(words / words.sum(axis=1, keepdims=True)).astype("f4"),
                    np.zeros((FEATURES * CLASS_ROWS, CLASSES + 1), "f4"), np.zeros((FEATURES * WORD_ROWS, CLASSES, PER_CLASS), "f4"))
 
-    def of_classes(self, rows: np.ndarray) -> np.ndarray:
-        """Log probabilities of all classes for each column of `class_rows`."""
-        return _normed(self.class_bias + sum(self.class_weights[r + i * CLASS_ROWS] for i, r in enumerate(rows)))
-
-    def of_words(self, rows: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        """Log probabilities of the words of class ``kind`` for each column of `word_rows`."""
-        return _normed(self.word_bias[kind] + sum(self.word_weights[r + i * WORD_ROWS, kind] for i, r in enumerate(rows)))
-
-    def log10(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token given those before it; of its class alone if it is not predicted by itself."""
-        found = [np.zeros(0)]
-        for part, rows in parts_of(ids, first):
-            chosen, single = classes_of(part)
-            logs = self.of_classes(rows)[np.arange(len(part)), chosen].astype(np.float64)
-            logs[single] += self.of_words(word_rows(rows[:, single]), chosen[single])[np.arange(len(single)), part[single] // CLASSES]
-            found.append(logs)
-        return np.concatenate(found) / math.log(10)
-
-    def expected(self, sums: list[np.ndarray], kind: int, keys: np.ndarray, n: np.ndarray) -> None:
-        """Adds what the model expects after contexts that occur ``n`` times to the sums of classes and of words."""
-        by_class, by_word = sums[0].reshape(FEATURES, CLASS_ROWS, -1), sums[1].reshape(FEATURES, WORD_ROWS * CLASSES, -1)
-        for at in range(0, len(keys), 32_768):
-            key, times = keys[at:at + 32_768], n[at:at + 32_768, None]
-            if kind == CLASS_CONTEXT:
-                rows = _unpacked(key, CLASS_ROWS)
-                values = np.ascontiguousarray((np.exp(self.of_classes(rows)) * times).T)
-                for i, r in enumerate(rows):
-                    _add_rows(by_class[i], r, values)
-            else:
-                rows, chosen = _unpacked(key // CLASSES, WORD_ROWS), key % CLASSES
-                values = np.ascontiguousarray((np.exp(self.of_words(rows, chosen)) * times).T)
-                for i, r in enumerate(rows):
-                    _add_rows(by_word[i], r * CLASSES + chosen, values)
+    def factors(self) -> list[np.ndarray]:
+        """For the choice of a class and that of a word: the factor of each feature, row and outcome.
+
+        The probabilities of the outcomes are in proportion to the products of the rows of all features, so
+        neither fitting nor scoring takes an exponential.
+        """
+        found = []
+        for weights, bias in ((self.class_weights, self.class_bias), (self.word_weights, self.word_bias)):
+            scores = weights.astype("f8")
+            scores[:len(scores) // FEATURES] += bias
+            scores = scores.reshape(FEATURES, -1, scores.shape[-1])
+            found.append(np.exp(scores - scores.max(axis=2, keepdims=True) + HEIGHT).astype("f4"))
+        return found
 
     def stepped(self, seen: list[np.ndarray], expected: list[np.ndarray], smooth: float = 2.0) -> MaxentModel:
         """The model after a step along the gradient, scaled per weight as in generalised iterative scaling.
@@ -161,90 +146,150 @@ class MaxentModel:
                            self.word_weights + step(seen[1], expected[1]))
 
 
-def classes_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each token, and where the tokens are that are predicted one by one."""
-    single = (ids >= 0) & (ids < PREDICTED)
-    return np.where(single, ids % CLASSES, CLASSES), np.flatnonzero(single)
+def choices_of(ids: np.ndarray, rows: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The choices that lead to the tokens: of a class for each, and of a word for those predicted one by one.
 
+    Each choice has the rows of its features and the outcome. The places of the tokens predicted one by one follow.
+    """
+    single = np.flatnonzero((ids >= 0) & (ids < PREDICTED))
+    words = ids[single] // CLASSES
+    classes = np.full(len(ids), CLASSES)
+    classes[single] = ids[single] - words * CLASSES
+    return [(rows, classes), (word_rows(rows.take(single, axis=1)) * CLASSES + classes[single], words)], single
+
+
+def _products(factors: np.ndarray, rows: np.ndarray, features: tuple[int, ...] = (0, 1, 2)) -> np.ndarray:
+    """For each column of ``rows``, the product of the factors of these features."""
+    found = factors[features[0]].take(rows[features[0]], axis=0)
+    for i in features[1:]:
+        found *= factors[i].take(rows[i], axis=0)
+    return found
 
-def _normed(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
 
+def log_shares(factors: np.ndarray, rows: np.ndarray, outcomes: np.ndarray, size: int = 2048) -> np.ndarray:
+    """Log probability of the outcome of each choice."""
+    found = np.zeros(len(outcomes))
+    for at in range(0, len(found), size):
+        products = _products(factors, rows[:, at:at + size])
+        chosen = products[np.arange(len(products)), outcomes[at:at + size]]
+        total = (products @ np.ones(products.shape[1], "f4")).astype("f8")
+        found[at:at + size] = np.log(np.maximum(chosen, np.finfo("f4").tiny) / total)
+    return found
 
-def _packed(rows: np.ndarray, size: int) -> np.ndarray:
-    return (rows[0] * size + rows[1]) * size + rows[2]
 
+def token_log10(factors: list[np.ndarray], ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token given those before it; of its class alone if it is not predicted by itself."""
+    found = [np.zeros(0)]
+    for part, rows in parts_of(ids, first, 65_536):
+        (classes, words), single = choices_of(part, rows)
+        logs = log_shares(factors[0], *classes)
+        logs[single] += log_shares(factors[1], *words)
+        found.append(logs)
+    return np.concatenate(found) / math.log(10)
 
-def _unpacked(keys: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([keys // size ** 2, keys // size % size, keys % size])
 
+def expected_counts(factors: np.ndarray, rows: np.ndarray, n: np.ndarray, size: int = 4096) -> np.ndarray:
+    """How often the model expects each outcome with each row of each feature, if contexts with ``rows`` occur ``n`` times.
 
-def _add_rows(total: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
-    """Adds each row of values, given by columns, to its row of the total."""
-    for i, column in enumerate(columns):
-        total[:, i] += np.bincount(rows, column, len(total))
+    Contexts are taken in the order of one feature's rows after the other's, so that those with the same row
+    are summed by one product of a vector and a matrix.
+    """
+    sums, weights = np.zeros(factors.shape), np.zeros(len(n), "f4")
+    for feature, others in enumerate(((1, 2), (0, 2), (0, 1))):
+        order = np.argsort(rows[feature], kind="stable")
+        for at in range(0, len(order), size):
+            part = order[at:at + size]
+            near = rows.take(part, axis=1).astype(np.int64)
+            own, products = near[feature], _products(factors, near, others)
+            if feature == 0:
+                weights[part] = n[part] / np.einsum("ij,ij->i", products, factors[0].take(own, axis=0))
+            weight = weights[part]
+            changes = own[1:] != own[:-1]
+            changes[511::512] = True  # longer sums of 32-bit floats would round too much
+            starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+            for row, start, end in zip(own[starts].tolist(), starts, [*starts[1:], len(part)]):
+                sums[feature, row] += weight[start:end] @ products[start:end]
+    return sums * factors
+
+
+def _packed(rows: np.ndarray) -> np.ndarray:
+    return (rows[0] << ROW_BITS | rows[1]) << ROW_BITS | rows[2]
+
+
+def _unpacked(keys: np.ndarray) -> np.ndarray:
+    return np.stack([(keys >> shift & (1 << ROW_BITS) - 1).astype(np.uint16) for shift in (2 * ROW_BITS, ROW_BITS, 0)])
 
 
 def _placed(batch: pa.RecordBatch, column: int, places: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of each text, the places of all in one array, and where texts start and how long they are."""
     tokens = [tokens_of(t.as_py()) for t in batch.column(column)]
     lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-    get = places.get
-    ids = np.fromiter((get(t, -1) for doc in tokens for t in doc), np.int64, int(lengths.sum()))
+    ids = np.fromiter(map(places.get, chain.from_iterable(tokens), repeat(-1)), np.int64, int(lengths.sum()))
     return tokens, ids, np.cumsum(lengths) - lengths, lengths
 
 
-def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all parts and the sums of their counts."""
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+def _merged(rows: pa.Table) -> pa.Table:
+    """One row for a part of `context_counts`: counts of feature rows are added, those of contexts by their keys."""
+    keys, n = (np.concatenate([np.frombuffer(r.as_buffer(), "i8") for r in rows[c]]) for c in ("keys", "n"))
+    if rows["kind"][0].as_py() < CLASS_CONTEXT:
+        n = n.reshape(len(rows), -1).sum(axis=0)
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, n = keys[starts], np.add.reduceat(n[order], starts)
+    return pa.table({"kind": rows["kind"][:1], "part": rows["part"][:1],
+                     "keys": pa.array([keys.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary())})
 
 
-def context_counts(docs: DataFrame, places: Broadcast, text_col: str) -> DataFrame:
-    """All that fitting needs to know of the texts: kind, key, n.
+def context_counts(docs: DataFrame, places: Broadcast, text_col: str, parts: int) -> DataFrame:
+    """All that fitting needs to know of the texts: kind, part, keys, n. The last two are arrays of 64-bit integers.
 
-    The first two kinds count how often a class or a word follows each feature row. The others count the
-    contexts in which a class, or a word of a class, is chosen: tokens with the same rows are one context.
+    The first two kinds count how often a class or a word follows each feature row; they have no keys. The others
+    count the contexts in which a class, or a word of a class, is chosen: tokens with the same rows are one
+    context. Each kind has at most ``parts`` rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.zeros(FEATURES * CLASS_ROWS * (CLASSES + 1), np.int64), np.zeros(FEATURES * WORD_ROWS * PREDICTED, np.int64)]
-        held = {CLASS_CONTEXT: [], WORD_CONTEXT: []}
-
-        def passed(kind: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(keys), 100_000):
-                part = keys[at:at + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), kind)), pa.array(part), pa.array(n[at:at + 100_000])],
-                                                 names=["kind", "key", "n"])
+        shapes = [(CLASS_ROWS, CLASSES + 1), (WORD_ROWS * CLASSES, PER_CLASS)]
+        seen = [np.zeros(FEATURES * rows * outcomes, np.int64) for rows, outcomes in shapes]
+        held = [[], []]
+
+        def sent(kind: int, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([kind] * len(found), pa.int64()), pa.array([p for p, _, _ in found], pa.int64()),
+                pa.array([k.tobytes() for _, k, _ in found], pa.binary()), pa.array([n.tobytes() for _, _, n in found], pa.binary())],
+                names=["kind", "part", "keys", "n"])
+
+        def contexts(choice: int) -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held[choice]), return_counts=True)
+            held[choice].clear()
+            part = ((keys * np.int64(-7046029254386353131) >> 32 & 0x7FFFFFFF) % parts).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order])) + 1
+            found = [(int(part[at[0]]), keys[at], n[at]) for at in np.split(order, cuts) if len(at)]
+            return sent(CLASS_CONTEXT + choice, found)
 
         for whole in batches:
             for begin in range(0, len(whole), 500):
                 _, ids, starts, _ = _placed(whole.slice(begin, 500), 0, places.value)
                 first = np.zeros(len(ids), bool)
                 first[starts] = True
-                for part, rows in parts_of(ids, first, 500_000):
-                    chosen, single = classes_of(part)
-                    kind, fewer = chosen[single], word_rows(rows[:, single])
-                    for i in range(FEATURES):
-                        np.add.at(seen[0], (rows[i] + i * CLASS_ROWS) * (CLASSES + 1) + chosen, 1)
-                        np.add.at(seen[1], ((fewer[i] + i * WORD_ROWS) * CLASSES + kind) * PER_CLASS + part[single] // CLASSES, 1)
-                    held[CLASS_CONTEXT].append(np.unique(_packed(rows, CLASS_ROWS), return_counts=True))
-                    held[WORD_CONTEXT].append(np.unique(_packed(fewer, WORD_ROWS) * CLASSES + kind, return_counts=True))
-                for kind, parts in held.items():
-                    if sum(len(k) for k, _ in parts) > 2 * HELD_COUNTS:
-                        parts[:] = [_counted(parts)]
-                        if len(parts[0][0]) > HELD_COUNTS:
-                            yield from passed(kind, *parts.pop())
-        for kind, parts in held.items():
-            if parts:
-                yield from passed(kind, *_counted(parts))
-        for kind, counts in enumerate(seen):
-            keys = np.flatnonzero(counts)
-            yield from passed(kind, keys, counts[keys])
-
-    return (docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, "kind long, key long, n long")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+                for part, near in parts_of(ids, first, 500_000):
+                    for choice, (rows, outcomes) in enumerate(choices_of(part, near)[0]):
+                        size, width = shapes[choice]
+                        for i in range(FEATURES):
+                            np.add.at(seen[choice], (rows[i] + i * size) * width + outcomes, 1)
+                        held[choice].append(_packed(rows))
+                        if sum(map(len, held[choice])) > 2 * HELD_COUNTS:
+                            yield contexts(choice)
+        for choice, counts in enumerate(seen):
+            if held[choice]:
+                yield contexts(choice)
+                yield sent(choice, [(p, counts[:0], n) for p, n in enumerate(np.array_split(counts, parts))])
+
+    form = "kind long, part long, keys binary, n binary"
+    return (docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, form)
+            .repartition(2 * parts, "kind", "part").groupBy("kind", "part").applyInArrow(_merged, form))
 
 
 def _added(rows: pa.Table) -> pa.Table:
@@ -253,8 +298,8 @@ def _added(rows: pa.Table) -> pa.Table:
     return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, text_col: str, rounds: int = 6) -> MaxentModel:
-    """Fits the features to all documents in ``rounds`` steps.
+def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, tokens: int, text_col: str, rounds: int = 6) -> MaxentModel:
+    """Fits the features to all documents, which hold so many ``tokens``, in ``rounds`` steps.
 
     The texts are read once, for their `context_counts`. In each round tasks sum what the current weights
     expect in all contexts, and one step is taken along the difference to what was seen. The sums have a fixed
@@ -262,30 +307,32 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, text_co
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(places)
-    counts = cut_lineage(context_counts(docs, shared, text_col))
+    counts = cut_lineage(context_counts(docs, shared, text_col, tokens // PART_TOKENS + 1))
     shared.destroy()
     shapes = [start.class_weights.shape, start.word_weights.shape]
     seen = [np.zeros(shape, "f4") for shape in shapes]
     for kind, total in enumerate(seen):
-        found = counts.filter(F.col("kind") == kind).select(F.col("key").cast("int"), F.col("n").cast("float")).toArrow()
-        total.reshape(-1)[found["key"].to_numpy()] = found["n"].to_numpy()
+        found = sorted((r.part, r.n) for r in counts.filter(F.col("kind") == kind).select("part", "n").collect())
+        if found:
+            total.reshape(-1)[:] = np.concatenate([np.frombuffer(n, "i8") for _, n in found])
     # A task sees contexts of one kind, so it sends the sums of that kind only.
-    of_kind = [counts.filter(F.col("kind") == kind) for kind in (CLASS_CONTEXT, WORD_CONTEXT)]
-    by_class, by_word = (c.coalesce(c.count() // TASK_CONTEXTS + 1) for c in of_kind)
-    contexts = by_class.unionAll(by_word)
+    sizes = dict(counts.groupBy("kind").agg(F.sum(F.octet_length("keys")) / 8).collect())
+    by_class, by_word = (counts.filter(F.col("kind") == kind).coalesce(int(sizes.get(kind, 0)) // TASK_CONTEXTS + 1)
+                         for kind in (CLASS_CONTEXT, WORD_CONTEXT))
+    contexts = by_class.unionAll(by_word).select("kind", "keys", "n")
     model = start
     for _ in range(rounds):
-        current = spark.sparkContext.broadcast(model)
+        current = spark.sparkContext.broadcast(model.factors())
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, met = [np.zeros(shape) for shape in shapes], set()
+            held = {}
             for batch in batches:
-                kinds, keys, n = (c.to_numpy() for c in batch.columns)
-                for kind in np.unique(kinds).tolist():
-                    met.add(kind - CLASS_CONTEXT)
-                    current.value.expected(sums, kind, keys[kinds == kind], n[kinds == kind])
-            for i in met:
-                slices = np.array_split(sums[i].astype("f4").reshape(-1), SLICES)
+                for kind, *arrays in zip(*batch.columns):
+                    held.setdefault(kind.as_py() - CLASS_CONTEXT, []).append([np.frombuffer(a.as_buffer(), "i8") for a in arrays])
+            for i, parts in held.items():
+                keys, n = map(np.concatenate, zip(*parts))
+                sums = expected_counts(current.value[i], _unpacked(keys), n)
+                slices = np.array_split(sums.astype("f4").reshape(-1), SLICES)
                 yield pa.RecordBatch.from_arrays([pa.array(range(i * SLICES, (i + 1) * SLICES), pa.int64()),
                                                   pa.array([s.tobytes() for s in slices], pa.binary())], names=["part", "sums"])
 
@@ -320,11 +367,11 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     n = common["n"].to_numpy(dtype=np.float64)
     mass = total + 0.5 * (distinct + 1)
     others = mass - float((n[:PREDICTED] + 0.5).sum())
-    model = train(training, places, MaxentModel.start(n[:PREDICTED] + 0.5, others), text_col, rounds)
-    shared = spark.sparkContext.broadcast((places, np.log10(n + 0.5), model))
+    model = train(training, places, MaxentModel.start(n[:PREDICTED] + 0.5, others), total, text_col, rounds)
+    shared = spark.sparkContext.broadcast((places, np.log10(n + 0.5), model.factors()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, logs, model = shared.value
+        places, logs, factors = shared.value
         logs = np.append(logs, 0.0)
         for whole in batches:
             for at in range(0, len(whole), 500):
@@ -333,14 +380,15 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
                 first = np.zeros(len(ids), bool)
                 first[starts] = True
                 sums = lambda values: np.add.reduceat(values.astype(np.float64), starts)
-                rare = [Counter(compress(t, flags)) for t, flags in zip(tokens, np.split(ids < 0, starts[1:]))]
+                flags = (ids < 0).tobytes()
+                rare = [Counter(compress(t, flags[start:start + len(t)])) for t, start in zip(tokens, starts.tolist())]
                 offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
                 inner = pa.StructArray.from_arrays([pa.array([t for r in rare for t in r], pa.binary()),
                                                     pa.array([c for r in rare for c in r.values()], pa.int64())], names=["token", "times"])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), batch.column(1), pa.array(lengths), pa.array(sums(ids >= 0).astype(np.int64)),
                     pa.array(sums((ids < 0) | (ids >= PREDICTED))), pa.array(sums(logs[ids])),
-                    pa.array(sums(np.where(ids >= PREDICTED, logs[ids], 0.0)) + sums(model.log10(ids, first))),
+                    pa.array(sums(np.where(ids >= PREDICTED, logs[ids], 0.0)) + sums(token_log10(factors, ids, first))),
                     pa.ListArray.from_arrays(pa.array(offsets), inner)],
                     names=["row", "doc_id", "n_tokens", "n_known", "n_other", "logs", "model", "rare"])
 

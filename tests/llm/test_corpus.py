@@ -223,6 +223,47 @@ def test_language_model_learns_pairs_from_every_text(spark):
     assert got.score > got.base_score + 5
 
 
+def test_contexts_travel_in_few_rows_with_exact_counts(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(0, 60))) for _ in range(200)] + [None, ""]
+    places = {t: i for i, t in enumerate([b"", *(c.encode() for c in "abcdefg")])}  # "h" is not among the frequent tokens
+    contexts, seen = {}, np.zeros((3, language_model.CLASS_ROWS, language_model.CLASSES + 1), int)
+    for text in texts:
+        ids = np.array([places.get(t, -1) for t in tokens_of((text or "").encode())])
+        rows = language_model.class_rows(ids, np.arange(len(ids)) == 0)
+        for token, near in zip(ids, rows.T.tolist()):
+            contexts[tuple(near)] = contexts.get(tuple(near), 0) + 1
+            seen[range(3), near, token if token >= 0 else language_model.CLASSES] += 1
+    shared = spark.sparkContext.broadcast(places)
+    got = language_model.context_counts(docs(spark, texts).repartition(3), shared, "text", 4).collect()
+    assert len(got) <= 4 * 4 and len({(r.kind, r.part) for r in got}) == len(got)
+    of_kind = lambda kind, column: np.concatenate([np.frombuffer(r[column], "i8") for r in sorted(got) if r.kind == kind])
+    keys, n = (of_kind(language_model.CLASS_CONTEXT, c) for c in ("keys", "n"))
+    assert {tuple(k): c for k, c in zip(language_model._unpacked(keys).T.tolist(), n.tolist())} == contexts
+    assert (of_kind(0, "n") == seen.reshape(-1)).all()
+
+
+def test_expected_counts_and_scores_equal_a_plain_softmax():
+    rng = np.random.default_rng(6)
+    model = language_model.MaxentModel.start(rng.random(language_model.PREDICTED) * 100, 50.0)
+    model.class_weights += rng.normal(size=model.class_weights.shape) * 5
+    model.word_weights += rng.normal(size=model.word_weights.shape) * 5
+    kinds = np.arange(language_model.WORD_ROWS * language_model.CLASSES) % language_model.CLASSES
+    for factors, weights, bias in zip(model.factors(), (model.class_weights, model.word_weights), (model.class_bias, model.word_bias[kinds])):
+        weights = weights.reshape(factors.shape).astype(float)
+        rows = rng.integers(0, 40, (3, 9000)) * language_model.CLASSES + 7
+        n = rng.integers(1, 9, 9000)
+        scores = sum(weights[i, r] for i, r in enumerate(rows)) + (bias[rows[0]] if bias.ndim == 2 else bias)
+        shares = np.exp(scores - scores.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        want = np.zeros(factors.shape)
+        for i, r in enumerate(rows):
+            np.add.at(want[i], r, shares * n[:, None])
+        assert np.allclose(language_model.expected_counts(factors, rows.astype("u2"), n), want, rtol=1e-3, atol=1e-3)
+        outcomes = rng.integers(0, factors.shape[2], 9000)
+        assert np.allclose(language_model.log_shares(factors, rows, outcomes), np.log(shares[np.arange(9000), outcomes]), atol=1e-3)
+
+
 def test_documents_stay_if_none_has_a_language(spark, tokenizers):
     table = docs(spark, ["some words", "ñ", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
     got = corpus_pipeline.identify_languages(spark, table, "")
