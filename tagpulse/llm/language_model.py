@@ -28,7 +28,7 @@ LOOKED_UP = 500_000
 HELD_COUNTS = 1_000_000
 #: Kinds of `context_counts` after those of the feature rows: where a class is chosen, and where a word of a class.
 CLASS_CONTEXT, WORD_CONTEXT = 2, 3
-#: Contexts that a task goes through in each round of fitting, and parts in which it sends its sums.
+#: Contexts that a task goes through in each round of fitting, and parts in which it sends its sums for the choice of a class.
 TASK_CONTEXTS, SLICES = 2_000_000, 16
 #: Training tokens for each part of `context_counts`, and bits of a feature row in the key of a context.
 PART_TOKENS, ROW_BITS = 1_000_000, 14
@@ -228,12 +228,29 @@ def _placed(batch: pa.RecordBatch, column: int, places: dict[bytes, int]) -> tup
     return tokens, ids, np.cumsum(lengths) - lengths, lengths
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers from 0 on in a form that compresses well: bytes of equal weight lie side by side, without those that are zero in all."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return values.astype("<i8").view("u1").reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _integers(planes: pa.Buffer, size: int) -> np.ndarray:
+    """The ``size`` integers of `_planes`."""
+    found = np.zeros((size, 8), "u1")
+    planes = np.frombuffer(planes, "u1").reshape(-1, max(size, 1))
+    found[:, :len(planes)] = planes.T
+    return found.view("<i8").reshape(-1)
+
+
 def _merged(rows: pa.Table) -> pa.Table:
     """One row for a part of `context_counts`: counts of feature rows are added, those of contexts by their keys."""
-    keys, n = (np.concatenate([np.frombuffer(r.as_buffer(), "i8") for r in rows[c]]) for c in ("keys", "n"))
+    sizes = rows["size"].to_pylist()
+    counts = (_integers(r.as_buffer(), size) for r, size in zip(rows["n"], sizes))
     if rows["kind"][0].as_py() < CLASS_CONTEXT:
-        n = n.reshape(len(rows), -1).sum(axis=0)
+        keys, n = np.zeros(0, np.int64), sum(counts)
     else:
+        n = np.concatenate(list(counts))
+        keys = np.concatenate([np.cumsum(_integers(r.as_buffer(), size)) for r, size in zip(rows["keys"], sizes)])
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -242,28 +259,38 @@ def _merged(rows: pa.Table) -> pa.Table:
                      "keys": pa.array([keys.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary())})
 
 
-def context_counts(docs: DataFrame, places: Broadcast, text_col: str, parts: int) -> DataFrame:
+def context_counts(docs: DataFrame, places: Broadcast, text_col: str, parts: int, shares: np.ndarray | None = None) -> DataFrame:
     """All that fitting needs to know of the texts: kind, part, keys, n. The last two are arrays of 64-bit integers.
 
     The first two kinds count how often a class or a word follows each feature row; they have no keys. The others
     count the contexts in which a class, or a word of a class, is chosen: tokens with the same rows are one
-    context. Each kind has at most ``parts`` rows.
+    context. Each kind has at most ``parts`` rows. Contexts of one class of words stand in few of them, which
+    are of like size if ``shares`` has the share of each class in the tokens.
     """
+    ends = np.cumsum(np.ones(CLASSES) if shares is None else shares)
+    begins, widths = np.append(0, ends[:-1]) / ends[-1], np.diff(ends, prepend=0) / ends[-1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = [(CLASS_ROWS, CLASSES + 1), (WORD_ROWS * CLASSES, PER_CLASS)]
         seen = [np.zeros(FEATURES * rows * outcomes, np.int64) for rows, outcomes in shapes]
         held = [[], []]
 
         def sent(kind: int, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            # Keys are in ascending order, so the steps between them are small.
             return pa.RecordBatch.from_arrays([
                 pa.array([kind] * len(found), pa.int64()), pa.array([p for p, _, _ in found], pa.int64()),
-                pa.array([k.tobytes() for _, k, _ in found], pa.binary()), pa.array([n.tobytes() for _, _, n in found], pa.binary())],
-                names=["kind", "part", "keys", "n"])
+                pa.array([len(n) for _, _, n in found], pa.int64()),
+                pa.array([_planes(np.diff(k, prepend=0)) for _, k, _ in found], pa.binary()),
+                pa.array([_planes(n) for _, _, n in found], pa.binary())], names=["kind", "part", "size", "keys", "n"])
 
         def contexts(choice: int) -> pa.RecordBatch:
             keys, n = np.unique(np.concatenate(held[choice]), return_counts=True)
             held[choice].clear()
-            part = ((keys * np.int64(-7046029254386353131) >> 32 & 0x7FFFFFFF) % parts).astype(np.min_scalar_type(parts))
+            place = (keys * np.int64(-7046029254386353131) >> 32 & 0x7FFFFFFF) / 2.0 ** 31
+            if CLASS_CONTEXT + choice == WORD_CONTEXT:
+                classes = _unpacked(keys)[0] % CLASSES
+                place = begins[classes] + widths[classes] * place
+            part = np.minimum(place * parts, parts - 1).astype(np.min_scalar_type(parts))
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             found = [(int(part[at[0]]), keys[at], n[at]) for at in np.split(order, cuts) if len(at)]
@@ -287,9 +314,10 @@ def context_counts(docs: DataFrame, places: Broadcast, text_col: str, parts: int
                 yield contexts(choice)
                 yield sent(choice, [(p, counts[:0], n) for p, n in enumerate(np.array_split(counts, parts))])
 
-    form = "kind long, part long, keys binary, n binary"
-    return (docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, form)
-            .repartition(2 * parts, "kind", "part").groupBy("kind", "part").applyInArrow(_merged, form))
+    return (docs.select(F.col(text_col).cast("binary").alias("text"))
+            .mapInArrow(run, "kind long, part long, size long, keys binary, n binary")
+            .repartition(2 * parts, "kind", "part").groupBy("kind", "part")
+            .applyInArrow(_merged, "kind long, part long, keys binary, n binary"))
 
 
 def _added(rows: pa.Table) -> pa.Table:
@@ -298,23 +326,31 @@ def _added(rows: pa.Table) -> pa.Table:
     return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
 
+def _slices(kind: int, rows: np.ndarray, sums: np.ndarray) -> dict[int, np.ndarray]:
+    """The sums of `expected_counts` in numbered parts. Those for the choice of a word have a part for each class in ``rows``."""
+    if kind == 0:
+        return dict(enumerate(np.array_split(sums.reshape(-1), SLICES)))
+    by_class = sums.reshape(-1, CLASSES, PER_CLASS)
+    return {SLICES + c: by_class[:, c] for c in np.unique(rows[0] % CLASSES).tolist()}
+
+
 def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, tokens: int, text_col: str, rounds: int = 6) -> MaxentModel:
     """Fits the features to all documents, which hold so many ``tokens``, in ``rounds`` steps.
 
     The texts are read once, for their `context_counts`. In each round tasks sum what the current weights
     expect in all contexts, and one step is taken along the difference to what was seen. The sums have a fixed
-    size, and are sent in `SLICES`, so that no task adds up whole ones.
+    size, and are sent in `_slices`, so that no task adds up whole ones.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(places)
-    counts = cut_lineage(context_counts(docs, shared, text_col, tokens // PART_TOKENS + 1))
+    counts = cut_lineage(context_counts(docs, shared, text_col, tokens // PART_TOKENS + 1, np.exp(start.class_bias[:CLASSES])))
     shared.destroy()
     shapes = [start.class_weights.shape, start.word_weights.shape]
     seen = [np.zeros(shape, "f4") for shape in shapes]
     for kind, total in enumerate(seen):
-        found = sorted((r.part, r.n) for r in counts.filter(F.col("kind") == kind).select("part", "n").collect())
-        if found:
-            total.reshape(-1)[:] = np.concatenate([np.frombuffer(n, "i8") for _, n in found])
+        found = counts.filter(F.col("kind") == kind).select("part", "n").toArrow().sort_by("part")
+        if len(found):
+            total.reshape(-1)[:] = np.concatenate([np.frombuffer(n.as_buffer(), "i8") for n in found["n"]])
     # A task sees contexts of one kind, so it sends the sums of that kind only.
     sizes = dict(counts.groupBy("kind").agg(F.sum(F.octet_length("keys")) / 8).collect())
     by_class, by_word = (counts.filter(F.col("kind") == kind).coalesce(int(sizes.get(kind, 0)) // TASK_CONTEXTS + 1)
@@ -331,16 +367,16 @@ def train(docs: DataFrame, places: dict[bytes, int], start: MaxentModel, tokens:
                     held.setdefault(kind.as_py() - CLASS_CONTEXT, []).append([np.frombuffer(a.as_buffer(), "i8") for a in arrays])
             for i, parts in held.items():
                 keys, n = map(np.concatenate, zip(*parts))
-                sums = expected_counts(current.value[i], _unpacked(keys), n)
-                slices = np.array_split(sums.astype("f4").reshape(-1), SLICES)
-                yield pa.RecordBatch.from_arrays([pa.array(range(i * SLICES, (i + 1) * SLICES), pa.int64()),
-                                                  pa.array([s.tobytes() for s in slices], pa.binary())], names=["part", "sums"])
+                rows = _unpacked(keys)
+                slices = _slices(i, rows, expected_counts(current.value[i], rows, n))
+                yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int64()),
+                                                  pa.array([s.astype("f4").tobytes() for s in slices.values()], pa.binary())], names=["part", "sums"])
 
-        rows = contexts.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").collect()
+        found = contexts.mapInArrow(run, "part long, sums binary").groupBy("part").applyInArrow(_added, "part long, sums binary").toArrow()
         sums = [np.zeros(shape, "f4") for shape in shapes]
-        for row in rows:
-            kind, part = divmod(row["part"], SLICES)
-            np.array_split(sums[kind].reshape(-1), SLICES)[part][:] = np.frombuffer(row["sums"], "f4")
+        slices = _slices(0, None, sums[0]) | _slices(1, np.arange(CLASSES)[None], sums[1])
+        for part, total in zip(found["part"].to_pylist(), found["sums"]):
+            slices[part][:] = np.frombuffer(total.as_buffer(), "f4").reshape(slices[part].shape)
         model = model.stepped(seen, sums)
         current.destroy()
     return model
@@ -362,9 +398,9 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     spark = docs.sparkSession
     counts = cut_lineage(token_counts(training, text_col))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = (counts.filter(F.col("n") * LOOKED_UP >= total).orderBy(F.desc("n"), "token").limit(LOOKED_UP).toPandas())
-    places = {bytes(t): i for i, t in enumerate(common["token"])}
-    n = common["n"].to_numpy(dtype=np.float64)
+    common = (counts.filter(F.col("n") * LOOKED_UP >= total).orderBy(F.desc("n"), "token").limit(LOOKED_UP).toArrow())
+    places = {t: i for i, t in enumerate(common["token"].to_pylist())}
+    n = common["n"].to_numpy().astype(np.float64)
     mass = total + 0.5 * (distinct + 1)
     others = mass - float((n[:PREDICTED] + 0.5).sum())
     model = train(training, places, MaxentModel.start(n[:PREDICTED] + 0.5, others), total, text_col, rounds)
@@ -392,17 +428,18 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
                     pa.ListArray.from_arrays(pa.array(offsets), inner)],
                     names=["row", "doc_id", "n_tokens", "n_known", "n_other", "logs", "model", "rare"])
 
-    # The batch's columns are long, doc id, text; sums of a text's frequent tokens stand in its first row only.
+    # The batch's columns are long, doc id, text; a text's id and the sums of its frequent tokens stand in its first row only.
     parts = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                          F.col(text_col).cast("binary").alias("text"))
              .mapInArrow(run, "row long, doc_id long, n_tokens long, n_known long, n_other double, logs double, model double, "
                               "rare array<struct<token: binary, times: long>>")
              .select("row", "doc_id", "n_tokens", "n_known", "n_other", "logs", "model", F.posexplode_outer("rare").alias("at", "one")))
     once = lambda c: F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).otherwise(0).alias(c)
-    parts = parts.select("row", "doc_id", *map(once, ("n_tokens", "n_known", "n_other", "logs", "model")), "one.token", "one.times")
+    parts = parts.select("row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("doc_id")).alias("doc_id"),
+                         *map(once, ("n_tokens", "n_known", "n_other", "logs", "model")), "one.token", "one.times")
     seen = F.coalesce("n", F.lit(0))
-    summed = (parts.join(counts, "token", "left").groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
+    summed = (parts.join(counts, "token", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum("n_other").alias("n_other"), F.sum("logs").alias("logs"), F.sum("model").alias("model"),
         F.coalesce(F.sum(F.col("times") * F.log10(seen + 0.5)), F.lit(0.0)).alias("rare")))

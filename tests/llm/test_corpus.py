@@ -243,6 +243,24 @@ def test_contexts_travel_in_few_rows_with_exact_counts(spark):
     assert (of_kind(0, "n") == seen.reshape(-1)).all()
 
 
+def test_contexts_of_a_class_stand_in_few_parts(spark):
+    rnd = random.Random(7)
+    words = [f"w{i}" for i in range(2 * language_model.CLASSES)]
+    texts = [" ".join(rnd.choices(words, k=200)) for _ in range(100)]
+    shared = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(words)})
+    got = language_model.context_counts(docs(spark, texts), shared, "text", language_model.CLASSES // 2).collect()
+    classes = [set((language_model._unpacked(np.frombuffer(r["keys"], "i8"))[0] % language_model.CLASSES).tolist())
+               for r in got if r.kind == language_model.WORD_CONTEXT]
+    assert len(set.union(*classes)) == language_model.CLASSES and max(map(len, classes)) <= 3
+
+
+def test_integers_are_restored_from_their_bytes():
+    for values in ([], [0, 0], [1, 255, 256, 0], [2 ** 42 - 1, 5, 2 ** 33], [2 ** 62]):
+        planes = language_model._planes(np.array(values, dtype=np.int64))
+        assert language_model._integers(pa.py_buffer(planes), len(values)).tolist() == values
+    assert len(language_model._planes(np.array([3, 4]))) == 2
+
+
 def test_expected_counts_and_scores_equal_a_plain_softmax():
     rng = np.random.default_rng(6)
     model = language_model.MaxentModel.start(rng.random(language_model.PREDICTED) * 100, 50.0)
