op3_toxicity: take votes and terms of the sample once

Symptom: op3_toxicity spent 1096 task seconds per GB of input, most of it in Python.
Evidence: The sample of the classifier was computed for each of three steps. For one of them a filter on the terms moved below the join, so the Python function ran on every text of the corpus.
Fix: The votes and terms of the sample, 12,000 texts at most, are kept until its three steps are done.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 893 -> 514 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.79 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5703 -> 2049 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 72.56 -> 36.46 GB, longest task 53 -> 27 s, peak JVM execution memory of a task 95 -> 95 MB; with hot keys, at 0.6 GB of input CPU 432 -> 366 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.14 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -250,17 +250,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return pd.DataFrame({"p": model.posterior(np.array([voters.votes(t) for t in texts], dtype=np.int64)),
                              "terms": [sorted(voters.terms(set(WORD.findall(t.lower())))) for t in texts]})
 
-    # Copies of one text would tie all of its words to its label.
-    sample = hashed_sample(docs, sample_rows, id_col, text_col).dropDuplicates(["text"]).select(labelled("text").alias("r")).select("r.*")
-    size, mean = sample.agg(F.count("*"), F.avg("p")).first()
-    if not size:
-        return ToxicityModel(voters, {}, -3.0)
-    tie = (F.sum("p") - F.count("*") * float(mean)) / F.sqrt(F.count("*") + 5.0)
-    terms = (sample.select("p", F.explode("terms").alias("term")).groupBy("term").agg(tie.alias("tie"), F.count("*").alias("n"))
-             .filter("n >= 3").orderBy(F.abs("tie").desc(), "term").limit(most_terms).select("term").collect())
-    names = sorted(r["term"] for r in terms)
-    known = F.array_intersect("terms", F.array(*map(F.lit, names)).cast("array<string>"))
-    rows = sample.select("p", known.alias("terms")).collect()
+    # Copies of one text would tie all of its words to its label. Three steps read the sample's votes and terms, so they are kept.
+    sample = (hashed_sample(docs, sample_rows, id_col, text_col).dropDuplicates(["text"]).select(labelled("text").alias("r"))
+              .select("r.*").persist())
+    try:
+        size, mean = sample.agg(F.count("*"), F.avg("p")).first()
+        if not size:
+            return ToxicityModel(voters, {}, -3.0)
+        tie = (F.sum("p") - F.count("*") * float(mean)) / F.sqrt(F.count("*") + 5.0)
+        terms = (sample.select("p", F.explode("terms").alias("term")).groupBy("term").agg(tie.alias("tie"), F.count("*").alias("n"))
+                 .filter("n >= 3").orderBy(F.abs("tie").desc(), "term").limit(most_terms).select("term").collect())
+        names = sorted(r["term"] for r in terms)
+        known = F.array_intersect("terms", F.array(*map(F.lit, names)).cast("array<string>"))
+        rows = sample.select("p", known.alias("terms")).collect()
+    finally:
+        sample.unpersist()
     at = {w: i for i, w in enumerate(names)}
     x = np.zeros((len(rows), len(names)), np.float32)
     for i, r in enumerate(rows):

@@ -195,6 +195,18 @@ def test_two_words_of_one_stem_tell_toxic_texts(spark):
     assert np.mean([(model.score(t) >= 0.7) == (i < 90) for i, t in enumerate(texts) if i % 3 == 1]) > 0.95
 
 
+def test_toxicity_takes_votes_and_terms_of_its_sample_once(spark, monkeypatch):
+    # Made-up insults; copies, rows without an id and empty rows among them.
+    texts = [f"you idiot {w}" for w in ("one", "two", "three", "four")] + ["copied words"] * 4 + ["", None]
+    table = docs(spark, texts + ["nameless one", "nameless two", "nameless three", "you idiot one"], [*range(10), None, None, None, 0])
+    plans, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+    model = toxicity.learn_toxicity(table, spark.createDataFrame([(0, 1), (4, 0), (None, 1)], "id long, label int"))
+    assert set(model.weights) == {"you", "idiot", "1 listed"}
+    kept = [p.partition("InMemoryRelation") for p in plans if "labelled(" in p]
+    assert kept and all("labelled(" not in own for own, _, _ in kept)
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rnd = random.Random(2)
     texts = [" ".join(rnd.choice(["the red fox", "A blue whale"]) for _ in range(40)) for _ in range(60)] + ["", None, "unseen"]
