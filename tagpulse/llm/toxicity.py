op3_toxicity: find the words of a text with less work

Symptom: After the sample was computed once, op3_toxicity still spent 505 Python seconds per GB, on votes and scores of every text.
Evidence: A pattern search went through each character of each text, and each of its words was then turned into a term and tested again for every vote.
Fix: Texts are split at spaces, and only parts with other characters than letters are searched. Words known to have no learned stem are set aside at once. Votes and terms stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 893 -> 514 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.79 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5703 -> 2049 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 72.56 -> 36.46 GB, longest task 53 -> 27 s, peak JVM execution memory of a task 95 -> 95 MB; with hot keys, at 0.6 GB of input CPU 432 -> 366 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.14 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -42,25 +42,15 @@ _LISTED = frozenset().union(*_LEXICONS)
 _PATTERNS = [(frozenset(words.split()), re.compile(pattern)) for words, pattern in PATTERNS.values()]
 #: Lengths of stems, the beginnings of words that share an ending's place.
 STEMS = range(3, 10)
-#: Words whose terms a worker keeps before it starts anew.
+#: Words without a learned stem that a worker remembers before it starts anew.
 KEPT_WORDS = 500_000
 
 
-class Terms(dict):
-    """The term of each word met so far: its learned stem and a dash, or the word itself if it has none."""
-
-    def __init__(self, stems: dict[str, int]):
-        super().__init__()
-        self.stems, self.lengths = stems, sorted({len(s) for s in stems})
-
-    def __reduce__(self):
-        return Terms, (self.stems,)
-
-    def __missing__(self, word: str) -> str:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = term = next((word[:n] + "-" for n in self.lengths if word[:n] in self.stems), word)
-        return term
+def distinct_words(text: str) -> set[str]:
+    """The different words of a text in lower case. Most lie between spaces; only parts with other characters are searched."""
+    parts = set(text.lower().split())
+    mixed = {part for part in parts if not part.isalpha()}
+    return (parts - mixed).union(WORD.findall(" ".join(mixed)))
 
 
 @dataclass
@@ -70,28 +60,45 @@ class Voters:
     stems: dict[str, int]
 
     def __post_init__(self):
-        self.known = Terms(self.stems)
+        self.lengths, self.plain = sorted({len(s) for s in self.stems}), set()
+
+    def __reduce__(self):
+        return Voters, (self.stems,)
+
+    def stems_of(self, words: set[str]) -> dict[str, str]:
+        """The learned stem of each word that has one. Words without one are remembered, so few are looked up twice."""
+        found = {}
+        for word in words - self.plain:
+            stem = next((word[:n] for n in self.lengths if word[:n] in self.stems), None)
+            if stem is None:
+                self.plain.add(word)
+            else:
+                found[word] = stem
+        if len(self.plain) > KEPT_WORDS:
+            self.plain.clear()
+        return found
 
     def terms(self, words: set[str]) -> set[str]:
         """The terms of a text's distinct words in lower case; a word with a learned stem is only the stem and a dash.
 
         Two or more different words with the same stem add the stem and a plus sign. Words of the lexicons also add a term for the first and one for the second of them, so rare ones count too.
         """
-        terms = list(map(self.known.__getitem__, words))
-        found = set(terms)
-        if len(found) < len(terms):  # Only stems can repeat.
-            found.update(t[:-1] + "+" for t, n in Counter(terms).items() if n > 1)
+        stems = self.stems_of(words)
+        found = words.difference(stems)
+        for stem, n in Counter(stems.values()).items():
+            found.update((stem + "-", stem + "+")[:n])
         found.update(("1 listed", "2 listed")[:len(words & _LISTED)])
         return found
 
     def votes(self, text: str | None) -> int:
         """The voters that find a text toxic, as bits."""
-        lower = (text or "").lower()
-        words = set(WORD.findall(lower))
-        terms = self.terms(words)
-        learned = {self.stems[t[:-1]] for t in terms if t[-1] == "+" or t[-1] == "-" and self.stems[t[:-1]] < ONCE}
-        found = [not terms.isdisjoint(x) for x in _LEXICONS]
-        found += [not words.isdisjoint(cues) and bool(p.search(lower)) for cues, p in _PATTERNS]
+        text = text or ""
+        words = distinct_words(text)
+        stems = self.stems_of(words)
+        learned = {self.stems[stem] for stem, n in Counter(stems.values()).items() if n > 1 or self.stems[stem] < ONCE}
+        listed = (words & _LISTED).difference(stems)
+        found = [not listed.isdisjoint(x) for x in _LEXICONS]
+        found += [not words.isdisjoint(cues) and bool(p.search(text.lower())) for cues, p in _PATTERNS]
         return sum(v << i for i, v in enumerate([*found, *(i in learned for i in range(ONCE + TWICE))]))
 
 
@@ -110,7 +117,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         """Each word of a text, and each stem of two or more followed by the first two of them."""
         found = []
         for text in texts:
-            words, first, second = sorted(set(WORD.findall(text.lower()))), {}, {}
+            words, first, second = sorted(distinct_words(text)), {}, {}
             for word in words:
                 for n in STEMS:
                     if n <= len(word) and first.setdefault(word[:n], word) is not word:
@@ -221,7 +228,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str | None) -> float:
-        terms = self.weights.keys() & self.voters.terms(set(WORD.findall((text or "").lower())))
+        terms = self.weights.keys() & self.voters.terms(distinct_words(text or ""))
         raw = self.intercept + sum(sorted(map(self.weights.__getitem__, terms)))
         return float(1 / (1 + np.exp(-np.clip(raw, -35, 35))))
 
@@ -248,7 +255,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     @F.pandas_udf("p double, terms array<string>")
     def labelled(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"p": model.posterior(np.array([voters.votes(t) for t in texts], dtype=np.int64)),
-                             "terms": [sorted(voters.terms(set(WORD.findall(t.lower())))) for t in texts]})
+                             "terms": [sorted(voters.terms(distinct_words(t))) for t in texts]})
 
     # Copies of one text would tie all of its words to its label. Three steps read the sample's votes and terms, so they are kept.
     sample = (hashed_sample(docs, sample_rows, id_col, text_col).dropDuplicates(["text"]).select(labelled("text").alias("r"))

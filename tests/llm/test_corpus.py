@@ -195,6 +195,19 @@ def test_two_words_of_one_stem_tell_toxic_texts(spark):
     assert np.mean([(model.score(t) >= 0.7) == (i < 90) for i, t in enumerate(texts) if i % 3 == 1]) > 0.95
 
 
+def test_words_and_learned_stems_of_odd_texts():
+    # Made-up insults and text with characters of many kinds.
+    for text in [*filter(None, ODD), "Don't, x_y a1b ½²c İß 中文、text\x1cend\u2028of.", "...", "ǅ\u0301a-B"]:
+        assert toxicity.distinct_words(text) == set(re.findall(r"[^\W\d_]+", text.lower()))
+    voters = toxicity.Voters({"zor": 0, "mulg": toxicity.ONCE, "idi": 1})
+    for _ in range(2):
+        assert voters.terms({"zora", "mulga", "mulgo", "idiot", "moron", "fine"}) == {
+            "zor-", "mulg-", "mulg+", "idi-", "moron", "fine", "1 listed", "2 listed"}
+        found = [{toxicity.VOTERS[i] for i in range(len(toxicity.VOTERS)) if voters.votes(t) >> i & 1}
+                 for t in ("Zora mulga", "mulga, MULGO", "idiot", "go to hell, moron", "", None)]
+        assert found == [{"learned 0"}, {"learned twice 0"}, {"learned 1"}, {"intelligence", "dismissal"}, set(), set()]
+
+
 def test_toxicity_takes_votes_and_terms_of_its_sample_once(spark, monkeypatch):
     # Made-up insults; copies, rows without an id and empty rows among them.
     texts = [f"you idiot {w}" for w in ("one", "two", "three", "four")] + ["copied words"] * 4 + ["", None]
