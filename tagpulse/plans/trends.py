@@ -201,8 +201,12 @@ def tag_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coordinated_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of accounts that repeatedly repost the same posts within seconds, to find campaigns behind a trend."""
-    return campaigns.coordinated_accounts(_posts(spark, root), read_table(spark, root, "post_refs"))
+    """Pairs of accounts that repeatedly repost the same posts within seconds, to find campaigns behind a trend.
+
+    The reposts lie under the session's shared folder.
+    """
+    return campaigns.coordinated_accounts(_posts(spark, root), read_table(spark, root, "post_refs"),
+                                          folder=new_run_dir(spark, "coordinated-accounts"))
 
 
 def enriched_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Coordinated accounts on small feeds around one viral post."""
 
+import random
+
 from helpers import at, posts, table
 from tagpulse.operators.campaigns import coordinated_accounts
 
@@ -17,3 +19,26 @@ def test_pairs_need_two_posts_and_ten_seconds(spark):
     got = {tuple(r) for r in coordinated_accounts(rows, refs).collect()}
     assert got == {(1, 2, 2, 1.0), (4, 5, 2, 1.0)}
     assert coordinated_accounts(rows, refs.limit(0)).count() == 0
+
+
+def test_pairs_equal_a_plain_search_with_reposts_kept_in_a_folder(spark, scratch):
+    rnd = random.Random(3)
+    # Account 1 reposts most often; post 900 is the viral one; some rows repeat, lack a time or refer to nothing.
+    reposts = [(rnd.choice([1, 1, 1, *range(2, 12)]), rnd.choice([900, 900, 900, *range(901, 908)]), rnd.choice([rnd.randint(0, 120), 10.0, 20.0])) for _ in range(260)]
+    feed = [(i, at(s) if i % 17 else None, at(s), author, "en", "x") for i, (author, _, s) in enumerate(reposts)]
+    refs = [(i, "repost", ref if i % 19 else None) for i, (_, ref, _) in enumerate(reposts)]
+    rows, links = posts(spark, feed + feed[:40]), table(spark, "post_refs", refs + refs[20:60])
+
+    valid = [r for i, r in enumerate(reposts) if i % 17 and i % 19]
+    own, met = {}, {}
+    for author, ref, s in valid:
+        own.setdefault(author, set()).add(ref)
+        for other, also, t in valid:
+            if author < other and ref == also and abs(s - t) <= 10:
+                met.setdefault((author, other), set()).add(ref)
+    want = {(a, b, len(x), len(x) / min(len(own[a]), len(own[b]))) for (a, b), x in met.items() if len(x) > 1}
+    found = coordinated_accounts(rows, links, folder=f"{scratch}/found")
+    assert {tuple(r) for r in found.collect()} == want == {tuple(r) for r in coordinated_accounts(rows, links).collect()}
+    assert found.count() == len(want) > 20
+    assert all("/found/reposts/" in file for file in found.inputFiles())
+    assert coordinated_accounts(rows, links.limit(0), folder=f"{scratch}/none").count() == 0
