@@ -53,7 +53,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table; afterwards it holds ``one_per_key`` of the old and the new ones."""
         version, folders = self._newest()
-        rows = self.one_per_key(rows.select(*self.schema.names))
+        rows = rows.select(*self.schema.names)
         touched = {r[0] for r in rows.select(self._bucket()).distinct().collect()}
         if not touched:
             return

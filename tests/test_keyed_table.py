@@ -56,3 +56,13 @@ def test_many_merges_leave_few_folders(spark, scratch):
     assert len(content(table)) == 8
     assert len(list(pathlib.Path(scratch, "posts/versions").iterdir())) == 2
     assert len(list(pathlib.Path(scratch, "posts/rows").iterdir())) <= 4
+
+
+def test_a_merge_reduces_rows_once(spark, scratch, monkeypatch):
+    table, calls = stored_posts(spark, f"{scratch}/posts", buckets=4), []
+    reduce = table.one_per_key
+    monkeypatch.setattr(table, "one_per_key", lambda found: calls.append(found) or reduce(found))
+    table.merge(rows(spark, [1, 1, 2, None], 5).union(rows(spark, [1, None], 4)))
+    table.merge(rows(spark, [2, 3, 3], 4).union(rows(spark, [1], 6)))
+    assert len(calls) == 2
+    assert content(table) == {1: "at 4", 2: "at 4", 3: "at 4", None: "at 4"} and table.read().count() == 4
